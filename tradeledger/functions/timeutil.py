@@ -13,8 +13,6 @@ def ts_lit(value) -> Column:
     if isinstance(value, Column):
         return value.cast("timestamp")
     if isinstance(value, dt.datetime):
-        if value.tzinfo is None:
-            value = value.replace(tzinfo=dt.timezone.utc)
         return F.lit(value).cast("timestamp")
     return F.lit(str(value)).cast("timestamp")
 

@@ -106,3 +106,18 @@ class LedgerInputs:
         """The trades table at ``as_of``, written once and read back."""
         return materialize(sort_trades(self.marked).select(*TRADE_COLUMNS),
                            self.spark, "trade_ledger")
+
+
+def visible_inputs(inp: LedgerInputs, as_of) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Fills, balances and prices as they had landed by ``as_of``.
+
+    Record fills count once landed; page fills always count; price ticks count
+    once landed.
+    """
+    landed = inp.landed
+    cutoff = F.lit(as_of).cast("timestamp")
+    records = landed.fill_records.where(F.col("landed_at") <= cutoff)
+    fills = materialize(typed_fills(records, landed.fill_pages), inp.spark, "typed_fills")
+    ticks = landed.price_ticks.where(F.col("landed_at") <= cutoff)
+    balances = balances_at(inp.wallets, as_of)
+    return fills, balances, price_asof(ticks, as_of)

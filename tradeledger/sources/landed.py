@@ -16,6 +16,22 @@ def read_landed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def stream_reader(spark: SparkSession, path: str, schema, max_files_per_trigger=None):
+    """A streaming reader and load path for a landed table.
+
+    A landing folder is streamed as it is. A table stored as one file is
+    streamed through its parent folder, restricted to that file's name.
+    """
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if fs.exists(jvm_path) and fs.getFileStatus(jvm_path).isFile():
+        return reader.option("pathGlobFilter", jvm_path.getName()), str(jvm_path.getParent())
+    return reader, path
+
+
 class Landed:
     """The landed tables of one data folder."""
 

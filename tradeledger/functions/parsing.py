@@ -6,7 +6,7 @@ NULL, never NaN: NaN would sort above every number and poison sums.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A plain decimal number with an optional exponent, e.g. "12", "-0.5", "1e-3".
@@ -20,9 +20,14 @@ ISO_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 _INF = float("inf")
 
 
+# White space removed around numbers: space, tab, line feed, carriage return,
+# form feed and vertical tab.
+WHITE_SPACE = " \t\n\r\f\u000b"
+
+
 def strip_space(col: Column) -> Column:
-    """Remove leading and trailing white space of any kind."""
-    return F.regexp_replace(col, r"^\s+|\s+$", "")
+    """Remove leading and trailing white space."""
+    return F.trim(col, F.lit(WHITE_SPACE))
 
 
 def decimal_text(col: Column | str) -> Column:
@@ -32,6 +37,22 @@ def decimal_text(col: Column | str) -> Column:
     return F.when(F.abs(value) < F.lit(_INF), value)
 
 
+def with_decimals(df: DataFrame, columns: dict[str, Column | str]) -> DataFrame:
+    """Add each ``name: text`` of ``columns`` as a double parsed like ``decimal_text``.
+
+    The trim, the pattern test and the finiteness test run in separate
+    projections, so each is computed once per value rather than once per
+    reference inside the conditional expression.
+    """
+    tmp = {name: f"_text_{name}" for name in columns}
+    out = df.withColumns({tmp[n]: strip_space(F.col(c) if isinstance(c, str) else c)
+                          for n, c in columns.items()})
+    out = out.withColumns({n: F.when(F.col(t).rlike(DECIMAL_PATTERN), F.col(t).try_cast("double"))
+                           for n, t in tmp.items()})
+    out = out.withColumns({n: F.when(F.abs(F.col(n)) < F.lit(_INF), F.col(n)) for n in columns})
+    return out.drop(*tmp.values())
+
+
 def money_text(col: Column | str) -> Column:
     """Read a sheet money cell: every '$' is removed, then as ``decimal_text``.
 

@@ -73,13 +73,17 @@ class LedgerInputs:
     def prepared(self) -> DataFrame:
         return prepare_fills(self.fills, self.as_of, self.cfg)
 
+    def persist(self, df: DataFrame, name: str) -> DataFrame:
+        """Write an intermediate result to the shared work folder and read it back."""
+        return materialize(df, self.spark, name)
+
     @cached_property
     def priced(self) -> DataFrame:
-        return priced_fills(self.fills, self.as_of, self.cfg)
+        return priced_fills(self.fills, self.as_of, self.cfg, self.persist)
 
     @cached_property
     def detail(self) -> DataFrame:
-        return fill_detail(self.priced, self.balances, self.cfg)
+        return fill_detail(self.priced, self.balances, self.cfg, self.persist)
 
     @cached_property
     def summary(self) -> DataFrame:

@@ -44,7 +44,8 @@ def refresh_step(inp: LedgerInputs, ledger: DataFrame, fills: DataFrame | None =
     """One refresh of ``ledger`` at ``inp.as_of`` (a lazy plan)."""
     return RF.refresh_ledger(ledger, inp.fills if fills is None else fills,
                              inp.balances if balances is None else balances,
-                             inp.prices if prices is None else prices, inp.as_of, inp.cfg)
+                             inp.prices if prices is None else prices, inp.as_of, inp.cfg,
+                             persist=inp.persist)
 
 
 def ledger_refresh(spark: SparkSession, data_dir: str, as_of=None,

@@ -43,7 +43,8 @@ def ledger_stream(spark: SparkSession, data_dir: str, work_dir: str | None = Non
     def refresh(current: DataFrame, as_of) -> DataFrame:
         step = LedgerInputs(spark, data_dir, as_of, base.cfg)
         fills, balances, prices = visible_inputs(step, as_of)
-        return RF.refresh_ledger(current, fills, balances, prices, as_of, base.cfg)
+        return RF.refresh_ledger(current, fills, balances, prices, as_of, base.cfg,
+                                 persist=step.persist)
 
     def initial() -> DataFrame:
         return RF.as_ledger_rows(ledger_import(base.landed.ledger_grid))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tradeledger.config import LedgerConfig
 from tradeledger.functions.scan import BEFORE, RUNNING
+from tradeledger.operators.pricing import Persist
 
 ORDER = ["t_ms", "seq", "trade_id"]
 COIN = ["account_id", "coin"]
@@ -153,9 +154,17 @@ def number_trades(closed: DataFrame) -> DataFrame:
 
 
 def fill_detail(priced: DataFrame, balances: DataFrame | None,
-                cfg: LedgerConfig = LedgerConfig()) -> DataFrame:
-    """Every fill with its position, flags, trade number and running totals."""
-    return number_trades(flag_closes(anchor_positions(priced, balances), cfg))
+                cfg: LedgerConfig = LedgerConfig(), persist: Persist | None = None) -> DataFrame:
+    """Every fill with its position, flags, trade number and running totals.
+
+    ``persist``, when given, stores the positions between the two rounds and
+    the final detail, so each round reads a stored table.
+    """
+    closed = flag_closes(anchor_positions(priced, balances), cfg)
+    if persist:
+        closed = persist(closed, "positioned_fills")
+    detail = number_trades(closed)
+    return persist(detail, "fill_detail") if persist else detail
 
 
 def summarize_trades(detail: DataFrame) -> DataFrame:
@@ -164,15 +173,16 @@ def summarize_trades(detail: DataFrame) -> DataFrame:
     investment is the mean USD amount held in the trade, weighted by how long
     each level lasted; unpriced fills leave the numerator but keep their time.
     One aggregation with a map-side partial phase, so a long trade never has to
-    sit in one task.
+    sit in one task. Only a trade's first fill is an opening fill, which gives
+    ``open_seq`` without ordering the fills again.
     """
-    first = F.min(F.struct(*ORDER, "created_at", F.col("seq").alias("s"))).alias("_first")
     agg = detail.groupBy("account_id", "coin", "trade_no").agg(
         F.sum(F.when(F.col("trade_cash").isNotNull(),
                      -F.col("trade_cash") * F.col("hold_ms"))).alias("_num"),
         F.sum("hold_ms").alias("_den"),
         F.sum("cash_flow").alias("_net"),
-        first,
+        F.min("created_at").alias("open_time"),
+        F.max(F.when(F.col("is_open"), F.col("seq"))).alias("open_seq"),
         F.max("created_at").alias("_last_at"),
         F.bool_or("is_close").alias("_closed"),
         F.count(F.lit(1)).alias("fills"),
@@ -181,7 +191,6 @@ def summarize_trades(detail: DataFrame) -> DataFrame:
         "account_id", "coin", "trade_no",
         (F.coalesce(F.col("_num"), F.lit(0.0)) / F.col("_den")).alias("investment"),
         F.coalesce(F.col("_net"), F.lit(0.0)).alias("net_cash"),
-        F.col("_first.created_at").alias("open_time"),
-        F.col("_first.s").alias("open_seq"),
+        "open_time", "open_seq",
         F.when(F.col("_closed"), F.col("_last_at")).alias("close_time"),
         "fills", "unpriced_fills")

@@ -10,6 +10,8 @@ fills is needed.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +21,8 @@ from tradeledger.functions.timeutil import millis, ts_lit
 from tradeledger.operators.symbols import signed_quantity, split_symbol
 
 ORDER = ["t_ms", "seq", "trade_id"]
+# Stores an intermediate result under a name and returns it for reading.
+Persist = Callable[[DataFrame, str], DataFrame]
 
 
 def prepare_fills(fills: DataFrame, as_of=None, cfg: LedgerConfig = LedgerConfig()) -> DataFrame:
@@ -110,9 +114,15 @@ def cash_flow(priced: DataFrame) -> DataFrame:
     return priced.withColumn("cash_flow", -F.col("qty") * F.col("price_usd"))
 
 
-def priced_fills(fills: DataFrame, as_of=None, cfg: LedgerConfig = LedgerConfig()) -> DataFrame:
-    """Fills before ``as_of`` with rates, USD price and cash flow."""
-    return cash_flow(price_in_usd(with_rates(prepare_fills(fills, as_of, cfg), cfg), cfg))
+def priced_fills(fills: DataFrame, as_of=None, cfg: LedgerConfig = LedgerConfig(),
+                 persist: Persist | None = None) -> DataFrame:
+    """Fills before ``as_of`` with rates, USD price and cash flow.
+
+    ``persist``, when given, stores the result (for example as a written
+    table) so that later passes read it instead of recomputing the rates.
+    """
+    priced = cash_flow(price_in_usd(with_rates(prepare_fills(fills, as_of, cfg), cfg), cfg))
+    return persist(priced, "priced_fills") if persist else priced
 
 
 def unpriced_fills(priced: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from tradeledger.config import LedgerConfig
 from tradeledger.operators.cutting import fill_detail, summarize_trades
-from tradeledger.operators.pricing import prepare_fills, priced_fills, quote_currencies
+from tradeledger.operators.pricing import Persist, prepare_fills, priced_fills, quote_currencies
 from tradeledger.operators.valuation import (drop_quote_coins, mark_to_market, sort_trades,
                                              value_holdings)
 
@@ -15,32 +15,34 @@ TRADE_COLUMNS = ["account_id", "coin", "trade_no", "open_time", "open_seq", "clo
 
 
 def account_trades(fills: DataFrame, balances: DataFrame, as_of=None,
-                   cfg: LedgerConfig = LedgerConfig(), cut_fills: DataFrame | None = None,
-                   quote_fills: DataFrame | None = None) -> DataFrame:
+                   cfg: LedgerConfig = LedgerConfig(), cut_fills=None,
+                   quote_fills: DataFrame | None = None, persist: Persist | None = None
+                   ) -> DataFrame:
     """Trades of every account before valuation, quote coins removed.
 
     ``fills`` price every fill (rates see the whole history before ``as_of``).
     ``cut_fills``, when given, is a subset of the priced fills to cut into
     trades, as a refresh does from each account's resume point; it is a
     function of priced rows. ``quote_fills`` are the fills whose quotes hide
-    coins (all fills by default).
+    coins (all fills by default). ``persist`` stores intermediate results.
     """
-    priced = priced_fills(fills, as_of, cfg)
+    priced = priced_fills(fills, as_of, cfg, persist)
     if cut_fills is not None:
         priced = cut_fills(priced)
-    trades = summarize_trades(fill_detail(priced, balances, cfg))
+    trades = summarize_trades(fill_detail(priced, balances, cfg, persist))
     quotes = quote_currencies(prepare_fills(quote_fills if quote_fills is not None else fills,
                                             as_of, cfg))
     return drop_quote_coins(trades, quotes)
 
 
 def trade_ledger(fills: DataFrame, balances: DataFrame, prices: DataFrame, as_of=None,
-                 cfg: LedgerConfig = LedgerConfig()) -> DataFrame:
+                 cfg: LedgerConfig = LedgerConfig(), persist: Persist | None = None
+                 ) -> DataFrame:
     """Valued, numbered round-trip trades of every account.
 
     ``fills`` are typed fills, ``balances`` one row per (account_id, currency)
     at ``as_of`` and ``prices`` one USD price per currency at ``as_of``.
     """
-    trades = account_trades(fills, balances, as_of, cfg)
+    trades = account_trades(fills, balances, as_of, cfg, persist=persist)
     valued = mark_to_market(trades, value_holdings(trades, balances, prices))
     return sort_trades(valued).select(*TRADE_COLUMNS)

@@ -82,7 +82,7 @@ def merge_ledger(ledger: DataFrame, recomputed: DataFrame, refreshed: DataFrame)
 
 def refresh_ledger(ledger: DataFrame, fills: DataFrame, balances: DataFrame, prices: DataFrame,
                    as_of, cfg: LedgerConfig = LedgerConfig(),
-                   quote_fills: DataFrame | None = None) -> DataFrame:
+                   quote_fills: DataFrame | None = None, persist=None) -> DataFrame:
     """One incremental refresh of ``ledger`` at ``as_of``.
 
     Per account, fills from its resume point up to ``as_of`` are cut into
@@ -101,7 +101,7 @@ def refresh_ledger(ledger: DataFrame, fills: DataFrame, balances: DataFrame, pri
                 .drop("resume_at"))
 
     trades = account_trades(fills, balances, as_of, cfg, cut_fills=in_window,
-                            quote_fills=quote_fills)
+                            quote_fills=quote_fills, persist=persist)
     valued = mark_to_market(trades, value_holdings(trades, balances, prices))
     refreshed = in_window(prepare_fills(fills, as_of, cfg).select("account_id", "created_at")) \
         .select("account_id").distinct()

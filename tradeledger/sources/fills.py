@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradeledger.functions.parsing import decimal_text, epoch_millis
+from tradeledger.functions.parsing import epoch_millis, with_decimals
 
 # Columns of the typed fills table, in order.
 FILL_COLUMNS = ["account_id", "trade_id", "seq", "order_id", "created_at", "symbol",
@@ -22,8 +22,14 @@ PAGE_FILL_COLUMNS = ["account_id", "trade_id", "window_start", "seq", "order_id"
                      "price", "size", "funds", "fee", "fee_currency"]
 
 
+NUMBER_FIELDS = ["price", "size", "funds", "fee"]
+
+
 def _typed_fields(src: str | None = None) -> dict[str, Column]:
-    """Typed values of one fill, read from top-level columns or a struct."""
+    """Typed values of one fill, read from top-level columns or a struct.
+
+    The four amounts stay text here and are parsed by ``_parse_amounts``.
+    """
     def c(name: str) -> Column:
         return F.col(f"{src}.{name}" if src else name)
     return {
@@ -34,10 +40,7 @@ def _typed_fields(src: str | None = None) -> dict[str, Column]:
         "side": c("side"),
         "order_type": c("type"),
         "liquidity": c("liquidity"),
-        "price": decimal_text(c("price")),
-        "size": decimal_text(c("size")),
-        "funds": decimal_text(c("funds")),
-        "fee": decimal_text(c("fee")),
+        **{f: c(f) for f in NUMBER_FIELDS},
         "fee_currency": c("feeCurrency"),
     }
 
@@ -49,10 +52,14 @@ def _keep_one(rows: DataFrame, rank: list[str], payload: list[str]) -> DataFrame
             .select("account_id", "trade_id", *[F.col(f"_p.{c}").alias(c) for c in payload]))
 
 
+def _parse_amounts(rows: DataFrame) -> DataFrame:
+    return with_decimals(rows, {f: f for f in NUMBER_FIELDS})
+
+
 def record_rows(records: DataFrame) -> DataFrame:
     """Typed rows of raw fill records, copies not yet removed."""
-    return records.select("account_id", "seq", "landed_at",
-                          *[v.alias(k) for k, v in _typed_fields().items()])
+    return _parse_amounts(records.select("account_id", "seq", "landed_at",
+                                         *[v.alias(k) for k, v in _typed_fields().items()]))
 
 
 def page_rows(pages: DataFrame) -> DataFrame:
@@ -65,8 +72,9 @@ def page_rows(pages: DataFrame) -> DataFrame:
     items = pages.select("account_id", "window_start", "page", "page_size",
                          F.posexplode("items").alias("pos", "item"))
     seq = -((F.col("page") - 1).cast("long") * F.col("page_size") + F.col("pos"))
-    return items.select("account_id", "window_start", "page", "pos", seq.alias("seq"),
-                        *[v.alias(k) for k, v in _typed_fields("item").items()])
+    return _parse_amounts(items.select("account_id", "window_start", "page", "pos",
+                                       seq.alias("seq"),
+                                       *[v.alias(k) for k, v in _typed_fields("item").items()]))
 
 
 def fill_ingest(records: DataFrame) -> DataFrame:

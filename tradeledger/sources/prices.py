@@ -5,15 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradeledger.functions.parsing import decimal_text
+from tradeledger.functions.parsing import with_decimals
 
 
 def price_entries(ticks: DataFrame) -> DataFrame:
     """Every map entry of every tick as a numeric row, copies not removed."""
-    return (ticks.select("snapshot_at", "landed_at",
-                         F.explode("prices").alias("currency", "_text"))
-            .select("snapshot_at", "currency", decimal_text("_text").alias("usd_price"),
-                    "landed_at"))
+    entries = ticks.select("snapshot_at", "landed_at",
+                           F.explode("prices").alias("currency", "_text"))
+    return with_decimals(entries, {"usd_price": "_text"}).select(
+        "snapshot_at", "currency", "usd_price", "landed_at")
 
 
 def price_ingest(ticks: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradeledger.functions.parsing import decimal_text
+from tradeledger.functions.parsing import with_decimals
 
 WALLET_COLUMNS = ["account_id", "snapshot_at", "wallet_id", "currency", "wallet_type",
                   "balance", "available", "holds"]
@@ -13,10 +13,11 @@ WALLET_COLUMNS = ["account_id", "snapshot_at", "wallet_id", "currency", "wallet_
 
 def wallet_ingest(snapshots: DataFrame) -> DataFrame:
     """One typed row per wallet per snapshot; repeated rows count once."""
-    typed = snapshots.select(
+    typed = with_decimals(snapshots.select(
         "snapshot_at", F.col("id").alias("wallet_id"), "account_id", "currency",
-        F.col("type").alias("wallet_type"), decimal_text("balance").alias("balance"),
-        decimal_text("available").alias("available"), decimal_text("holds").alias("holds"))
+        F.col("type").alias("wallet_type"), F.col("balance").alias("_balance"),
+        F.col("available").alias("_available"), F.col("holds").alias("_holds")),
+        {"balance": "_balance", "available": "_available", "holds": "_holds"})
     payload = ["account_id", "currency", "wallet_type", "balance", "available", "holds"]
     picked = F.min(F.struct(*payload)).alias("_p")
     return (typed.groupBy("snapshot_at", "wallet_id").agg(picked)

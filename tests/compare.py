@@ -64,3 +64,37 @@ def mismatches(spark_df: pd.DataFrame, sql_df: pd.DataFrame, key: list[str],
             problems.append(f"{c}: {len(bad)} differ, e.g. "
                             f"{bad.head(3)[key + [f'{c}_s', f'{c}_q']].to_dict('records')}")
     return problems
+
+
+def multiset_mismatches(spark_df: pd.DataFrame, sql_df: pd.DataFrame, rtol: float = 1e-9,
+                        atol: float = 1e-6) -> list[str]:
+    """Compare two keyless frames as multisets of rows."""
+    a, b = _normalise(spark_df), _normalise(sql_df)
+    if sorted(a.columns) != sorted(b.columns):
+        return [f"columns differ: {list(a.columns)} vs {list(b.columns)}"]
+    if len(a) != len(b):
+        return [f"row counts differ: spark {len(a)} vs sql {len(b)}"]
+    cols = list(a.columns)
+    b = b[cols]
+
+    def ordered(frame: pd.DataFrame) -> pd.DataFrame:
+        sort = frame.copy()
+        for c in cols:
+            if pd.api.types.is_float_dtype(sort[c]):
+                sort[c] = sort[c].round(4)
+        sort = sort.astype(str)
+        return frame.loc[sort.sort_values(cols).index].reset_index(drop=True)
+
+    a, b = ordered(a), ordered(b)
+    problems = []
+    for c in cols:
+        s, q = a[c], b[c]
+        if pd.api.types.is_float_dtype(s) or pd.api.types.is_float_dtype(q):
+            same = (s.isna() & q.isna()) | np.isclose(s.astype(float), q.astype(float),
+                                                      rtol=rtol, atol=atol)
+        else:
+            same = (s.isna() & q.isna()) | (s == q)
+        bad = (~same.fillna(False).astype(bool)).sum()
+        if bad:
+            problems.append(f"{c}: {bad} rows differ")
+    return problems

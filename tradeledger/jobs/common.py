@@ -13,7 +13,7 @@ from tradeledger.operators.cutting import fill_detail, summarize_trades
 from tradeledger.operators.pricing import prepare_fills, priced_fills, quote_currencies
 from tradeledger.operators.valuation import drop_quote_coins, mark_to_market, sort_trades, value_holdings
 from tradeledger.plans.ledger import TRADE_COLUMNS
-from tradeledger.session import ensure_utc, new_work_dir
+from tradeledger.session import ensure_utc, store_table
 from tradeledger.sources.fills import typed_fills
 from tradeledger.sources.landed import Landed
 from tradeledger.sources.prices import price_asof
@@ -21,14 +21,8 @@ from tradeledger.sources.wallets import balances_at, wallet_ingest
 
 
 def materialize(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
-    """Write ``df`` as Parquet to a fresh shared folder and read it back.
-
-    This cuts the lineage, so a lost executor recomputes from the written
-    table, and lets several plans read one result without recomputing it.
-    """
-    path = new_work_dir(spark, name)
-    df.write.parquet(path)
-    return spark.read.parquet(path)
+    """Write ``df`` to the shared work folder and read it back (see ``store_table``)."""
+    return store_table(df, name)
 
 
 def latest_snapshot(landed: Landed):
@@ -87,7 +81,7 @@ class LedgerInputs:
 
     @cached_property
     def summary(self) -> DataFrame:
-        return summarize_trades(self.detail)
+        return self.persist(summarize_trades(self.detail), "trade_summary")
 
     @cached_property
     def quotes(self) -> DataFrame:

@@ -99,9 +99,9 @@ entries AS (
   FROM price_rows WHERE snapshot_at <= {AS_OF} AND usd_price IS NOT NULL GROUP BY currency
 )"""
 
-_ORDER = "ORDER BY t_ms, seq, trade_id"
+ORDER = "ORDER BY t_ms, seq, trade_id"
 
-DETAIL_CTE = f"""
+PRICED_CTE = f"""
 f0 AS (
   SELECT *, string_split(symbol, '-') AS _parts, epoch_ms(created_at) AS t_ms
   FROM fills WHERE created_at < {AS_OF}
@@ -118,10 +118,10 @@ f0 AS (
 ), f3 AS (
   SELECT *,
     CASE WHEN quote IS NOT NULL AND quote NOT IN ('USDT', 'USDC') THEN
-      last_value(_obs IGNORE NULLS) OVER (PARTITION BY account_id, _rate_key {_ORDER}
+      last_value(_obs IGNORE NULLS) OVER (PARTITION BY account_id, _rate_key {ORDER}
         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) END AS prev_rate,
     CASE WHEN quote IS NOT NULL AND quote NOT IN ('USDT', 'USDC') THEN
-      first_value(_obs IGNORE NULLS) OVER (PARTITION BY account_id, _rate_key {_ORDER}
+      first_value(_obs IGNORE NULLS) OVER (PARTITION BY account_id, _rate_key {ORDER}
         ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) END AS next_rate
   FROM f2
 ), f4 AS (
@@ -130,31 +130,37 @@ f0 AS (
                    price * CASE WHEN side = 'buy' THEN prev_rate ELSE next_rate END
             END AS price_usd
   FROM f3
-), f5 AS (
+)"""
+
+
+def _cut_cte(src: str) -> str:
+    """Positions, trades, valuation and report order over the priced fills ``src``."""
+    return f"""
+f5 AS (
   SELECT f4.*, -qty * price_usd AS cash_flow,
-    CASE WHEN qty IS NOT NULL THEN sum(qty) OVER (PARTITION BY f4.account_id, coin {_ORDER}
+    CASE WHEN qty IS NOT NULL THEN sum(qty) OVER (PARTITION BY f4.account_id, coin {ORDER}
       ROWS UNBOUNDED PRECEDING) END AS running_qty,
     sum(qty) OVER (PARTITION BY f4.account_id, coin) AS final_qty,
     bal.balance
-  FROM f4 LEFT JOIN bal ON bal.account_id = f4.account_id AND bal.currency = f4.coin
+  FROM {src} AS f4 LEFT JOIN bal ON bal.account_id = f4.account_id AND bal.currency = f4.coin
 ), f6 AS (
   SELECT *, running_qty + (balance - final_qty) AS position FROM f5
 ), f7 AS (
   SELECT *, coalesce(abs(position * price_usd) < 1.0, false) AS is_close FROM f6
 ), f8 AS (
-  SELECT *, coalesce(lag(is_close) OVER (PARTITION BY account_id, coin {_ORDER}), true) AS is_open
+  SELECT *, coalesce(lag(is_close) OVER (PARTITION BY account_id, coin {ORDER}), true) AS is_open
   FROM f7
 ), f9 AS (
-  SELECT *, sum(is_open::INT) OVER (PARTITION BY account_id, coin {_ORDER}
+  SELECT *, sum(is_open::INT) OVER (PARTITION BY account_id, coin {ORDER}
                                     ROWS UNBOUNDED PRECEDING)::BIGINT AS trade_no
   FROM f8
 ), detail AS (
   SELECT *,
     CASE WHEN cash_flow IS NOT NULL THEN sum(cash_flow) OVER (
-      PARTITION BY account_id, coin, trade_no {_ORDER} ROWS UNBOUNDED PRECEDING) END AS trade_cash,
+      PARTITION BY account_id, coin, trade_no {ORDER} ROWS UNBOUNDED PRECEDING) END AS trade_cash,
     CASE WHEN qty IS NOT NULL THEN sum(qty) OVER (
-      PARTITION BY account_id, coin, trade_no {_ORDER} ROWS UNBOUNDED PRECEDING) END AS trade_qty,
-    greatest(coalesce(lead(t_ms) OVER (PARTITION BY account_id, coin, trade_no {_ORDER}) - t_ms,
+      PARTITION BY account_id, coin, trade_no {ORDER} ROWS UNBOUNDED PRECEDING) END AS trade_qty,
+    greatest(coalesce(lead(t_ms) OVER (PARTITION BY account_id, coin, trade_no {ORDER}) - t_ms,
                       0), 1)::BIGINT AS hold_ms
   FROM f9
 ), quotes AS (
@@ -164,7 +170,7 @@ f0 AS (
          coalesce(sum(-trade_cash * hold_ms), 0) / sum(hold_ms) AS investment,
          coalesce(sum(cash_flow), 0) AS net_cash,
          min(created_at) AS open_time,
-         first(seq {_ORDER}) AS open_seq,
+         first(seq {ORDER}) AS open_seq,
          CASE WHEN bool_or(is_close) THEN max(created_at) END AS close_time,
          count(*) AS fills,
          count(*) FILTER (WHERE cash_flow IS NULL) AS unpriced_fills
@@ -190,6 +196,10 @@ f0 AS (
   FROM marked
 )"""
 
+
+DETAIL_CTE = PRICED_CTE + "," + _cut_cte("f4")
+
+
 _ALL = f"WITH {TYPED_FILLS_CTE},{BALANCES_CTE},{PRICES_CTE},{DETAIL_CTE}\n"
 
 FILL_INGEST_SQL = f"WITH {RECORD_FILLS_CTE}\nSELECT * FROM rec"
@@ -271,3 +281,179 @@ OPEN_EXPOSURE_SQL = (_ALL + """SELECT coin, count(*) AS accounts, count(current_
   coalesce(sum(balance), 0) AS balance, max(usd_price) AS usd_price,
   coalesce(sum(current_value), 0) AS current_value
 FROM holdings GROUP BY coin""")
+
+_MONEY_TEXT = "replace({c}, '$', '')"
+
+
+def _sheet_time(col: str) -> str:
+    return (f"(CASE WHEN regexp_full_match({col}, '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}} "
+            f"[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}\\.[0-9]{{6}}') "
+            f"THEN try_strptime({col}, '%m/%d/%Y %H:%M:%S.%f') "
+            f"WHEN regexp_full_match({col}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} "
+            f"[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}') "
+            f"THEN try_strptime({col}, '%Y-%m-%d %H:%M:%S') END)")
+
+
+IMPORT_CTE = f"""
+grid_rows AS (
+  SELECT g.* FROM ledger_grid g
+  JOIN (SELECT account_id, min(sheet_row) AS _template FROM ledger_grid GROUP BY account_id) t
+    ON t.account_id = g.account_id AND g.sheet_row <> t._template
+), imp AS (
+  SELECT account_id, sheet_row, coin,
+         {_num(_MONEY_TEXT.format(c='investment'))} AS investment,
+         {_num(_MONEY_TEXT.format(c='pnl'))} AS pnl,
+         {_sheet_time('open_time')} AS open_time, CAST(NULL AS BIGINT) AS open_seq,
+         {_sheet_time('close_time')} AS close_time, return_pct, days_held, notes
+  FROM grid_rows
+), marks AS (
+  SELECT account_id, max(close_time) AS latest_close,
+         min(open_time) FILTER (WHERE close_time IS NULL) AS first_open,
+         CASE WHEN max(close_time) IS NULL THEN min(open_time) FILTER (WHERE close_time IS NULL)
+              WHEN min(open_time) FILTER (WHERE close_time IS NULL) IS NULL THEN max(close_time)
+              ELSE least(max(close_time), min(open_time) FILTER (WHERE close_time IS NULL))
+         END AS resume_at
+  FROM imp GROUP BY account_id
+)"""
+
+LEDGER_IMPORT_SQL = f"WITH {IMPORT_CTE}\nSELECT * FROM imp"
+RESUME_POINT_SQL = f"WITH {IMPORT_CTE}\nSELECT * FROM marks"
+
+LEDGER_GRID_QUALITY_SQL = f"""WITH {IMPORT_CTE}
+SELECT g.account_id, count(*) AS rows,
+  count(*) FILTER (WHERE (g.investment <> '' AND i.investment IS NULL)
+                      OR (g.pnl <> '' AND i.pnl IS NULL)) AS bad_money,
+  count(*) FILTER (WHERE i.open_time IS NULL) AS bad_open,
+  count(*) FILTER (WHERE g.close_time <> '' AND i.close_time IS NULL) AS bad_close,
+  count(*) FILTER (WHERE i.close_time IS NULL) AS open
+FROM grid_rows g JOIN imp i ON i.account_id = g.account_id AND i.sheet_row = g.sheet_row
+GROUP BY g.account_id"""
+
+HISTORY_START_SQL = f"""WITH {TYPED_FILLS_CTE},
+weeks AS (
+  SELECT account_id,
+         floor((epoch_ms({AS_OF}) - epoch_ms(created_at) - 1) / 604800000)::BIGINT AS k,
+         min(created_at) AS first_at
+  FROM fills WHERE created_at < {AS_OF} GROUP BY ALL
+), ranked AS (
+  SELECT *, k = row_number() OVER (PARTITION BY account_id ORDER BY k) - 1 AS in_run FROM weeks
+)
+SELECT account_id, coalesce(min(first_at) FILTER (WHERE in_run), {AS_OF}) AS start,
+       count(*) FILTER (WHERE in_run)::INT AS weeks
+FROM ranked GROUP BY account_id"""
+
+FILL_SCAN_SQL = f"""WITH {TYPED_FILLS_CTE},
+weeks AS (
+  SELECT account_id,
+         floor((epoch_ms({AS_OF}) - epoch_ms(created_at) - 1) / 604800000)::BIGINT AS k,
+         min(created_at) AS first_at
+  FROM fills WHERE created_at < {AS_OF} GROUP BY ALL
+), ranked AS (
+  SELECT *, k = row_number() OVER (PARTITION BY account_id ORDER BY k) - 1 AS in_run FROM weeks
+), starts AS (
+  SELECT account_id, coalesce(min(first_at) FILTER (WHERE in_run), {AS_OF}) AS start
+  FROM ranked GROUP BY account_id
+)
+SELECT f.account_id, f.trade_id, f.seq, f.created_at, f.symbol, f.side, f.price, f.size
+FROM fills f JOIN starts s ON s.account_id = f.account_id
+WHERE f.created_at >= s.start AND f.created_at < {AS_OF}"""
+
+PRICE_FEED_QUALITY_SQL = f"""WITH {PRICES_CTE},
+ingested AS (
+  SELECT snapshot_at, currency, arg_min(usd_price, landed_at) AS usd_price
+  FROM price_rows GROUP BY snapshot_at, currency
+), feed AS (
+  SELECT count(DISTINCT snapshot_at) AS snapshots, count(*) - count(DISTINCT snapshot_at) AS repeated
+  FROM price_ticks
+)
+SELECT currency, feed.snapshots, count(*) AS listed, count(usd_price) AS readable,
+       min(snapshot_at) FILTER (WHERE usd_price IS NOT NULL) AS first_priced,
+       max(snapshot_at) FILTER (WHERE usd_price IS NOT NULL) AS last_priced, feed.repeated
+FROM ingested, feed GROUP BY currency, feed.snapshots, feed.repeated"""
+
+DUPLICATE_FILLS_SQL = """
+SELECT account_id, tradeId AS trade_id, count(*) AS copies,
+       timezone('UTC', min(landed_at)) AS first_landed,
+       timezone('UTC', max(landed_at)) AS last_landed,
+       count(DISTINCT fill_records) = 1 AS identical
+FROM fill_records GROUP BY account_id, tradeId HAVING count(*) > 1"""
+
+LATE_FILLS_CTE = f"""{RECORD_FILLS_CTE},
+snaps AS (SELECT DISTINCT timezone('UTC', snapshot_at) AS snapshot_at FROM wallet_snapshots),
+late AS (
+  SELECT account_id, trade_id, created_at, landed_at, missed_at,
+         epoch_ms(landed_at) - epoch_ms(created_at) AS delay_ms
+  FROM (SELECT r.*, (SELECT min(snapshot_at) FROM snaps WHERE snapshot_at > r.created_at)
+               AS missed_at FROM rec r)
+  WHERE landed_at > missed_at
+)"""
+
+LATE_FILLS_SQL = f"WITH {LATE_FILLS_CTE}\nSELECT * FROM late"
+
+FILL_QUALITY_REPORT_SQL = f"""WITH {LATE_FILLS_CTE},
+raw AS (SELECT account_id, count(*) AS n FROM fill_records GROUP BY account_id),
+per AS (
+  SELECT account_id, count(*) AS fills,
+    count(*) FILTER (WHERE coalesce(price <= 0, true)) AS bad_price,
+    count(*) FILTER (WHERE coalesce(size <= 0, true)) AS bad_size,
+    count(*) FILTER (WHERE NOT coalesce(side IN ('buy', 'sell'), false)) AS bad_side,
+    count(*) FILTER (WHERE len(string_split(symbol, '-')) <> 2 OR symbol <> upper(symbol))
+      AS bad_symbol
+  FROM rec GROUP BY account_id
+)
+SELECT per.account_id, fills, bad_price, bad_size, bad_side, bad_symbol,
+       raw.n - fills AS repeated, coalesce(l.late, 0) AS late
+FROM per JOIN raw USING (account_id)
+LEFT JOIN (SELECT account_id, count(*) AS late FROM late GROUP BY account_id) l USING (account_id)"""
+
+_RECOMPUTED = ("account_id, coin, trade_no, open_time, open_seq, close_time, investment, pnl, "
+               "unpriced_fills")
+_LEDGER_ROW = ("account_id, coin, open_time, open_seq, close_time, investment, pnl, "
+               "CAST(unpriced_fills AS BIGINT) AS unpriced_fills")
+_IMPORT_ROW = ("account_id, coin, open_time, open_seq, close_time, investment, pnl, "
+               "CAST(NULL AS BIGINT) AS unpriced_fills")
+
+AFTER_WATERMARK_SQL = (f"WITH {TYPED_FILLS_CTE},{BALANCES_CTE},{PRICES_CTE},{DETAIL_CTE},"
+                       f"{IMPORT_CTE}\n"
+                       f"SELECT {', '.join('l.' + c.strip() for c in _RECOMPUTED.split(','))} "
+                       "FROM ledger l LEFT JOIN marks m USING (account_id) "
+                       "WHERE l.close_time IS NULL OR m.latest_close IS NULL "
+                       "OR l.close_time > m.latest_close")
+
+MERGE_LEDGER_SQL = (f"WITH {TYPED_FILLS_CTE},{BALANCES_CTE},{PRICES_CTE},{DETAIL_CTE},"
+                    f"{IMPORT_CTE},\n"
+                    "fresh AS (SELECT l.* FROM ledger l LEFT JOIN marks m USING (account_id) "
+                    "WHERE l.close_time IS NULL OR m.latest_close IS NULL "
+                    "OR l.close_time > m.latest_close)\n"
+                    f"SELECT {_IMPORT_ROW}, notes, 'kept' AS origin FROM imp "
+                    "WHERE account_id NOT IN (SELECT account_id FROM fresh) "
+                    "OR close_time IS NOT NULL\n"
+                    f"UNION ALL SELECT {_LEDGER_ROW}, CAST(NULL AS VARCHAR) AS notes, "
+                    "'new' AS origin FROM fresh")
+
+LEDGER_REFRESH_SQL = (f"WITH {TYPED_FILLS_CTE},{BALANCES_CTE},{PRICES_CTE},{PRICED_CTE},"
+                      f"{IMPORT_CTE},\n"
+                      "f4_window AS (SELECT f4.* FROM f4 LEFT JOIN marks m USING (account_id) "
+                      "WHERE m.resume_at IS NULL OR f4.created_at >= m.resume_at),"
+                      + _cut_cte("f4_window") + """,
+refreshed AS (SELECT DISTINCT account_id FROM f4_window),
+open_from AS (SELECT account_id, coin, min(open_time) AS open_from FROM imp
+              WHERE close_time IS NULL AND open_time IS NOT NULL GROUP BY ALL),
+fresh AS (
+  SELECT l.* FROM ledger l LEFT JOIN marks m USING (account_id)
+  LEFT JOIN open_from o ON o.account_id = l.account_id AND o.coin = l.coin
+  WHERE l.close_time IS NULL OR m.latest_close IS NULL OR l.close_time > m.latest_close
+     OR (o.open_from IS NOT NULL AND l.open_time >= o.open_from)
+)
+""" + f"SELECT {_IMPORT_ROW}, notes, 'kept' AS origin FROM imp "
+                      "WHERE account_id NOT IN (SELECT account_id FROM refreshed) "
+                      "OR close_time IS NOT NULL\n"
+                      f"UNION ALL SELECT {_LEDGER_ROW}, CAST(NULL AS VARCHAR) AS notes, "
+                      "'new' AS origin FROM fresh")
+
+LEDGER_REBUILD_SQL = (f"WITH {TYPED_FILLS_CTE},{BALANCES_CTE},{PRICES_CTE},{DETAIL_CTE},"
+                      f"{IMPORT_CTE}\n"
+                      f"SELECT {_IMPORT_ROW}, notes, 'kept' AS origin FROM imp "
+                      "WHERE account_id NOT IN (SELECT account_id FROM f1)\n"
+                      f"UNION ALL SELECT {_LEDGER_ROW}, CAST(NULL AS VARCHAR) AS notes, "
+                      "'new' AS origin FROM ledger")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from tradeledger.config import LedgerConfig
 from tradeledger.operators.cutting import fill_detail, summarize_trades
 from tradeledger.operators.pricing import Persist, prepare_fills, priced_fills, quote_currencies
+from tradeledger.session import store_table
 from tradeledger.operators.valuation import (drop_quote_coins, mark_to_market, sort_trades,
                                              value_holdings)
 
@@ -30,18 +31,25 @@ def account_trades(fills: DataFrame, balances: DataFrame, as_of=None,
     if cut_fills is not None:
         priced = cut_fills(priced)
     trades = summarize_trades(fill_detail(priced, balances, cfg, persist))
+    if persist:
+        trades = persist(trades, "trade_summary")
     quotes = quote_currencies(prepare_fills(quote_fills if quote_fills is not None else fills,
                                             as_of, cfg))
     return drop_quote_coins(trades, quotes)
 
 
 def trade_ledger(fills: DataFrame, balances: DataFrame, prices: DataFrame, as_of=None,
-                 cfg: LedgerConfig = LedgerConfig(), persist: Persist | None = None
+                 cfg: LedgerConfig = LedgerConfig(), persist: Persist | None = store_table
                  ) -> DataFrame:
     """Valued, numbered round-trip trades of every account.
 
     ``fills`` are typed fills, ``balances`` one row per (account_id, currency)
     at ``as_of`` and ``prices`` one USD price per currency at ``as_of``.
+
+    By default the priced fills and the positions are written to the shared
+    work folder between the passes (``store_table``), so each pass reads a
+    table instead of recomputing the one before; ``persist=None`` keeps the
+    whole plan lazy.
     """
     trades = account_trades(fills, balances, as_of, cfg, persist=persist)
     valued = mark_to_market(trades, value_holdings(trades, balances, prices))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 UTC = "UTC"
 
@@ -60,3 +60,15 @@ def work_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, never reused folder for one run of one job."""
     return f"{work_root(spark)}/{name}/{uuid.uuid4().hex}"
+
+
+def store_table(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet to a fresh shared folder and read it back.
+
+    This cuts the lineage, so a lost executor recomputes from the written
+    table, and lets several plans read one result without recomputing it.
+    """
+    spark = df.sparkSession
+    path = new_work_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -2,30 +2,12 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 # Largest lookup table that is broadcast to every task; beyond it, a shuffle join.
 MAX_BROADCAST_ROWS = 200_000
 
-_LOOKUP = T.StructType([T.StructField("_day", T.DateType()),
-                        T.StructField("_lo", T.TimestampType()),
-                        T.StructField("_hi", T.TimestampType())])
-
-
-def _day_rows(points: list[dt.datetime]) -> list[tuple]:
-    rows, lo = [], None
-    for hi in points:
-        day = (lo or hi).date()
-        while day <= hi.date():
-            rows.append((day, lo, hi))
-            day += dt.timedelta(days=1)
-        lo = hi
-    return rows
-
 
 def next_time_after(df: DataFrame, ts_col: str, times: DataFrame, time_col: str,
                     out: str) -> DataFrame:
@@ -34,20 +16,24 @@ def next_time_after(df: DataFrame, ts_col: str, times: DataFrame, time_col: str,
     ``times`` is a schedule (such as wallet snapshot times), so its distinct
     values are few. Each gap between consecutive times is cut into calendar
     days; a row finds its gap by an equi-join on its day plus a bounds check.
-    The lookup has one row per day the schedule spans and is broadcast only
-    when that count is below ``MAX_BROADCAST_ROWS``.
+    The lookup is built by Spark with one row per day of each gap; it is
+    broadcast only when its counted size is below ``MAX_BROADCAST_ROWS``.
     """
-    spark = df.sparkSession
-    points = sorted(r[0] for r in times.select(time_col).where(F.col(time_col).isNotNull())
-                    .distinct().collect())
-    if not points:
+    points = (times.select(F.col(time_col).alias("_hi")).where(F.col("_hi").isNotNull())
+              .distinct())
+    # The first day comes back as a date in the session's zone.
+    first_day = points.agg(F.to_date(F.min("_hi"))).first()[0]
+    if first_day is None:
         return df.withColumn(out, F.lit(None).cast("timestamp"))
-    rows = _day_rows(points)
-    lookup = spark.createDataFrame(rows, _LOOKUP)
-    if len(rows) <= MAX_BROADCAST_ROWS:
+    # One ordered pass over the schedule: one row per distinct time.
+    gaps = points.withColumn("_lo", F.lag("_hi").over(Window.orderBy("_hi")))
+    day_from = F.to_date(F.coalesce(F.col("_lo"), F.col("_hi")))
+    lookup = gaps.select(F.explode(F.sequence(day_from, F.to_date("_hi"))).alias("_day"),
+                         "_lo", "_hi")
+    if lookup.count() <= MAX_BROADCAST_ROWS:
         lookup = F.broadcast(lookup)
-    first_day = F.lit(points[0].date())
-    keyed = df.withColumn("_row_day", F.greatest(F.to_date(F.col(ts_col)), first_day))
+    keyed = df.withColumn("_row_day", F.greatest(F.to_date(F.col(ts_col)),
+                                                 F.lit(first_day)))
     ts = F.col(ts_col)
     cond = ((F.col("_row_day") == F.col("_day"))
             & (F.col("_lo").isNull() | (ts >= F.col("_lo"))) & (ts < F.col("_hi")))

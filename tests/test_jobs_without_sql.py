@@ -69,3 +69,15 @@ def test_streamed_revaluation_equals_batch_valuation(spark, data_dir):
     same_balance = (merged["balance"].isna() & merged["balance_batch"].isna()) | \
         (merged["balance"] == merged["balance_batch"])
     assert same_price.all() and same_balance.all()
+
+
+def test_export_report_counts_the_rendered_sheet(spark, data_dir):
+    from tradeledger.jobs import ledger
+    report = ledger.ledger_export(spark, data_dir).toPandas()
+    rendered = ledger.render_ledger(spark, data_dir).toPandas()
+    refreshed = ledger.ledger_refresh(spark, data_dir).toPandas()
+    assert set(report["columns"]) == {len(rendered.columns)}
+    assert report["rows"].sum() == len(refreshed) == len(rendered)
+    assert report["cells"].sum() == int(rendered.notna().sum().sum())
+    per_account = refreshed.groupby("account_id").size()
+    assert dict(zip(report["account_id"], report["rows"])) == per_account.to_dict()

@@ -92,7 +92,10 @@ def write_sheets(spark: SparkSession, rows: DataFrame, header: list[dict], path:
     names = [h["name"] for h in header]
     (rows.repartitionByRange("account_id", "sheet_row").sortWithinPartitions("account_id", "sheet_row")
      .write.partitionBy("account_id").option("header", "true").csv(path))
-    back = (spark.read.option("header", "true").option("inferSchema", "false").csv(path))
+    # A missing cell reads as NULL and a written empty cell ("") as ''; the
+    # NUL null marker never occurs in a sheet, so only missing cells are NULL.
+    back = (spark.read.option("header", "true").option("inferSchema", "false")
+            .option("nullValue", "\u0000").csv(path))
     cells = sum((F.col(n).isNotNull().cast("long") for n in names), F.lit(0).cast("long"))
     return back.groupBy(F.col("account_id").cast("long").alias("account_id")).agg(
         F.count(F.lit(1)).alias("rows"), F.lit(len(names)).alias("columns"),

@@ -41,8 +41,8 @@ def with_decimals(df: DataFrame, columns: dict[str, Column | str]) -> DataFrame:
     """Add each ``name: text`` of ``columns`` as a double parsed like ``decimal_text``.
 
     The trim, the pattern test and the finiteness test run in separate
-    projections, so each is computed once per value rather than once per
-    reference inside the conditional expression.
+    projections, so each is computed once per value rather than once for
+    every use of the column inside the conditional expression.
     """
     tmp = {name: f"_text_{name}" for name in columns}
     out = df.withColumns({tmp[n]: strip_space(F.col(c) if isinstance(c, str) else c)

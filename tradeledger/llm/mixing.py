@@ -16,7 +16,7 @@ from tradeledger.session import store_table
 
 WEIGHTS = (5, 2, 1)
 MAX_REPEATS = 3
-ROWS_PER_RANGE = 100_000
+ROWS_PER_RANGE = 4_000
 KEYS = float(1 << 63)
 
 

@@ -24,11 +24,13 @@ def drop_poor_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of near duplicates: the one with the smallest id."""
+    jobs.small_batches(spark)
     return simhash.keep_one_of_each_group(docs, "doc_id", "text")
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents, with a mark in place of every secret."""
+    jobs.small_batches(spark)
     clean = docs.withColumn("text", secret_scan.redacted("text"))
     return clean.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
@@ -40,6 +42,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def encode_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents with their token ids, packed as unsigned 32-bit integers."""
+    jobs.small_batches(spark)
     ids = bpe.encode(spark, "text", jobs.rank_path())
     return docs.withColumn("token_ids", ids).withColumn(
         "n_tokens", (F.octet_length("token_ids") / 4).cast("long"))

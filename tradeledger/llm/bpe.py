@@ -35,9 +35,9 @@ PIECES = re.compile(rf"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 
 WORD_BITS = 8
 LOW_BITS = (1 << WORD_BITS) - 1
-CACHED_PIECES = 400_000
+CACHED_PIECES = 150_000
 CACHED_LENGTH = 48
-CHARS_AT_A_TIME = 1 << 22
+CHARS_AT_A_TIME = 1 << 21
 
 
 class MergeTable:

@@ -20,7 +20,16 @@ URL_RULES = [Rule(ALLOW, "com", "/"), Rule(BLOCK, "example.com", "/en/"),
              Rule(ALLOW, "www.example.com", "/en/"), Rule(BLOCK, "net", "/es/"), Rule(BLOCK, "net", "/fr/")]
 
 
+TEXTS_PER_BATCH = "1000"
+
+
+def small_batches(spark: SparkSession) -> None:
+    """Send texts to Python in batches of 1,000: they are far longer than most values."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", TEXTS_PER_BATCH)
+
+
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    small_batches(spark)
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 

@@ -11,7 +11,7 @@ DEFAULT_RATE_ANCHOR = "USDT"
 # A position worth less than this many dollars counts as flat.
 DEFAULT_DUST_USD = 1.0
 # Width of the time buckets that split one coin's history across tasks.
-DEFAULT_BUCKET_MS = 3_600_000
+DEFAULT_BUCKET_MS = 7 * 24 * 3_600_000
 
 
 @dataclass(frozen=True)

@@ -8,6 +8,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tradeledger.functions.timeutil import ts_lit, utc_times
 from tradeledger.config import LedgerConfig
 from tradeledger.operators.cutting import fill_detail, summarize_trades
 from tradeledger.operators.pricing import prepare_fills, priced_fills, quote_currencies
@@ -27,7 +28,7 @@ def materialize(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
 
 def latest_snapshot(landed: Landed):
     """The latest wallet snapshot time, the default as-of of every job."""
-    return landed.wallet_snapshots.agg(F.max("snapshot_at")).first()[0]
+    return utc_times(landed.wallet_snapshots.agg(F.max("snapshot_at").alias("at")), "at")[0]
 
 
 @dataclass
@@ -113,7 +114,7 @@ def visible_inputs(inp: LedgerInputs, as_of) -> tuple[DataFrame, DataFrame, Data
     once landed.
     """
     landed = inp.landed
-    cutoff = F.lit(as_of).cast("timestamp")
+    cutoff = ts_lit(as_of)
     records = landed.fill_records.where(F.col("landed_at") <= cutoff)
     fills = materialize(typed_fills(records, landed.fill_pages), inp.spark, "typed_fills")
     ticks = landed.price_ticks.where(F.col("landed_at") <= cutoff)

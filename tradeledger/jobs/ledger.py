@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tradeledger.functions.timeutil import utc_times
 from tradeledger.jobs.common import LedgerInputs
 from tradeledger.jobs.streams import ledger_stream
 from tradeledger.operators.valuation import ledger_order as _ledger_order
@@ -67,8 +68,7 @@ def ledger_rebuild(spark: SparkSession, data_dir: str, as_of=None,
 
 def snapshot_times(inp: LedgerInputs) -> list:
     """Distinct wallet snapshot times, ascending: the ledger's refresh schedule."""
-    rows = inp.landed.wallet_snapshots.select("snapshot_at").distinct().orderBy("snapshot_at")
-    return [r[0] for r in rows.collect()]
+    return utc_times(inp.landed.wallet_snapshots, "snapshot_at")
 
 
 def ledger_replay(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:

@@ -97,60 +97,47 @@ def number_trades(closed: DataFrame) -> DataFrame:
     trade. ``hold_ms`` is the time to the trade's next fill, at least 1 ms.
     """
     w = _bucket_window()
-    run = w.rowsBetween(*RUNNING)
-    qty_nn = F.coalesce(F.col("qty"), F.lit(0.0))
-    cash_nn = F.coalesce(F.col("cash_flow"), F.lit(0.0))
-    cash_before_row = F.col("run_cash") - cash_nn
-    qty_before_row = F.col("_raw_q") - qty_nn
     # Opens after a close inside the bucket; the bucket's first fill is decided
     # by the last fill of the bucket before it.
     local = closed.withColumn("_open_rest", F.coalesce(F.lag("is_close").over(w), F.lit(False)))
+    local = local.withColumn("_opens_run", F.sum(F.col("_open_rest").cast("long")).over(w.rowsBetween(*RUNNING)))
+    # Totals only ever add up fills of one trade: a huge earlier amount would
+    # swallow the digits of a small later one.
+    same_trade = Window.partitionBy(*BUCKET, "_opens_run").orderBy(*ORDER).rowsBetween(*RUNNING)
     local = local.withColumns({
-        "_opens_run": F.sum(F.col("_open_rest").cast("long")).over(run),
-        "_base_c_local": F.last(F.when(F.col("_open_rest"), cash_before_row),
-                                ignorenulls=True).over(run),
-        "_base_q_local": F.last(F.when(F.col("_open_rest"), qty_before_row),
-                                ignorenulls=True).over(run),
-        "_first_c": F.first(cash_before_row).over(run),
-        "_first_q": F.first(qty_before_row).over(run),
-    })
-    point = F.struct(*ORDER, F.col("is_close").alias("c"))
-    rest_open = F.when(F.col("_open_rest"),
-                       F.struct(*ORDER, cash_before_row.alias("c"), qty_before_row.alias("q")))
-    first_row = F.struct(*ORDER, cash_before_row.alias("c"), qty_before_row.alias("q"))
-    per_bucket = local.groupBy(*BUCKET).agg(
-        F.max(point).alias("_last"),
-        F.sum(F.col("_open_rest").cast("long")).alias("_n_rest"),
-        F.max(rest_open).alias("_last_rest"),
-        F.min(first_row).alias("_first_row"))
-    first_open = F.coalesce(F.lag("_last.c").over(_over_buckets()), F.lit(True))
-    per_bucket = per_bucket.withColumn("_first_open", first_open)
-    before = _over_buckets().rowsBetween(*BEFORE)
-    opens_in = F.col("_first_open").cast("long") + F.col("_n_rest")
-    base_c = F.coalesce(F.col("_last_rest.c"), F.when(F.col("_first_open"), F.col("_first_row.c")))
-    base_q = F.coalesce(F.col("_last_rest.q"), F.when(F.col("_first_open"), F.col("_first_row.q")))
+        "_c_run": F.sum(F.coalesce("cash_flow", F.lit(0.0))).over(same_trade),
+        "_q_run": F.sum(F.coalesce("qty", F.lit(0.0))).over(same_trade)})
+    last = F.max(F.struct(*ORDER, "is_close", "_opens_run", "_c_run", "_q_run"))
+    per_bucket = local.groupBy(*BUCKET).agg(last.alias("_last"))
+    per_bucket = per_bucket.withColumn(
+        "_first_open", F.coalesce(F.lag("_last.is_close").over(_over_buckets()), F.lit(True)))
+    opens_in = F.col("_first_open").cast("long") + F.col("_last._opens_run")
+    per_bucket = per_bucket.withColumn(
+        "_opens_upto", F.sum(opens_in).over(_over_buckets().rowsBetween(*RUNNING)))
+    # The trade that a bucket ends in began in the bucket or goes on from earlier ones.
+    ending = Window.partitionBy(*BUCKET[:-1], "_opens_upto").orderBy(BUCKET[-1]).rowsBetween(*RUNNING)
+    per_bucket = per_bucket.withColumns({"_c_end": F.sum("_last._c_run").over(ending),
+                                         "_q_end": F.sum("_last._q_run").over(ending)})
     carries = per_bucket.select(
-        *BUCKET, "_first_open",
-        F.coalesce(F.sum(opens_in).over(before), F.lit(0)).alias("_opens_before"),
-        F.last(base_c, ignorenulls=True).over(before).alias("_carry_c"),
-        F.last(base_q, ignorenulls=True).over(before).alias("_carry_q"))
+        *BUCKET, "_first_open", (F.col("_opens_upto") - opens_in).alias("_opens_before"),
+        F.lag("_c_end").over(_over_buckets()).alias("_carry_c"),
+        F.lag("_q_end").over(_over_buckets()).alias("_carry_q"))
     joined = local.join(carries, BUCKET, "left")
     first_open_here = F.col("_first_open")
-    base_cash = F.coalesce("_base_c_local", F.when(first_open_here, F.col("_first_c")), "_carry_c")
-    base_qty = F.coalesce("_base_q_local", F.when(first_open_here, F.col("_first_q")), "_carry_q")
+    goes_on = ~first_open_here & (F.col("_opens_run") == 0)
+    carried = lambda name: F.when(goes_on, F.col(name)).otherwise(0.0)
     gap = F.when(~F.col("is_close") & F.col("next_t").isNotNull(),
                  F.col("next_t") - F.col("t_ms")).otherwise(F.lit(0))
     out = joined.withColumns({
         "is_open": F.when(F.col("_first_in_bucket"), first_open_here).otherwise(F.col("_open_rest")),
         "trade_no": (F.col("_opens_before") + first_open_here.cast("long")
                      + F.col("_opens_run")).cast("long"),
-        "trade_cash": F.when(F.col("cash_flow").isNotNull(), F.col("run_cash") - base_cash),
-        "trade_qty": F.when(F.col("qty").isNotNull(), F.col("_raw_q") - base_qty),
+        "trade_cash": F.when(F.col("cash_flow").isNotNull(), F.col("_c_run") + carried("_carry_c")),
+        "trade_qty": F.when(F.col("qty").isNotNull(), F.col("_q_run") + carried("_carry_q")),
         "hold_ms": F.greatest(gap, F.lit(1)).cast("long"),
     })
-    return out.drop("_open_rest", "_opens_run", "_base_c_local", "_base_q_local", "_first_c",
-                    "_first_q", "_first_open", "_opens_before", "_carry_c", "_carry_q",
-                    "_first_in_bucket", "_raw_q")
+    return out.drop("_open_rest", "_opens_run", "_c_run", "_q_run", "_first_open", "_opens_before",
+                    "_carry_c", "_carry_q", "_first_in_bucket", "_raw_q")
 
 
 def fill_detail(priced: DataFrame, balances: DataFrame | None,

@@ -81,8 +81,18 @@ def sheet_rows(ledger: DataFrame, header: list[dict]) -> DataFrame:
     return rendered.select(*names, (F.col("row_no") + (FIRST_TRADE_ROW - 1)).alias("sheet_row"))
 
 
+# Cells keep their white space and line breaks, and quotes are doubled as sheets expect.
+SHEET_CSV = {"header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+             "escape": '"', "lineSep": "\n"}
+
+
+def read_sheets(spark: SparkSession, path: str) -> DataFrame:
+    """The cells of written sheets as text; missing cells are NULL."""
+    return spark.read.options(**SHEET_CSV).option("multiLine", "true").option("nullValue", "\u0000").csv(path)
+
+
 def write_sheets(spark: SparkSession, rows: DataFrame, header: list[dict], path: str) -> DataFrame:
-    """Write sheet rows as CSV, one folder per account, and report what was written.
+    """Write sheet rows as CSV and report what was written.
 
     NULL cells are written as missing; '' stays an empty quoted cell. Rows are
     range-partitioned on (account_id, sheet_row), so a very large sheet spreads
@@ -91,11 +101,10 @@ def write_sheets(spark: SparkSession, rows: DataFrame, header: list[dict], path:
     """
     names = [h["name"] for h in header]
     (rows.repartitionByRange("account_id", "sheet_row").sortWithinPartitions("account_id", "sheet_row")
-     .write.partitionBy("account_id").option("header", "true").csv(path))
+     .write.options(**SHEET_CSV).csv(path))
     # A missing cell reads as NULL and a written empty cell ("") as ''; the
     # NUL null marker never occurs in a sheet, so only missing cells are NULL.
-    back = (spark.read.option("header", "true").option("inferSchema", "false")
-            .option("nullValue", "\u0000").csv(path))
+    back = read_sheets(spark, path)
     cells = sum((F.col(n).isNotNull().cast("long") for n in names), F.lit(0).cast("long"))
     return back.groupBy(F.col("account_id").cast("long").alias("account_id")).agg(
         F.count(F.lit(1)).alias("rows"), F.lit(len(names)).alias("columns"),

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tradeledger.config import LedgerConfig
-from tradeledger.functions.timeutil import ts_lit
 from tradeledger.operators.pricing import prepare_fills
 from tradeledger.operators.valuation import mark_to_market, value_holdings
 from tradeledger.plans.ledger import account_trades
@@ -180,7 +179,3 @@ def ledger_drift(kept: DataFrame, rebuilt: DataFrame, tolerance: float = 1e-6) -
 
     return (found.unionByName(unmatched(kept, "ledger", "rebuild"))
             .unionByName(unmatched(rebuilt, "rebuild", "ledger")))
-
-
-def as_of_filter(df: DataFrame, col: str, as_of) -> DataFrame:
-    return df.where(F.col(col) <= ts_lit(as_of))

@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tradeledger.functions.timeutil import ts_lit, utc
+
 LOG_SCHEMA = T.StructType([
     T.StructField("version", T.LongType()),
     T.StructField("as_of", T.TimestampType()),
@@ -46,14 +48,18 @@ class LedgerStore:
         head = self.latest()
         return None if head is None else self.spark.read.parquet(head["path"])
 
+    def before(self, as_of) -> DataFrame | None:
+        """The newest version of the latest time before ``as_of``, or None."""
+        head = self.log().where(F.col("as_of") < ts_lit(as_of)).orderBy(
+            F.desc("as_of"), F.desc("version")).limit(1).first()
+        return None if head is None else self.spark.read.parquet(head["path"])
+
     def commit(self, ledger: DataFrame, as_of) -> DataFrame:
         """Write ``ledger`` as the next version and return it as read back."""
         head = self.latest()
         version = 1 if head is None else head["version"] + 1
         path = f"{self.root}/v{version:06d}-{uuid.uuid4().hex[:8]}"
         ledger.write.parquet(path)
-        if isinstance(as_of, str):
-            as_of = dt.datetime.fromisoformat(as_of)
-        row = [(version, as_of, path, dt.datetime.now())]
+        row = [(version, None if as_of is None else utc(as_of), path, dt.datetime.now())]
         self.spark.createDataFrame(row, LOG_SCHEMA).coalesce(1).write.mode("append").json(self.log_path)
         return self.spark.read.parquet(path)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tradeledger.functions.timeutil import ts_lit
 from tradeledger.functions.parsing import with_decimals
 
 
@@ -31,7 +32,7 @@ def price_asof(ticks: DataFrame, as_of) -> DataFrame:
     has one row per currency, so it stays small whatever the feed's length.
     """
     rows = price_entries(ticks).where(
-        (F.col("snapshot_at") <= F.lit(as_of).cast("timestamp")) & F.col("usd_price").isNotNull())
+        (F.col("snapshot_at") <= ts_lit(as_of)) & F.col("usd_price").isNotNull())
     latest = F.max(F.struct("snapshot_at", "usd_price")).alias("_p")
     return (rows.groupBy("currency").agg(latest)
             .select("currency", F.col("_p.usd_price").alias("usd_price"),

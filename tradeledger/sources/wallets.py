@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tradeledger.functions.timeutil import ts_lit
 from tradeledger.functions.parsing import with_decimals
 
 WALLET_COLUMNS = ["account_id", "snapshot_at", "wallet_id", "currency", "wallet_type",
@@ -37,5 +38,5 @@ def total_balances(wallets: DataFrame) -> DataFrame:
 
 def balances_at(wallets: DataFrame, as_of) -> DataFrame:
     """Balance per (account_id, currency) at one snapshot time."""
-    snap = wallets.where(F.col("snapshot_at") == F.lit(as_of).cast("timestamp"))
+    snap = wallets.where(F.col("snapshot_at") == ts_lit(as_of))
     return total_balances(snap).select("account_id", "currency", "balance")

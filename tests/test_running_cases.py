@@ -39,7 +39,8 @@ def _streamed(spark, batches: list[list[tuple[str, int]]]) -> list[tuple]:
 
     def refresh(current, as_of):
         seen = spark.read.parquet(landing).where(F.col("snapshot_at") == ts_lit(as_of))
-        return current.union(seen.select(F.date_format("snapshot_at", "yyyy-MM-dd").alias("day")).groupBy("day").count())
+        counts = seen.select(F.date_format("snapshot_at", "yyyy-MM-dd").alias("day")).groupBy("day").count()
+        return store.commit(current.union(counts), as_of)
 
     for batch in batches:
         rows = spark.createDataFrame(batch, "day string, account_id long")

@@ -13,10 +13,24 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Copies of a per-key table that a spread join makes, and so tasks that share one hot key.
+SPREAD = 32
 BEFORE = (Window.unboundedPreceding, -1)
 RUNNING = (Window.unboundedPreceding, Window.currentRow)
 
 
+def join_spread(rows: DataFrame, table: DataFrame, keys: list[str], spread_by: list[str],
+                how: str = "left") -> DataFrame:
+    """Join ``table``, with few rows per key, to ``rows``, in which one key may be very frequent.
+
+    The rows of a key are spread over ``SPREAD`` tasks by the hash of
+    ``spread_by``, and every row of ``table`` is there in each of them.
+    """
+    part = F.pmod(F.xxhash64(*spread_by), F.lit(SPREAD)).cast("int")
+    copies = table.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    return rows.withColumn("_part", part).join(copies, [*keys, "_part"], how).drop("_part")
+
+
 def bucketed_row_number(df: DataFrame, partition: list[str], bucket: Column,
                         order: list[Column], out: str) -> DataFrame:
     """Add ``out``, the 1-based position of each row by ``order`` in ``partition``.

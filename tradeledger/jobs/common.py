@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,8 +13,8 @@ from tradeledger.operators.cutting import fill_detail, summarize_trades
 from tradeledger.operators.pricing import prepare_fills, priced_fills, quote_currencies
 from tradeledger.operators.valuation import drop_quote_coins, mark_to_market, sort_trades, value_holdings
 from tradeledger.plans.ledger import TRADE_COLUMNS
-from tradeledger.session import ensure_utc, store_table
-from tradeledger.sources.fills import typed_fills
+from tradeledger.session import ensure_utc, new_work_dir, remove_own_dir, store_table
+from tradeledger.sources.fills import TRADE_FILL_COLUMNS, delivered_fills, one_delivery
 from tradeledger.sources.landed import Landed
 from tradeledger.sources.prices import price_asof
 from tradeledger.sources.wallets import balances_at, wallet_ingest
@@ -31,26 +30,48 @@ def latest_snapshot(landed: Landed):
     return utc_times(landed.wallet_snapshots.agg(F.max("snapshot_at").alias("at")), "at")[0]
 
 
-@dataclass
 class LedgerInputs:
     """Typed inputs of one as-of time, built lazily and shared by the jobs."""
 
-    spark: SparkSession
-    data_dir: str
-    as_of: object = None
-    cfg: LedgerConfig = LedgerConfig()
+    def __init__(self, spark: SparkSession, data_dir: str, as_of=None,
+                 cfg: LedgerConfig = LedgerConfig()):
+        ensure_utc(spark)
+        self.spark, self.data_dir, self.cfg = spark, data_dir, cfg
+        self.landed = Landed(spark, data_dir)
+        self._as_of = as_of
+        self._scratch: list[str] = []
 
-    def __post_init__(self):
-        ensure_utc(self.spark)
-        self.landed = Landed(self.spark, self.data_dir)
-        if self.as_of is None:
-            self.as_of = latest_snapshot(self.landed)
+    @cached_property
+    def as_of(self):
+        """The given time, or that of the latest wallet snapshot."""
+        return latest_snapshot(self.landed) if self._as_of is None else self._as_of
+
+    def persist(self, df: DataFrame, name: str) -> DataFrame:
+        """Write an intermediate result to a new work folder and read it back."""
+        path = new_work_dir(self.spark, name)
+        df.write.parquet(path)
+        self._scratch.append(path)
+        return self.spark.read.parquet(path)
+
+    def remove_scratch(self) -> None:
+        """Delete the intermediate tables that ``persist`` wrote, once the result is stored."""
+        while self._scratch:
+            remove_own_dir(self.spark, self._scratch.pop())
+
+    @cached_property
+    def delivered(self) -> DataFrame:
+        """Every delivery of every fill, typed; copies are not removed."""
+        return delivered_fills(self.landed.fill_records, self.landed.fill_pages)
+
+    @cached_property
+    def typed(self) -> DataFrame:
+        """Typed fills with what trades need, each once, for jobs that read them once."""
+        return one_delivery(self.delivered, TRADE_FILL_COLUMNS)
 
     @cached_property
     def fills(self) -> DataFrame:
-        """Typed fills from records and pages, each once, written once per run."""
-        return materialize(typed_fills(self.landed.fill_records, self.landed.fill_pages),
-                           self.spark, "typed_fills")
+        """The same fills, written once for jobs that read them several times."""
+        return self.persist(self.typed, "typed_fills")
 
     @cached_property
     def wallets(self) -> DataFrame:
@@ -66,15 +87,12 @@ class LedgerInputs:
 
     @cached_property
     def prepared(self) -> DataFrame:
-        return prepare_fills(self.fills, self.as_of, self.cfg)
-
-    def persist(self, df: DataFrame, name: str) -> DataFrame:
-        """Write an intermediate result to the shared work folder and read it back."""
-        return materialize(df, self.spark, name)
+        """Typed fills before the as-of time, for jobs that read them once."""
+        return prepare_fills(self.typed, self.as_of, self.cfg)
 
     @cached_property
     def priced(self) -> DataFrame:
-        return priced_fills(self.fills, self.as_of, self.cfg, self.persist)
+        return priced_fills(self.fills, self.as_of, self.cfg)
 
     @cached_property
     def detail(self) -> DataFrame:
@@ -82,15 +100,16 @@ class LedgerInputs:
 
     @cached_property
     def summary(self) -> DataFrame:
-        return self.persist(summarize_trades(self.detail), "trade_summary")
+        return summarize_trades(self.detail)
 
     @cached_property
     def quotes(self) -> DataFrame:
-        return quote_currencies(self.prepared)
+        return quote_currencies(prepare_fills(self.fills, self.as_of, self.cfg))
 
     @cached_property
     def kept(self) -> DataFrame:
-        return drop_quote_coins(self.summary, self.quotes)
+        """Trades without quote coins, written once."""
+        return self.persist(drop_quote_coins(self.summary, self.quotes), "trade_summary")
 
     @cached_property
     def values(self) -> DataFrame:
@@ -103,12 +122,12 @@ class LedgerInputs:
     @cached_property
     def ledger(self) -> DataFrame:
         """The trades table at ``as_of``, written once and read back."""
-        return materialize(sort_trades(self.marked).select(*TRADE_COLUMNS),
+        return materialize(mark_to_market(sort_trades(self.kept), self.values).select(*TRADE_COLUMNS),
                            self.spark, "trade_ledger")
 
 
 def visible_inputs(inp: LedgerInputs, as_of) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Fills, balances and prices as they had landed by ``as_of``.
+    """Fill deliveries, balances and prices as they had landed by ``as_of``.
 
     Record fills count once landed; page fills always count; price ticks count
     once landed.
@@ -116,7 +135,11 @@ def visible_inputs(inp: LedgerInputs, as_of) -> tuple[DataFrame, DataFrame, Data
     landed = inp.landed
     cutoff = ts_lit(as_of)
     records = landed.fill_records.where(F.col("landed_at") <= cutoff)
-    fills = materialize(typed_fills(records, landed.fill_pages), inp.spark, "typed_fills")
     ticks = landed.price_ticks.where(F.col("landed_at") <= cutoff)
-    balances = balances_at(inp.wallets, as_of)
-    return fills, balances, price_asof(ticks, as_of)
+    return (delivered_fills(records, landed.fill_pages), balances_at(inp.wallets, as_of),
+            price_asof(ticks, as_of))
+
+
+def one_trade_fill(delivered: DataFrame) -> DataFrame:
+    """Each delivered fill once, with what trades need."""
+    return one_delivery(delivered, TRADE_FILL_COLUMNS)

@@ -79,7 +79,7 @@ def ledger_import(spark: SparkSession, data_dir: str) -> DataFrame:
 def history_start(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Start of each account's unbroken fill history before ``as_of``."""
     inp = LedgerInputs(spark, data_dir, as_of)
-    return _history_start(inp.fills, inp.as_of)
+    return _history_start(inp.typed, inp.as_of)
 
 
 def fill_scan(spark: SparkSession, data_dir: str, end=None, starts: DataFrame | None = None

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tradeledger.functions.timeutil import utc_times
-from tradeledger.jobs.common import LedgerInputs
+from tradeledger.jobs.common import LedgerInputs, one_trade_fill
 from tradeledger.jobs.streams import ledger_stream
 from tradeledger.operators.valuation import ledger_order as _ledger_order
 from tradeledger.plans import export as X
@@ -40,13 +40,10 @@ def merge_ledger(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     return RF.merge_ledger(current, fresh, fresh.select("account_id"))
 
 
-def refresh_step(inp: LedgerInputs, ledger: DataFrame, fills: DataFrame | None = None,
-                 prices: DataFrame | None = None, balances: DataFrame | None = None) -> DataFrame:
-    """One refresh of ``ledger`` at ``inp.as_of`` (a lazy plan)."""
-    return RF.refresh_ledger(ledger, inp.fills if fills is None else fills,
-                             inp.balances if balances is None else balances,
-                             inp.prices if prices is None else prices, inp.as_of, inp.cfg,
-                             persist=inp.persist)
+def refresh_step(inp: LedgerInputs, ledger: DataFrame) -> DataFrame:
+    """One refresh of ``ledger`` at ``inp.as_of``, from everything that has landed."""
+    return RF.refresh_ledger(ledger, inp.delivered, inp.balances, inp.prices, inp.as_of, inp.cfg,
+                             persist=inp.persist, one_copy=one_trade_fill)
 
 
 def ledger_refresh(spark: SparkSession, data_dir: str, as_of=None,
@@ -54,7 +51,10 @@ def ledger_refresh(spark: SparkSession, data_dir: str, as_of=None,
     """One incremental refresh of the imported ledger, committed as a new version."""
     inp = LedgerInputs(spark, data_dir, as_of)
     store = LedgerStore(spark, store_dir or new_work_dir(spark, "ledger"))
-    return store.commit(refresh_step(inp, imported_ledger(inp)), inp.as_of)
+    current = inp.persist(imported_ledger(inp), "imported_ledger")
+    refreshed = store.commit(refresh_step(inp, current), inp.as_of)
+    inp.remove_scratch()
+    return refreshed
 
 
 def ledger_rebuild(spark: SparkSession, data_dir: str, as_of=None,
@@ -63,7 +63,9 @@ def ledger_rebuild(spark: SparkSession, data_dir: str, as_of=None,
     inp = LedgerInputs(spark, data_dir, as_of)
     store = LedgerStore(spark, store_dir or new_work_dir(spark, "ledger"))
     rebuilt = RF.rebuild_ledger(imported_ledger(inp), inp.ledger, inp.fills, inp.as_of, inp.cfg)
-    return store.commit(rebuilt, inp.as_of)
+    stored = store.commit(rebuilt, inp.as_of)
+    inp.remove_scratch()
+    return stored
 
 
 def snapshot_times(inp: LedgerInputs) -> list:
@@ -82,8 +84,8 @@ def ledger_replay(spark: SparkSession, data_dir: str, store_dir: str | None = No
     ledger = RF.empty_ledger(spark)
     for snap in snapshot_times(base):
         step = LedgerInputs(spark, data_dir, snap, base.cfg)
-        step.__dict__["fills"] = base.fills
         ledger = store.commit(refresh_step(step, ledger), snap)
+        step.remove_scratch()
     return ledger
 
 
@@ -133,7 +135,7 @@ def ledger_export(spark: SparkSession, data_dir: str, as_of=None,
 
 
 def ledger_drift(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    """Trades where the incrementally kept ledger differs from a full rebuild."""
-    kept = ledger_stream(spark, data_dir)
+    """Trades where the incrementally kept ledger differs from a full rebuild at ``as_of``."""
+    kept = ledger_stream(spark, data_dir, until=as_of)
     rebuilt = ledger_rebuild(spark, data_dir, as_of)
     return RF.ledger_drift(kept, rebuilt)

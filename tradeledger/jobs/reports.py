@@ -40,7 +40,7 @@ def approx_trade_pnl_quantiles(spark: SparkSession, data_dir: str, as_of=None) -
 
 def approx_active_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct trading accounts per day."""
-    return R.approx_active_accounts(LedgerInputs(spark, data_dir).fills)
+    return R.approx_active_accounts(LedgerInputs(spark, data_dir).typed)
 
 
 def price_feed_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from tradeledger.jobs.common import LedgerInputs, materialize, visible_inputs
+from tradeledger.jobs.common import LedgerInputs, materialize, one_trade_fill, visible_inputs
 from tradeledger.plans import refresh as RF
 from tradeledger.plans.store import LedgerStore
 from tradeledger.session import ensure_utc, new_work_dir
@@ -13,7 +14,9 @@ from tradeledger.sources.landed import table_path
 from tradeledger.sources.sheets import ledger_import
 from tradeledger.streaming.fill_stream import FillSink, start_fill_stream
 from tradeledger.streaming.ledger_stream import start_ledger_stream
-from tradeledger.streaming.revaluation import start_revaluation_stream
+from tradeledger.streaming.revaluation import revalue, start_revaluation_stream
+
+PRICED = "currency string, usd_price double, priced_at timestamp"
 
 
 def streaming_fill_ingest(spark: SparkSession, data_dir: str, work_dir: str | None = None,
@@ -29,12 +32,14 @@ def streaming_fill_ingest(spark: SparkSession, data_dir: str, work_dir: str | No
 
 
 def ledger_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None,
-                  snapshots_path: str | None = None,
-                  max_files_per_trigger: int | None = None) -> DataFrame:
+                  snapshots_path: str | None = None, max_files_per_trigger: int | None = None,
+                  interval: str | None = None, until=None) -> DataFrame | StreamingQuery:
     """Refresh the ledger once per landed wallet snapshot and return the last version.
 
     A refresh at time t sees the record fills landed by t, every page fill,
-    the price ticks landed by t and the wallet balances of snapshot t.
+    the price ticks landed by t and the wallet balances of snapshot t. Snapshots
+    after ``until`` are left out. With an ``interval``, such as '15 minutes',
+    the job goes on looking for new snapshots and returns the running query.
     """
     base = LedgerInputs(spark, data_dir)
     root = work_dir or new_work_dir(spark, "ledger_stream")
@@ -43,15 +48,21 @@ def ledger_stream(spark: SparkSession, data_dir: str, work_dir: str | None = Non
     def refresh(current: DataFrame, as_of) -> DataFrame:
         step = LedgerInputs(spark, data_dir, as_of, base.cfg)
         fills, balances, prices = visible_inputs(step, as_of)
-        return RF.refresh_ledger(current, fills, balances, prices, as_of, base.cfg,
-                                 persist=step.persist)
+        new = RF.refresh_ledger(current, fills, balances, prices, as_of, base.cfg,
+                                persist=step.persist, one_copy=one_trade_fill)
+        committed = store.commit(new, as_of)
+        step.remove_scratch()
+        return committed
 
     def initial() -> DataFrame:
         return RF.as_ledger_rows(ledger_import(base.landed.ledger_grid))
 
     query = start_ledger_stream(spark, snapshots_path or table_path(data_dir, "wallet_snapshots"),
                                 store, refresh, initial, f"{root}/checkpoint",
-                                max_files_per_trigger=max_files_per_trigger)
+                                available_now=interval is None, interval=interval or "15 minutes",
+                                max_files_per_trigger=max_files_per_trigger, until=until)
+    if interval:
+        return query
     query.awaitTermination()
     latest = store.read_latest()
     return latest if latest is not None else initial()
@@ -72,4 +83,7 @@ def streaming_revaluation(spark: SparkSession, data_dir: str, as_of=None,
                                      store, f"{root}/checkpoint", as_of=inp.as_of,
                                      max_files_per_trigger=max_files_per_trigger)
     query.awaitTermination()
-    return store.read_latest()
+    revalued = store.read_latest()
+    if revalued is None:
+        return revalue(opened, spark.createDataFrame([], PRICED), balances)
+    return revalued

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tradeledger.functions.scan import join_spread
 from tradeledger.jobs.common import LedgerInputs
 from tradeledger.operators.cutting import anchor_positions as _anchor
 from tradeledger.operators.pricing import intermediaries as _intermediaries
+from tradeledger.operators.pricing import quote_currencies as _quotes
 from tradeledger.operators.pricing import unpriced_fills as _unpriced
 from tradeledger.operators.symbols import signed_quantity as _signed
 from tradeledger.operators.symbols import split_symbol as _split
@@ -16,13 +18,13 @@ from tradeledger.operators.valuation import open_trades as _open
 
 def split_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coin and quote currency of every typed fill."""
-    fills = LedgerInputs(spark, data_dir).fills
+    fills = LedgerInputs(spark, data_dir).typed
     return _split(fills).select("account_id", "trade_id", "symbol", "coin", "quote")
 
 
 def signed_quantity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Signed coin quantity of every typed fill: + for buys, - otherwise."""
-    fills = LedgerInputs(spark, data_dir).fills
+    fills = LedgerInputs(spark, data_dir).typed
     return _signed(fills).select("account_id", "trade_id", "side", "size", "qty")
 
 
@@ -49,7 +51,7 @@ def anchor_positions(spark: SparkSession, data_dir: str, as_of=None) -> DataFram
 
 def quote_currencies(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Currencies each account has used as a quote."""
-    return LedgerInputs(spark, data_dir, as_of).quotes
+    return _quotes(LedgerInputs(spark, data_dir, as_of).prepared)
 
 
 def intermediaries(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
@@ -171,7 +173,10 @@ def drop_quote_coins(spark: SparkSession, data_dir: str, as_of=None) -> DataFram
 
 def trade_ledger(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """The valued round-trip trades of every account, written as a table."""
-    return LedgerInputs(spark, data_dir, as_of).ledger
+    inp = LedgerInputs(spark, data_dir, as_of)
+    trades = inp.ledger
+    inp.remove_scratch()
+    return trades
 
 
 def open_trades(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
@@ -203,6 +208,6 @@ def trade_fill_detail(spark: SparkSession, data_dir: str, as_of=None) -> DataFra
     """Every fill of every reported trade with its position, price and flags."""
     inp = LedgerInputs(spark, data_dir, as_of)
     quotes = inp.quotes.select("account_id", F.col("quote").alias("coin"))
-    return inp.detail.join(quotes, ["account_id", "coin"], "left_anti").select(
+    return join_spread(inp.detail, quotes, ["account_id", "coin"], ["trade_id"], "left_anti").select(
         "account_id", "trade_id", "coin", "quote", "trade_no", "created_at", "seq", "qty",
         "position", "price_usd", "cash_flow", "is_close", "is_open", "hold_ms")

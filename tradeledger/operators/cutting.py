@@ -10,16 +10,22 @@ depend on its position, which depends on the quantities of all earlier fills.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradeledger.config import LedgerConfig
 from tradeledger.functions.scan import BEFORE, RUNNING
-from tradeledger.operators.pricing import Persist
 
+# Stores an intermediate result under a name and returns it for reading.
+Persist = Callable[[DataFrame, str], DataFrame]
 ORDER = ["t_ms", "seq", "trade_id"]
 COIN = ["account_id", "coin"]
 BUCKET = ["account_id", "coin", "b"]
+# What the second pass and the reports need of a positioned fill.
+POSITIONED = ["account_id", "trade_id", "coin", "quote", "b", "t_ms", "seq", "created_at", "qty",
+              "position", "price_usd", "cash_flow", "is_close", "next_t", "_first_in_bucket"]
 
 
 def _bucket_window():
@@ -34,29 +40,24 @@ def anchor_positions(priced: DataFrame, balances: DataFrame | None) -> DataFrame
     """Running quantity per coin, shifted to end at the account's balance.
 
     Adds ``running_qty`` (NULL on a fill with NULL qty), ``final_qty``,
-    ``balance``, ``position = running_qty + balance - final_qty``,
-    ``run_cash`` (cumulative cash of the coin) and ``next_t`` (epoch ms of the
-    coin's next fill). Balances hold one row per (account_id, currency).
+    ``balance``, ``position = running_qty + balance - final_qty`` and
+    ``next_t`` (epoch ms of the coin's next fill). Balances hold one row per (account_id, currency).
     """
-    has_cash = "cash_flow" in priced.columns
     w = _bucket_window()
     qty_nn = F.coalesce(F.col("qty"), F.lit(0.0))
-    cash_nn = F.coalesce(F.col("cash_flow"), F.lit(0.0)) if has_cash else F.lit(0.0)
     local = priced.withColumns({
         "_rq_local": F.sum(qty_nn).over(w.rowsBetween(*RUNNING)),
-        "_rc_local": F.sum(cash_nn).over(w.rowsBetween(*RUNNING)),
         "_next_t_local": F.lead("t_ms").over(w),
         "_first_in_bucket": F.row_number().over(w) == 1,
     })
     per_bucket = local.groupBy(*BUCKET).agg(
         F.sum(qty_nn).alias("_bq"), F.count("qty").alias("_nq"),
-        F.sum(cash_nn).alias("_bc"), F.min("t_ms").alias("_first_t"))
+        F.min("t_ms").alias("_first_t"))
     before = _over_buckets().rowsBetween(*BEFORE)
     whole = Window.partitionBy(*COIN)
     carries = per_bucket.select(
         *BUCKET,
         F.coalesce(F.sum("_bq").over(before), F.lit(0.0)).alias("_q_before"),
-        F.coalesce(F.sum("_bc").over(before), F.lit(0.0)).alias("_c_before"),
         F.lead("_first_t").over(_over_buckets()).alias("_next_first_t"),
         F.when(F.sum("_nq").over(whole) > 0, F.sum("_bq").over(whole)).alias("final_qty"))
     if balances is not None:
@@ -64,19 +65,15 @@ def anchor_positions(priced: DataFrame, balances: DataFrame | None) -> DataFrame
         carries = carries.join(bal, COIN, "left")
     else:
         carries = carries.withColumn("balance", F.lit(None).cast("double"))
-    raw_q = F.col("_q_before") + F.col("_rq_local")
-    running_qty = F.when(F.col("qty").isNotNull(), raw_q)
     out = (local.join(carries, BUCKET, "left")
            .withColumns({
-               "running_qty": running_qty,
-               "_raw_q": raw_q,
-               "run_cash": F.col("_c_before") + F.col("_rc_local"),
+               "running_qty": F.when(F.col("qty").isNotNull(),
+                                     F.col("_q_before") + F.col("_rq_local")),
                "next_t": F.coalesce("_next_t_local", "_next_first_t"),
            })
            .withColumn("position",
                        F.col("running_qty") + (F.col("balance") - F.col("final_qty"))))
-    return out.drop("_rq_local", "_rc_local", "_next_t_local", "_q_before", "_c_before",
-                    "_next_first_t")
+    return out.drop("_rq_local", "_next_t_local", "_q_before", "_next_first_t")
 
 
 def flag_closes(positioned: DataFrame, cfg: LedgerConfig = LedgerConfig()) -> DataFrame:
@@ -137,21 +134,18 @@ def number_trades(closed: DataFrame) -> DataFrame:
         "hold_ms": F.greatest(gap, F.lit(1)).cast("long"),
     })
     return out.drop("_open_rest", "_opens_run", "_c_run", "_q_run", "_first_open", "_opens_before",
-                    "_carry_c", "_carry_q", "_first_in_bucket", "_raw_q")
+                    "_carry_c", "_carry_q", "_first_in_bucket")
 
 
 def fill_detail(priced: DataFrame, balances: DataFrame | None,
                 cfg: LedgerConfig = LedgerConfig(), persist: Persist | None = None) -> DataFrame:
     """Every fill with its position, flags, trade number and running totals.
 
-    ``persist``, when given, stores the positions between the two rounds and
-    the final detail, so each round reads a stored table.
+    ``persist``, when given, stores the positions between the two rounds, so
+    the second reads a stored table.
     """
-    closed = flag_closes(anchor_positions(priced, balances), cfg)
-    if persist:
-        closed = persist(closed, "positioned_fills")
-    detail = number_trades(closed)
-    return persist(detail, "fill_detail") if persist else detail
+    closed = flag_closes(anchor_positions(priced, balances), cfg).select(*POSITIONED)
+    return number_trades(persist(closed, "positioned_fills") if persist else closed)
 
 
 def summarize_trades(detail: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tradeledger.functions.scan import join_spread
 from tradeledger.functions.timeutil import millis, ts_lit
 
 WEEK_MS = 604_800_000
@@ -44,6 +45,6 @@ def fill_scan(fills: DataFrame, starts: DataFrame | None, end) -> DataFrame:
     else:
         begin = F.col("_found")
     bounds = found.select("account_id", begin.alias("_start"))
-    return (fills.join(bounds, "account_id")
+    return (join_spread(fills, bounds, ["account_id"], ["trade_id"], "inner")
             .where((F.col("created_at") >= F.col("_start")) & (F.col("created_at") < ts_lit(end)))
             .drop("_start"))

@@ -10,8 +10,6 @@ fills is needed.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,8 +19,6 @@ from tradeledger.functions.timeutil import millis, ts_lit
 from tradeledger.operators.symbols import signed_quantity, split_symbol
 
 ORDER = ["t_ms", "seq", "trade_id"]
-# Stores an intermediate result under a name and returns it for reading.
-Persist = Callable[[DataFrame, str], DataFrame]
 
 
 def prepare_fills(fills: DataFrame, as_of=None, cfg: LedgerConfig = LedgerConfig()) -> DataFrame:
@@ -54,12 +50,15 @@ def _is_intermediary(cfg: LedgerConfig):
     return F.col("quote").isNotNull() & ~F.col("quote").isin(*cfg.stablecoins)
 
 
-def with_rates(prepared: DataFrame, cfg: LedgerConfig = LedgerConfig()) -> DataFrame:
+def with_rates(prepared: DataFrame, cfg: LedgerConfig = LedgerConfig(),
+               earlier: DataFrame | None = None) -> DataFrame:
     """Add ``prev_rate`` and ``next_rate`` to fills quoted in an intermediary.
 
     prev_rate is the price of the account's latest earlier '<quote>-<anchor>'
     fill with a price, next_rate that of the earliest later one; either side
-    counts and there is no age limit. Other fills get NULL rates.
+    counts and there is no age limit. Other fills get NULL rates. When
+    ``prepared`` starts within an account's history, ``earlier`` holds the last
+    rate before it, as (account_id, currency, rate).
     """
     inter = _is_intermediary(cfg)
     observes = F.col("quote") == F.lit(cfg.rate_anchor)
@@ -88,6 +87,10 @@ def with_rates(prepared: DataFrame, cfg: LedgerConfig = LedgerConfig()) -> DataF
         *keys,
         F.last("_last._obs", ignorenulls=True).over(over_b).alias("_prev_carry"),
         F.last("_first._obs", ignorenulls=True).over(over_b_desc).alias("_next_carry"))
+    if earlier is not None:
+        known = earlier.select("account_id", F.col("currency").alias("_rate_key"), "rate")
+        carries = (carries.join(known, ["account_id", "_rate_key"], "left")
+                   .withColumn("_prev_carry", F.coalesce("_prev_carry", "rate")).drop("rate"))
     rated = (local.join(carries, keys, "left")
              .withColumns({
                  "prev_rate": F.when(inter, F.coalesce("_prev_local", "_prev_carry")),
@@ -115,14 +118,10 @@ def cash_flow(priced: DataFrame) -> DataFrame:
 
 
 def priced_fills(fills: DataFrame, as_of=None, cfg: LedgerConfig = LedgerConfig(),
-                 persist: Persist | None = None) -> DataFrame:
-    """Fills before ``as_of`` with rates, USD price and cash flow.
-
-    ``persist``, when given, stores the result (for example as a written
-    table) so that later passes read it instead of recomputing the rates.
-    """
-    priced = cash_flow(price_in_usd(with_rates(prepare_fills(fills, as_of, cfg), cfg), cfg))
-    return persist(priced, "priced_fills") if persist else priced
+                 earlier: DataFrame | None = None) -> DataFrame:
+    """Fills before ``as_of`` with rates, USD price and cash flow (``earlier``: see ``with_rates``)."""
+    rated = with_rates(prepare_fills(fills, as_of, cfg), cfg, earlier)
+    return cash_flow(price_in_usd(rated, cfg))
 
 
 def unpriced_fills(priced: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradeledger.functions.scan import bucketed_row_number
+from tradeledger.functions.scan import bucketed_row_number, join_spread
 from tradeledger.functions.timeutil import millis
 
 DAY_MS = 86_400_000
@@ -15,7 +15,7 @@ _LAST_BUCKET = 2**62
 def drop_quote_coins(trades: DataFrame, quotes: DataFrame) -> DataFrame:
     """Remove every trade in a coin the same account also used as a quote."""
     used = quotes.select("account_id", F.col("quote").alias("coin"))
-    return trades.join(used, ["account_id", "coin"], "left_anti")
+    return join_spread(trades, used, ["account_id", "coin"], ["trade_no"], "left_anti")
 
 
 def open_trades(trades: DataFrame) -> DataFrame:
@@ -32,7 +32,7 @@ def value_holdings(trades: DataFrame, balances: DataFrame, prices: DataFrame) ->
     coins = open_trades(trades).select("account_id", "coin").distinct()
     price = prices.select(F.col("currency").alias("coin"), "usd_price")
     bal = balances.select("account_id", F.col("currency").alias("coin"), "balance")
-    return (coins.join(price, "coin", "left").join(bal, ["account_id", "coin"], "left")
+    return (join_spread(coins, price, ["coin"], ["account_id"]).join(bal, ["account_id", "coin"], "left")
             .select("account_id", "coin", "usd_price", "balance",
                     (F.col("usd_price") * F.col("balance")).alias("current_value")))
 
@@ -40,7 +40,7 @@ def value_holdings(trades: DataFrame, balances: DataFrame, prices: DataFrame) ->
 def mark_to_market(trades: DataFrame, values: DataFrame) -> DataFrame:
     """Add ``pnl``: net cash, plus the holding's current value for open trades."""
     v = values.select("account_id", "coin", "current_value")
-    return (trades.join(v, ["account_id", "coin"], "left")
+    return (join_spread(trades, v, ["account_id", "coin"], ["trade_no"])
             .withColumn("pnl", F.when(F.col("close_time").isNull(),
                                       F.col("net_cash") + F.col("current_value"))
                         .otherwise(F.col("net_cash")))

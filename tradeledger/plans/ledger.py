@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tradeledger.config import LedgerConfig
-from tradeledger.operators.cutting import fill_detail, summarize_trades
-from tradeledger.operators.pricing import Persist, prepare_fills, priced_fills, quote_currencies
+from tradeledger.operators.cutting import Persist, fill_detail, summarize_trades
+from tradeledger.operators.pricing import prepare_fills, priced_fills, quote_currencies
 from tradeledger.session import store_table
 from tradeledger.operators.valuation import (drop_quote_coins, mark_to_market, sort_trades,
                                              value_holdings)
@@ -16,26 +16,21 @@ TRADE_COLUMNS = ["account_id", "coin", "trade_no", "open_time", "open_seq", "clo
 
 
 def account_trades(fills: DataFrame, balances: DataFrame, as_of=None,
-                   cfg: LedgerConfig = LedgerConfig(), cut_fills=None,
-                   quote_fills: DataFrame | None = None, persist: Persist | None = None
-                   ) -> DataFrame:
+                   cfg: LedgerConfig = LedgerConfig(), quotes: DataFrame | None = None,
+                   earlier: DataFrame | None = None, persist: Persist | None = None) -> DataFrame:
     """Trades of every account before valuation, quote coins removed.
 
-    ``fills`` price every fill (rates see the whole history before ``as_of``).
-    ``cut_fills``, when given, is a subset of the priced fills to cut into
-    trades, as a refresh does from each account's resume point; it is a
-    function of priced rows. ``quote_fills`` are the fills whose quotes hide
-    coins (all fills by default). ``persist`` stores intermediate results.
+    A refresh passes only each account's recent ``fills``, with what it needs
+    of the older ones: ``quotes``, every (account_id, quote) so far, and
+    ``earlier``, the last rates (see ``with_rates``). ``persist`` stores
+    intermediate results.
     """
-    priced = priced_fills(fills, as_of, cfg, persist)
-    if cut_fills is not None:
-        priced = cut_fills(priced)
+    priced = priced_fills(fills, as_of, cfg, earlier)
     trades = summarize_trades(fill_detail(priced, balances, cfg, persist))
-    if persist:
-        trades = persist(trades, "trade_summary")
-    quotes = quote_currencies(prepare_fills(quote_fills if quote_fills is not None else fills,
-                                            as_of, cfg))
-    return drop_quote_coins(trades, quotes)
+    if quotes is None:
+        quotes = quote_currencies(prepare_fills(fills, as_of, cfg))
+    trades = drop_quote_coins(trades, quotes)
+    return persist(trades, "trade_summary") if persist else trades
 
 
 def trade_ledger(fills: DataFrame, balances: DataFrame, prices: DataFrame, as_of=None,
@@ -46,11 +41,12 @@ def trade_ledger(fills: DataFrame, balances: DataFrame, prices: DataFrame, as_of
     ``fills`` are typed fills, ``balances`` one row per (account_id, currency)
     at ``as_of`` and ``prices`` one USD price per currency at ``as_of``.
 
-    By default the priced fills and the positions are written to the shared
-    work folder between the passes (``store_table``), so each pass reads a
-    table instead of recomputing the one before; ``persist=None`` keeps the
-    whole plan lazy.
+    By default the positions and the summary are written to the shared work
+    folder between the passes (``store_table``), so the next pass reads a table
+    instead of recomputing the one before; ``persist=None`` keeps the whole
+    plan lazy.
     """
     trades = account_trades(fills, balances, as_of, cfg, persist=persist)
-    valued = mark_to_market(trades, value_holdings(trades, balances, prices))
-    return sort_trades(valued).select(*TRADE_COLUMNS)
+    # Numbered before they are valued, so the valuation is planned once.
+    return mark_to_market(sort_trades(trades), value_holdings(trades, balances, prices)).select(
+        *TRADE_COLUMNS)

@@ -2,19 +2,26 @@
 
 A refresh resumes each account from its ledger: from the earlier of its
 latest recorded close and its first open trade. Only fills from there on are
-cut into trades, while the as-of rates and the quote currencies still see the
-whole history, so a refresh prices exactly as a full recompute would. Closed
+priced and cut into trades. Of the older ones one digest row per symbol is
+enough to know the last rates and the quote currencies, so a refresh prices
+exactly as a full recompute would. Closed
 ledger rows never change; open rows are replaced by their recomputed state.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tradeledger.config import LedgerConfig
-from tradeledger.operators.pricing import prepare_fills
+from tradeledger.functions.scan import join_spread
+from tradeledger.functions.timeutil import ts_lit
+from tradeledger.operators.cutting import Persist
+from tradeledger.operators.pricing import prepare_fills, quote_currencies
+from tradeledger.operators.symbols import split_symbol
 from tradeledger.operators.valuation import mark_to_market, value_holdings
 from tradeledger.plans.ledger import account_trades
 
@@ -60,7 +67,7 @@ def after_watermark(trades: DataFrame, marks: DataFrame) -> DataFrame:
     m = marks.select("account_id", "latest_close")
     close = F.col("close_time")
     keep = close.isNull() | F.col("latest_close").isNull() | (close > F.col("latest_close"))
-    return trades.join(m, "account_id", "left").where(keep).select(*RECOMPUTED_COLUMNS)
+    return join_spread(trades, m, ["account_id"], ["coin", "trade_no"]).where(keep).select(*RECOMPUTED_COLUMNS)
 
 
 def merge_ledger(ledger: DataFrame, recomputed: DataFrame, refreshed: DataFrame) -> DataFrame:
@@ -71,7 +78,7 @@ def merge_ledger(ledger: DataFrame, recomputed: DataFrame, refreshed: DataFrame)
     chosen by value, never by position.
     """
     flag = refreshed.select("account_id").distinct().withColumn("_refreshed", F.lit(True))
-    current = as_ledger_rows(ledger, "kept").join(flag, "account_id", "left")
+    current = join_spread(as_ledger_rows(ledger, "kept"), flag, ["account_id"], ["coin", "open_time"])
     kept = current.where(~F.coalesce("_refreshed", F.lit(False))
                          | F.col("close_time").isNotNull()).drop("_refreshed")
     new = as_ledger_rows(recomputed.drop("notes") if "notes" in recomputed.columns else recomputed,
@@ -79,9 +86,26 @@ def merge_ledger(ledger: DataFrame, recomputed: DataFrame, refreshed: DataFrame)
     return kept.unionByName(new)
 
 
+def recent_and_history(fills: DataFrame, marks: DataFrame, as_of, cfg: LedgerConfig
+                       ) -> tuple[DataFrame, DataFrame]:
+    """The fills from each account's resume point on, and a digest of its whole history.
+
+    The digest has one row per (account_id, symbol) with ``last_old``: the
+    newest priced fill from before the resume point. Copies of fills are
+    harmless in it.
+    """
+    dated = fills.where(F.col("created_at") < ts_lit(as_of)) if as_of is not None else fills
+    marked = join_spread(dated, marks.select("account_id", "resume_at"), ["account_id"], ["trade_id"])
+    recent = F.col("resume_at").isNull() | (F.col("created_at") >= F.col("resume_at"))
+    old_price = F.when(~recent & F.col("price").isNotNull(),
+                       F.struct("created_at", "seq", "trade_id", "price"))
+    history = marked.groupBy("account_id", "symbol").agg(F.max(old_price).alias("last_old"))
+    return marked.where(recent).drop("resume_at"), split_symbol(history)
+
+
 def refresh_ledger(ledger: DataFrame, fills: DataFrame, balances: DataFrame, prices: DataFrame,
-                   as_of, cfg: LedgerConfig = LedgerConfig(),
-                   quote_fills: DataFrame | None = None, persist=None) -> DataFrame:
+                   as_of, cfg: LedgerConfig = LedgerConfig(), persist: Persist | None = None,
+                   one_copy: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """One incremental refresh of ``ledger`` at ``as_of``.
 
     Per account, fills from its resume point up to ``as_of`` are cut into
@@ -89,28 +113,32 @@ def refresh_ledger(ledger: DataFrame, fills: DataFrame, balances: DataFrame, pri
     when it is open, closes after the latest recorded close (or there is
     none), or opens at or after an open row the ledger holds for its coin; the
     last rule keeps a trade that was open and has since closed.
+
+    ``fills`` may hold repeated deliveries when ``one_copy`` removes them: it
+    is applied to the recent fills only, so the older ones are never shuffled.
     """
     current = as_ledger_rows(ledger)
     marks = resume_point(current)
-    starts = marks.select("account_id", "resume_at")
-
-    def in_window(rows: DataFrame) -> DataFrame:
-        return (rows.join(starts, "account_id", "left")
-                .where(F.col("resume_at").isNull() | (F.col("created_at") >= F.col("resume_at")))
-                .drop("resume_at"))
-
-    trades = account_trades(fills, balances, as_of, cfg, cut_fills=in_window,
-                            quote_fills=quote_fills, persist=persist)
+    recent, history = recent_and_history(fills, marks, as_of, cfg)
+    if one_copy:
+        recent = one_copy(recent)
+    if persist:
+        recent, history = persist(recent, "recent_fills"), persist(history, "symbol_history")
+    earlier = (history.where((F.col("quote") == cfg.rate_anchor) & F.col("last_old").isNotNull())
+               .groupBy("account_id", F.col("coin").alias("currency"))
+               .agg(F.max("last_old").alias("_o"))
+               .select("account_id", "currency", F.col("_o.price").alias("rate")))
+    trades = account_trades(recent, balances, as_of, cfg, quote_currencies(history), earlier, persist)
     valued = mark_to_market(trades, value_holdings(trades, balances, prices))
-    refreshed = in_window(prepare_fills(fills, as_of, cfg).select("account_id", "created_at")) \
-        .select("account_id").distinct()
+    refreshed = recent.select("account_id").distinct()
     open_from = (current.where(F.col("close_time").isNull() & F.col("open_time").isNotNull())
                  .groupBy("account_id", "coin").agg(F.min("open_time").alias("_open_from")))
     close = F.col("close_time")
     keep = (close.isNull() | F.col("latest_close").isNull() | (close > F.col("latest_close"))
             | (F.col("_open_from").isNotNull() & (F.col("open_time") >= F.col("_open_from"))))
-    kept = (valued.join(marks.select("account_id", "latest_close"), "account_id", "left")
-            .join(open_from, ["account_id", "coin"], "left").where(keep)
+    by_trade = ["coin", "trade_no"]
+    marked = join_spread(valued, marks.select("account_id", "latest_close"), ["account_id"], by_trade)
+    kept = (join_spread(marked, open_from, ["account_id", "coin"], by_trade).where(keep)
             .select(*RECOMPUTED_COLUMNS))
     return merge_ledger(current, kept, refreshed)
 

@@ -46,20 +46,37 @@ def ensure_utc(spark: SparkSession) -> None:
 def work_root(spark: SparkSession) -> str:
     """The shared folder where jobs write their tables and stream checkpoints.
 
-    It is the cluster's ``spark.checkpoint.dir`` when set, otherwise a folder
-    under the SQL warehouse directory; both are shared by every executor.
+    It is the cluster's ``spark.checkpoint.dir``, which every executor must
+    reach. Only a session that runs on one machine may leave it unset.
     """
     root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
+    if not root and spark.sparkContext.master.startswith("local"):
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_tradeledger"
+    if not root:
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     return root.rstrip("/")
 
 
+# Folders that this process has made under the work folder.
+_OWN_DIRS: set[str] = set()
+
+
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, never reused folder for one run of one job."""
-    return f"{work_root(spark)}/{name}/{uuid.uuid4().hex}"
+    path = f"{work_root(spark)}/{name}/{uuid.uuid4().hex}"
+    _OWN_DIRS.add(path)
+    return path
+
+
+def remove_own_dir(spark: SparkSession, path: str) -> None:
+    """Delete a folder that ``new_work_dir`` gave out in this process; refuse any other."""
+    if path not in _OWN_DIRS:
+        raise ValueError(f"not made by this run: {path}")
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+    _OWN_DIRS.discard(path)
 
 
 def store_table(df: DataFrame, name: str) -> DataFrame:

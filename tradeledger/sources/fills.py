@@ -21,7 +21,8 @@ PAGE_FILL_COLUMNS = ["account_id", "trade_id", "window_start", "seq", "order_id"
                      "created_at", "symbol", "side", "order_type", "liquidity",
                      "price", "size", "funds", "fee", "fee_currency"]
 
-
+# What cutting fills into trades needs.
+TRADE_FILL_COLUMNS = ["account_id", "trade_id", "seq", "created_at", "symbol", "side", "price", "size"]
 NUMBER_FIELDS = ["price", "size", "funds", "fee"]
 
 
@@ -110,12 +111,8 @@ def append_fills(record_fills: DataFrame, page_fills: DataFrame) -> DataFrame:
                          allowMissingColumns=True))
 
 
-def typed_fills(records: DataFrame, pages: DataFrame) -> DataFrame:
-    """The one fill set the ledger reads: records and pages, each fill once.
-
-    A fill present in both landings keeps its record copy. Copies within and
-    across the landings are removed by one aggregation.
-    """
+def delivered_fills(records: DataFrame, pages: DataFrame) -> DataFrame:
+    """Every delivery of every fill in records and pages, typed, copies not removed."""
     rec = record_rows(records).select(
         F.lit(0).alias("_src"), F.col("landed_at").alias("_t"),
         F.lit(None).cast("int").alias("_page"), F.lit(None).cast("int").alias("_pos"),
@@ -124,6 +121,20 @@ def typed_fills(records: DataFrame, pages: DataFrame) -> DataFrame:
         F.lit(1).alias("_src"), F.col("window_start").alias("_t"),
         F.col("page").alias("_page"), F.col("pos").alias("_pos"), "*",
         F.lit(None).cast("timestamp").alias("landed_at")).drop("page", "pos")
-    payload = [c for c in FILL_COLUMNS if c not in ("account_id", "trade_id")] + ["window_start"]
-    both = rec.unionByName(pag)
-    return _keep_one(both, ["_src", "_t", "_page", "_pos"], payload)
+    return rec.unionByName(pag)
+
+
+def one_delivery(delivered: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Each fill of ``delivered_fills`` once, with ``columns`` (all by default).
+
+    A fill present in both landings keeps its record copy. Copies within and
+    across the landings are removed by one aggregation.
+    """
+    payload = [c for c in columns or [*FILL_COLUMNS, "window_start"]
+               if c not in ("account_id", "trade_id")]
+    return _keep_one(delivered, ["_src", "_t", "_page", "_pos"], payload)
+
+
+def typed_fills(records: DataFrame, pages: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """The one fill set the ledger reads: records and pages, each fill once."""
+    return one_delivery(delivered_fills(records, pages), columns)

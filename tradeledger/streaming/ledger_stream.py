@@ -28,13 +28,16 @@ def start_ledger_stream(spark: SparkSession, snapshots_path: str, store: LedgerS
                         refresh: Callable[[DataFrame, object], DataFrame],
                         initial: Callable[[], DataFrame], checkpoint: str,
                         available_now: bool = True, interval: str = "15 minutes",
-                        max_files_per_trigger: int | None = None) -> StreamingQuery:
+                        max_files_per_trigger: int | None = None, until=None) -> StreamingQuery:
     """Run ``refresh(ledger, as_of)`` for every snapshot time from the first new one on.
 
+    ``refresh`` commits its result to ``store`` and returns it as read back.
     ``initial()`` gives the ledger before the first committed version.
     """
     reader, load_path = stream_reader(spark, snapshots_path, WALLET_SNAPSHOTS, max_files_per_trigger)
     times = reader.parquet(load_path).select("snapshot_at")
+    if until is not None:
+        times = times.where(F.col("snapshot_at") <= ts_lit(until))
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         landed = utc_times(batch, "snapshot_at")
@@ -45,7 +48,7 @@ def start_ledger_stream(spark: SparkSession, snapshots_path: str, store: LedgerS
         if current is None:
             current = initial()
         for as_of in sorted({*landed, *later}):
-            current = store.commit(refresh(current, as_of), as_of)
+            current = refresh(current, as_of)
 
     writer = times.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(

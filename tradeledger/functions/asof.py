@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tradeledger.functions.scan import BEFORE, RUNNING
+from tradeledger.functions.timeutil import millis
+
 # Largest lookup table that is broadcast to every task; beyond it, a shuffle join.
 MAX_BROADCAST_ROWS = 200_000
 
@@ -39,3 +42,28 @@ def next_time_after(df: DataFrame, ts_col: str, times: DataFrame, time_col: str,
             & (F.col("_lo").isNull() | (ts >= F.col("_lo"))) & (ts < F.col("_hi")))
     return (keyed.join(lookup, cond, "left").withColumnRenamed("_hi", out)
             .drop("_row_day", "_day", "_lo"))
+
+
+def latest_before(rows: DataFrame, events: DataFrame, key: str, at: str, out: str,
+                  bucket_ms: int = 3_600_000) -> DataFrame:
+    """Add ``out``: the value of the latest event of the row's ``key`` that is not after ``at``.
+
+    ``events`` has the columns ``key``, ``at`` and ``value`` (never NULL), one row
+    per key and time. Rows and events of a key are scanned together in time
+    buckets, and one row per bucket carries the latest value forward, so neither
+    a frequent key nor a long schedule ends up in one task.
+    """
+    both = rows.withColumns({"_row": F.lit(1), "_key": F.col(key), "_at": F.col(at)}).unionByName(
+        events.select(F.lit(0).alias("_row"), F.col("key").alias("_key"), F.col("at").alias("_at"),
+                      F.col("value").alias("_value")), allowMissingColumns=True)
+    both = both.withColumn("_bucket", F.floor(millis("_at") / F.lit(bucket_ms)))
+    keys = ["_key", "_bucket"]
+    # An event at the very time of a row counts for it.
+    upto = Window.partitionBy(*keys).orderBy("_at", "_row").rowsBetween(*RUNNING)
+    local = both.withColumn(out, F.last("_value", ignorenulls=True).over(upto)).where("_row = 1")
+    newest = both.groupBy(*keys).agg(
+        F.max(F.when(F.col("_row") == 0, F.struct("_at", "_value"))).alias("_newest"))
+    earlier = Window.partitionBy("_key").orderBy("_bucket").rowsBetween(*BEFORE)
+    carried = newest.select(*keys, F.last("_newest", ignorenulls=True).over(earlier)["_value"].alias("_carried"))
+    return (local.join(carried, keys, "left").withColumn(out, F.coalesce(out, "_carried"))
+            .drop("_row", "_at", "_value", "_carried", *keys))

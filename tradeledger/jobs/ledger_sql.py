@@ -200,7 +200,7 @@ f5 AS (
 DETAIL_CTE = PRICED_CTE + "," + _cut_cte("f4")
 
 
-_ALL = f"WITH {TYPED_FILLS_CTE},{BALANCES_CTE},{PRICES_CTE},{DETAIL_CTE}\n"
+ALL_CTES = f"WITH {TYPED_FILLS_CTE},{BALANCES_CTE},{PRICES_CTE},{DETAIL_CTE}\n"
 
 FILL_INGEST_SQL = f"WITH {RECORD_FILLS_CTE}\nSELECT * FROM rec"
 FILL_PAGE_INGEST_SQL = f"WITH {PAGE_FILLS_CTE}\nSELECT * FROM pag"
@@ -215,69 +215,69 @@ SPLIT_SYMBOL_SQL = (f"WITH {TYPED_FILLS_CTE}\nSELECT account_id, trade_id, symbo
                     " = 2 THEN string_split(symbol, '-')[2] END AS quote FROM fills")
 SIGNED_QUANTITY_SQL = (f"WITH {TYPED_FILLS_CTE}\nSELECT account_id, trade_id, side, size, "
                        "CASE WHEN side = 'buy' THEN size ELSE -size END AS qty FROM fills")
-RUNNING_QUANTITY_SQL = (_ALL + "SELECT account_id, trade_id, coin, created_at, seq, qty, "
+RUNNING_QUANTITY_SQL = (ALL_CTES + "SELECT account_id, trade_id, coin, created_at, seq, qty, "
                         "running_qty FROM detail")
-FINAL_QUANTITY_SQL = (_ALL + "SELECT account_id, coin, sum(qty) AS final_qty, count(*) AS fills "
+FINAL_QUANTITY_SQL = (ALL_CTES + "SELECT account_id, coin, sum(qty) AS final_qty, count(*) AS fills "
                       "FROM f1 GROUP BY account_id, coin")
-ANCHOR_POSITIONS_SQL = (_ALL + "SELECT account_id, trade_id, coin, running_qty, balance, position "
+ANCHOR_POSITIONS_SQL = (ALL_CTES + "SELECT account_id, trade_id, coin, running_qty, balance, position "
                         "FROM detail")
-QUOTE_CURRENCIES_SQL = _ALL + "SELECT * FROM quotes"
-INTERMEDIARIES_SQL = (_ALL + "SELECT account_id, quote AS currency FROM quotes "
+QUOTE_CURRENCIES_SQL = ALL_CTES + "SELECT * FROM quotes"
+INTERMEDIARIES_SQL = (ALL_CTES + "SELECT account_id, quote AS currency FROM quotes "
                       "WHERE quote NOT IN ('USDT', 'USDC')")
-PREVIOUS_RATE_SQL = (_ALL + "SELECT account_id, trade_id, quote, prev_rate FROM f3 "
+PREVIOUS_RATE_SQL = (ALL_CTES + "SELECT account_id, trade_id, quote, prev_rate FROM f3 "
                      "WHERE quote IS NOT NULL AND quote NOT IN ('USDT', 'USDC')")
-NEXT_RATE_SQL = (_ALL + "SELECT account_id, trade_id, quote, next_rate FROM f3 "
+NEXT_RATE_SQL = (ALL_CTES + "SELECT account_id, trade_id, quote, next_rate FROM f3 "
                  "WHERE quote IS NOT NULL AND quote NOT IN ('USDT', 'USDC')")
-PRICE_IN_USD_SQL = _ALL + "SELECT account_id, trade_id, quote, side, price, price_usd FROM f4"
-CASH_FLOW_SQL = _ALL + "SELECT account_id, trade_id, qty, price_usd, cash_flow FROM detail"
-UNPRICED_FILLS_SQL = (_ALL + "SELECT account_id, coin, CASE WHEN size IS NULL THEN 'size' "
+PRICE_IN_USD_SQL = ALL_CTES + "SELECT account_id, trade_id, quote, side, price, price_usd FROM f4"
+CASH_FLOW_SQL = ALL_CTES + "SELECT account_id, trade_id, qty, price_usd, cash_flow FROM detail"
+UNPRICED_FILLS_SQL = (ALL_CTES + "SELECT account_id, coin, CASE WHEN size IS NULL THEN 'size' "
                       "WHEN price IS NULL THEN 'price' WHEN quote IS NULL THEN 'symbol' "
                       "ELSE 'rate' END AS cause, count(*) AS fills FROM detail "
                       "WHERE cash_flow IS NULL GROUP BY ALL")
-FLAG_CLOSES_SQL = _ALL + "SELECT account_id, trade_id, position, price_usd, is_close FROM detail"
-FLAG_OPENS_SQL = _ALL + "SELECT account_id, trade_id, coin, is_close, is_open FROM detail"
-NUMBER_TRADES_SQL = _ALL + "SELECT account_id, trade_id, coin, trade_no FROM detail"
-TRADE_RUNNING_TOTALS_SQL = (_ALL + "SELECT account_id, trade_id, coin, trade_no, trade_cash, "
+FLAG_CLOSES_SQL = ALL_CTES + "SELECT account_id, trade_id, position, price_usd, is_close FROM detail"
+FLAG_OPENS_SQL = ALL_CTES + "SELECT account_id, trade_id, coin, is_close, is_open FROM detail"
+NUMBER_TRADES_SQL = ALL_CTES + "SELECT account_id, trade_id, coin, trade_no FROM detail"
+TRADE_RUNNING_TOTALS_SQL = (ALL_CTES + "SELECT account_id, trade_id, coin, trade_no, trade_cash, "
                             "trade_qty FROM detail")
-HOLDING_TIME_SQL = _ALL + "SELECT account_id, trade_id, trade_no, hold_ms FROM detail"
-TRADE_NET_CASH_SQL = _ALL + "SELECT account_id, coin, trade_no, net_cash FROM summary"
-TIME_WEIGHTED_INVESTMENT_SQL = _ALL + "SELECT account_id, coin, trade_no, investment FROM summary"
-TRADE_TIMES_SQL = (_ALL + "SELECT account_id, coin, trade_no, open_time, open_seq, close_time "
+HOLDING_TIME_SQL = ALL_CTES + "SELECT account_id, trade_id, trade_no, hold_ms FROM detail"
+TRADE_NET_CASH_SQL = ALL_CTES + "SELECT account_id, coin, trade_no, net_cash FROM summary"
+TIME_WEIGHTED_INVESTMENT_SQL = ALL_CTES + "SELECT account_id, coin, trade_no, investment FROM summary"
+TRADE_TIMES_SQL = (ALL_CTES + "SELECT account_id, coin, trade_no, open_time, open_seq, close_time "
                    "FROM summary")
-SUMMARIZE_TRADES_SQL = (_ALL + "SELECT account_id, coin, trade_no, investment, net_cash, open_time,"
+SUMMARIZE_TRADES_SQL = (ALL_CTES + "SELECT account_id, coin, trade_no, investment, net_cash, open_time,"
                         " open_seq, close_time, fills, unpriced_fills FROM summary")
-DROP_QUOTE_COINS_SQL = (_ALL + "SELECT account_id, coin, trade_no, investment, net_cash, "
+DROP_QUOTE_COINS_SQL = (ALL_CTES + "SELECT account_id, coin, trade_no, investment, net_cash, "
                         "open_time, open_seq, close_time, fills, unpriced_fills FROM kept")
-VALUE_HOLDINGS_SQL = _ALL + "SELECT * FROM holdings"
-MARK_TO_MARKET_SQL = _ALL + "SELECT account_id, coin, trade_no, close_time, net_cash, pnl FROM marked"
-TRADE_LEDGER_SQL = _ALL + "SELECT * FROM ledger"
-OPEN_TRADES_SQL = (_ALL + "SELECT account_id, coin, trade_no, open_time, open_seq, investment, pnl,"
+VALUE_HOLDINGS_SQL = ALL_CTES + "SELECT * FROM holdings"
+MARK_TO_MARKET_SQL = ALL_CTES + "SELECT account_id, coin, trade_no, close_time, net_cash, pnl FROM marked"
+TRADE_LEDGER_SQL = ALL_CTES + "SELECT * FROM ledger"
+OPEN_TRADES_SQL = (ALL_CTES + "SELECT account_id, coin, trade_no, open_time, open_seq, investment, pnl,"
                    " unpriced_fills FROM ledger WHERE close_time IS NULL")
-SORT_TRADES_SQL = (_ALL + "SELECT account_id, coin, trade_no, close_time, open_time, open_seq, "
+SORT_TRADES_SQL = (ALL_CTES + "SELECT account_id, coin, trade_no, close_time, open_time, open_seq, "
                    "report_no FROM ledger")
-TRADE_FILL_DETAIL_SQL = (_ALL + "SELECT d.account_id, d.trade_id, d.coin, d.quote, d.trade_no, "
+TRADE_FILL_DETAIL_SQL = (ALL_CTES + "SELECT d.account_id, d.trade_id, d.coin, d.quote, d.trade_no, "
                          "d.created_at, d.seq, d.qty, d.position, d.price_usd, d.cash_flow, "
                          "d.is_close, d.is_open, d.hold_ms FROM detail d JOIN ledger l "
                          "ON l.account_id = d.account_id AND l.coin = d.coin "
                          "AND l.trade_no = d.trade_no")
-LEDGER_TOTALS_SQL = (_ALL + """SELECT account_id, count(*) AS trades,
+LEDGER_TOTALS_SQL = (ALL_CTES + """SELECT account_id, count(*) AS trades,
   count(close_time) AS closed, count(*) FILTER (WHERE close_time IS NULL) AS open,
   coalesce(sum(pnl) FILTER (WHERE close_time IS NOT NULL), 0) AS realized_pnl,
   coalesce(sum(pnl) FILTER (WHERE close_time IS NULL), 0) AS unrealized_pnl,
   count(*) FILTER (WHERE close_time IS NULL AND pnl IS NULL) AS unvalued,
   coalesce(sum(investment) FILTER (WHERE close_time IS NULL), 0) AS open_investment
 FROM ledger GROUP BY account_id""")
-COIN_PNL_ROLLUP_SQL = (_ALL + """SELECT coin, count(DISTINCT account_id) AS accounts,
+COIN_PNL_ROLLUP_SQL = (ALL_CTES + """SELECT coin, count(DISTINCT account_id) AS accounts,
   count(*) AS trades, count(close_time) AS closed,
   count(*) FILTER (WHERE close_time IS NOT NULL AND pnl > 0) AS wins,
   coalesce(sum(pnl) FILTER (WHERE close_time IS NOT NULL), 0) AS realized_pnl,
   coalesce(sum(pnl) FILTER (WHERE close_time IS NULL), 0) AS unrealized_pnl,
   coalesce(sum(investment), 0) AS invested
 FROM ledger GROUP BY coin""")
-DAILY_REALIZED_PNL_SQL = (_ALL + """SELECT account_id, CAST(close_time AS DATE) AS close_date,
+DAILY_REALIZED_PNL_SQL = (ALL_CTES + """SELECT account_id, CAST(close_time AS DATE) AS close_date,
   count(*) AS trades, sum(pnl) AS pnl, sum(investment) AS investment
 FROM ledger WHERE close_time IS NOT NULL GROUP BY ALL""")
-OPEN_EXPOSURE_SQL = (_ALL + """SELECT coin, count(*) AS accounts, count(current_value) AS valued,
+OPEN_EXPOSURE_SQL = (ALL_CTES + """SELECT coin, count(*) AS accounts, count(current_value) AS valued,
   coalesce(sum(balance), 0) AS balance, max(usd_price) AS usd_price,
   coalesce(sum(current_value), 0) AS current_value
 FROM holdings GROUP BY coin""")

@@ -1,8 +1,8 @@
-"""The trade sheet: import of the exported grid and CSV reading."""
+"""The trade sheet: typed import of its cells."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradeledger.functions.parsing import money_text, sheet_time
@@ -12,30 +12,21 @@ LEDGER_IMPORT_COLUMNS = ["account_id", "sheet_row", "coin", "investment", "pnl",
                          "days_held", "notes"]
 
 
-def read_grid_csv(spark: SparkSession, path: str, columns: list[str] | None = None,
-                  header: bool = True) -> DataFrame:
-    """Read a sheet exported as CSV, every cell as text (no type inference).
-
-    ``columns`` picks and orders the columns to keep. An empty folder gives an
-    empty table.
-    """
-    df = (spark.read.option("header", str(header).lower()).option("inferSchema", "false")
-          .option("mode", "PERMISSIVE").csv(path))
-    return df.select(*columns) if columns else df
-
-
-def ledger_import(grid: DataFrame) -> DataFrame:
+def ledger_import(grid: DataFrame, template_row: bool = True) -> DataFrame:
     """Typed ledger rows from each account's sheet, without its template row.
 
-    The template is each account's first sheet row. Money cells lose every
+    The template is each account's first sheet row. Sheets that ``write_sheets``
+    wrote have none: with ``template_row=False`` every row is a trade. Money cells lose every
     '$' and are then read as decimals; times are read in the two sheet
     formats; anything else is NULL, so an unreadable close time looks open.
     User columns pass through as text.
     """
-    first_rows = grid.groupBy("account_id").agg(F.min("sheet_row").alias("_template"))
-    rows = grid.join(first_rows, "account_id").where(F.col("sheet_row") != F.col("_template"))
+    rows = grid
+    if template_row:
+        first_rows = grid.groupBy("account_id").agg(F.min("sheet_row").alias("_template"))
+        rows = grid.join(first_rows, "account_id").where(F.col("sheet_row") != F.col("_template"))
     return rows.select(
-        "account_id", "sheet_row", "coin",
+        F.col("account_id").cast("long").alias("account_id"), F.col("sheet_row").cast("int").alias("sheet_row"), "coin",
         money_text("investment").alias("investment"), money_text("pnl").alias("pnl"),
         sheet_time("open_time").alias("open_time"),
         F.lit(None).cast("long").alias("open_seq"),

@@ -3,9 +3,10 @@
 Each micro-batch is typed and deduplicated by itself, then anti-joined with
 the fills already written, reading only the created-date partitions the batch
 touches: a copy carries its fill's creation time, so it can only collide in
-that partition. Batches are written to their own partitions with dynamic
-overwrite and recorded in a commit log, so a replayed batch rewrites itself
-instead of adding rows, and readers see only committed batches.
+that partition. Batches run one after the other and are written to their own
+partitions with dynamic overwrite. So a batch needs only its own number to know
+which fills came before, a replayed one rewrites itself instead of adding rows,
+and readers see everything up to the last batch in the commit log.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from tradeledger.sources.landed import stream_reader
 from tradeledger.sources.schemas import FILL_RECORDS, FILLS
 
 _BATCH_LOG = T.StructType([T.StructField("batch", T.LongType())])
+_STORED = T.StructType([*FILLS.fields, T.StructField("created_date", T.DateType()), *_BATCH_LOG.fields])
 
 
 class FillSink:
@@ -32,33 +34,25 @@ class FillSink:
         self.data = f"{self.root}/data"
         self.log = f"{self.root}/_batches"
 
-    def committed(self) -> list[int]:
-        try:
-            return [r[0] for r in self.spark.read.schema(_BATCH_LOG).json(self.log).collect()]
-        except AnalysisException:
-            return []
-
-    def _stored(self, committed: list[int]) -> DataFrame | None:
-        if not committed:
-            return None
-        return self.spark.read.parquet(self.data).where(F.col("batch").isin(committed))
+    def _stored(self) -> DataFrame:
+        return self.spark.read.schema(_STORED).parquet(self.data)
 
     def table(self) -> DataFrame:
         """The committed typed fills."""
-        stored = self._stored(self.committed())
-        if stored is None:
+        try:
+            last = self.spark.read.schema(_BATCH_LOG).json(self.log).agg(F.max("batch")).first()[0]
+        except AnalysisException:
+            last = None
+        if last is None:
             return self.spark.createDataFrame([], FILLS)
-        return stored.select(*FILL_COLUMNS)
+        return self._stored().where(F.col("batch") <= last).select(*FILL_COLUMNS)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        committed = self.committed()
-        if batch_id in committed:
-            return
         typed = fill_ingest(batch).withColumn("created_date", F.to_date("created_at"))
-        stored = self._stored(committed)
-        if stored is not None:
+        if batch_id > 0:
             dates = [r[0] for r in typed.select("created_date").distinct().collect()]
-            seen = stored.where(F.col("created_date").isin(dates)).select("account_id", "trade_id")
+            earlier = (F.col("batch") < batch_id) & F.col("created_date").isin(dates)
+            seen = self._stored().where(earlier).select("account_id", "trade_id")
             typed = typed.join(seen, ["account_id", "trade_id"], "left_anti")
         (typed.withColumn("batch", F.lit(batch_id).cast("long"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

@@ -133,8 +133,3 @@ def one_delivery(delivered: DataFrame, columns: list[str] | None = None) -> Data
     payload = [c for c in columns or [*FILL_COLUMNS, "window_start"]
                if c not in ("account_id", "trade_id")]
     return _keep_one(delivered, ["_src", "_t", "_page", "_pos"], payload)
-
-
-def typed_fills(records: DataFrame, pages: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """The one fill set the ledger reads: records and pages, each fill once."""
-    return one_delivery(delivered_fills(records, pages), columns)

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from tests.builders import at, golden_fills
-from tradeledger.functions.asof import latest_before
+from tradeledger.functions import asof
+from tradeledger.functions.asof import latest_before, next_time_after
 from tradeledger.jobs import ingest, streams
 from tradeledger.operators.history import fill_scan
 from tradeledger.operators.valuation import ledger_order
@@ -62,6 +63,19 @@ def test_given_starts_bound_the_scan(spark):
     assert sorted((r.account_id, r.seq) for r in found) == [(1, 5), (1, 6)] + [(2, k) for k in range(1, 7)]
 
 
+def test_next_time_strictly_after_each_row(spark, monkeypatch):
+    times = [600, 900, 3_600, 3_600, 500_000]
+    seconds = [-10 ** 7, 0, 599, 600, 700, 900, 3_599, 3_600, 90_000, 499_999, 500_000, 10 ** 7, None]
+    schedule = spark.createDataFrame([(at(t),) for t in times] + [(None,)], "due timestamp")
+    rows = spark.createDataFrame([(s, None if s is None else at(s)) for s in seconds], "s long, t timestamp")
+    want = {s: None if s is None else min((at(t) for t in times if t > s), default=None) for s in seconds}
+    for most_rows in (asof.MAX_BROADCAST_ROWS, 0):
+        monkeypatch.setattr(asof, "MAX_BROADCAST_ROWS", most_rows)
+        found = next_time_after(rows, "t", schedule, "due", "next").collect()
+        assert len(found) == len(seconds) and {r.s: r.next for r in found} == want
+    assert next_time_after(rows, "t", schedule.limit(0), "due", "next").where("next IS NOT NULL").count() == 0
+
+
 def test_latest_event_not_after_each_row(spark):
     rows = spark.createDataFrame([("x", at(5)), ("x", at(10)), ("x", at(10 ** 6)), ("y", at(5)), (None, at(5))],
                                  "k string, t timestamp")

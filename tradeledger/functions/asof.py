@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradeledger.functions.scan import BEFORE, RUNNING
@@ -12,36 +12,37 @@ from tradeledger.functions.timeutil import millis
 MAX_BROADCAST_ROWS = 200_000
 
 
+def _hour(ts_col: str) -> Column:
+    """Hours since 1970 in UTC."""
+    return F.floor(F.unix_seconds(F.col(ts_col)) / 3600)
+
+
 def next_time_after(df: DataFrame, ts_col: str, times: DataFrame, time_col: str,
                     out: str) -> DataFrame:
     """Add ``out``: the earliest of ``times`` strictly greater than ``df[ts_col]``.
 
     ``times`` is a schedule (such as wallet snapshot times), so its distinct
-    values are few. Each gap between consecutive times is cut into calendar
-    days; a row finds its gap by an equi-join on its day plus a bounds check.
-    The lookup is built by Spark with one row per day of each gap; it is
-    broadcast only when its counted size is below ``MAX_BROADCAST_ROWS``.
+    values are few. Rows before the first time get it directly. Each gap between
+    consecutive times is cut into hours, and the other rows find their gap by an
+    equi-join on their hour plus a bounds check, so no row meets more gaps than
+    one hour holds. The lookup has one row per hour of each gap; it is broadcast
+    only when its counted size is below ``MAX_BROADCAST_ROWS``.
     """
     points = (times.select(F.col(time_col).alias("_hi")).where(F.col("_hi").isNotNull())
               .distinct())
-    # The first day comes back as a date in the session's zone.
-    first_day = points.agg(F.to_date(F.min("_hi"))).first()[0]
-    if first_day is None:
+    first_micros = points.agg(F.unix_micros(F.min("_hi"))).first()[0]
+    if first_micros is None:
         return df.withColumn(out, F.lit(None).cast("timestamp"))
     # One ordered pass over the schedule: one row per distinct time.
-    gaps = points.withColumn("_lo", F.lag("_hi").over(Window.orderBy("_hi")))
-    day_from = F.to_date(F.coalesce(F.col("_lo"), F.col("_hi")))
-    lookup = gaps.select(F.explode(F.sequence(day_from, F.to_date("_hi"))).alias("_day"),
-                         "_lo", "_hi")
+    gaps = points.withColumn("_lo", F.lag("_hi").over(Window.orderBy("_hi"))).where("_lo IS NOT NULL")
+    lookup = gaps.select(F.explode(F.sequence(_hour("_lo"), _hour("_hi"))).alias("_hour"), "_lo", "_hi")
     if lookup.count() <= MAX_BROADCAST_ROWS:
         lookup = F.broadcast(lookup)
-    keyed = df.withColumn("_row_day", F.greatest(F.to_date(F.col(ts_col)),
-                                                 F.lit(first_day)))
-    ts = F.col(ts_col)
-    cond = ((F.col("_row_day") == F.col("_day"))
-            & (F.col("_lo").isNull() | (ts >= F.col("_lo"))) & (ts < F.col("_hi")))
-    return (keyed.join(lookup, cond, "left").withColumnRenamed("_hi", out)
-            .drop("_row_day", "_day", "_lo"))
+    ts, first = F.col(ts_col), F.timestamp_micros(F.lit(first_micros))
+    cond = (F.col("_row_hour") == F.col("_hour")) & (ts >= F.col("_lo")) & (ts < F.col("_hi"))
+    return (df.withColumn("_row_hour", _hour(ts_col)).join(lookup, cond, "left")
+            .withColumn(out, F.when(ts < first, first).otherwise(F.col("_hi")))
+            .drop("_row_hour", "_hour", "_lo", "_hi"))
 
 
 def latest_before(rows: DataFrame, events: DataFrame, key: str, at: str, out: str,

@@ -219,6 +219,11 @@ RUNNING_QUANTITY_SQL = (ALL_CTES + "SELECT account_id, trade_id, coin, created_a
                         "running_qty FROM detail")
 FINAL_QUANTITY_SQL = (ALL_CTES + "SELECT account_id, coin, sum(qty) AS final_qty, count(*) AS fills "
                       "FROM f1 GROUP BY account_id, coin")
+POSITION_RECONCILIATION_SQL = (ALL_CTES + """SELECT coalesce(f.account_id, b.account_id) AS account_id,
+    coalesce(f.coin, b.currency) AS coin, final_qty AS fill_qty, balance, balance - final_qty AS "offset",
+    f.account_id IS NOT NULL AS has_fills, b.account_id IS NOT NULL AS has_wallet
+FROM (SELECT account_id, coin, sum(qty) AS final_qty FROM f1 GROUP BY account_id, coin) f
+FULL JOIN bal b ON f.account_id = b.account_id AND f.coin = b.currency""")
 ANCHOR_POSITIONS_SQL = (ALL_CTES + "SELECT account_id, trade_id, coin, running_qty, balance, position "
                         "FROM detail")
 QUOTE_CURRENCIES_SQL = ALL_CTES + "SELECT * FROM quotes"

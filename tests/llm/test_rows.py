@@ -87,3 +87,22 @@ def test_links_equal_brute_force(spark):
             seen |= new
         assert found[start].component_id == min(seen) and found[start].kept == (start == min(seen))
     assert all(found[k].kept for k in range(202, 209))
+
+
+def _pairs_around(draw, centre, count, cosine):
+    """``count`` unit vectors whose cosine to ``centre`` is about ``cosine``."""
+    noise = draw.standard_normal((count, len(centre)))
+    noise -= np.outer(noise @ centre, centre)
+    noise /= np.linalg.norm(noise, axis=1, keepdims=True)
+    return cosine * centre + np.sqrt(1 - cosine ** 2) * noise
+
+
+def test_rare_pairs_are_found_among_vectors_with_a_common_direction(spark, monkeypatch):
+    monkeypatch.setattr(vector_links, "GROUP", 40)
+    draw = np.random.default_rng(4)
+    table = _pairs_around(draw, np.eye(32)[0], 1500, 0.85)
+    table = np.concatenate([table, *[_pairs_around(draw, x, 1, 0.99) for x in table[:40]]])
+    rows = [(k, 0, x.tolist()) for k, x in enumerate(table)]
+    found = vector_links.linked_vectors(spark.createDataFrame(rows, "id long, label int, v array<double>"), "id", "label", "v").collect()
+    unit = table / np.linalg.norm(table, axis=1, keepdims=True)
+    assert {r.id: r.n_links for r in found} == dict(enumerate(((unit @ unit.T >= 0.98).sum(axis=1) - 1).tolist()))

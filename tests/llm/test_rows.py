@@ -97,6 +97,17 @@ def _pairs_around(draw, centre, count, cosine):
     return cosine * centre + np.sqrt(1 - cosine ** 2) * noise
 
 
+def test_clumps_that_fill_their_own_lists_are_joined(spark):
+    draw = np.random.default_rng(3)
+    first, side = np.eye(32)[:2]
+    second = 0.985 * first + np.sqrt(1 - 0.985 ** 2) * side
+    table = np.concatenate([_pairs_around(draw, centre, 20, 0.99995) for centre in (first, second)])
+    assert (table @ table.T).min() > 0.98
+    rows = [(k, 0, x.tolist()) for k, x in enumerate(table)]
+    found = vector_links.linked_vectors(spark.createDataFrame(rows, "id long, label int, v array<double>"), "id", "label", "v").collect()
+    assert {(r.n_links, r.component_id) for r in found} == {(39, 0)} and sum(r.kept for r in found) == 1
+
+
 def test_rare_pairs_are_found_among_vectors_with_a_common_direction(spark, monkeypatch):
     monkeypatch.setattr(vector_links, "GROUP", 40)
     draw = np.random.default_rng(4)

@@ -9,9 +9,11 @@ near neighbours cost nothing in these rounds. The lists are audited against
 brute force on vectors drawn at random, and more groups are cut while links are
 missed. Once that would cost as much as comparing all vectors, all are compared.
 
-A list that is full of links may lack some. The links of a vector with a full
-list are counted by comparing it with its component in blocks. Equal vectors
-take part once, with their number.
+A list that is full of links may lack some. Vectors with full lists are searched
+again for neighbours outside their own component, until no list is full of
+such links. Then the components are whole, and the links of a vector with a
+full list are counted by comparing it with its component in blocks. Equal
+vectors take part once, with their number.
 """
 
 from __future__ import annotations
@@ -249,7 +251,16 @@ def linked_vectors(vectors: DataFrame, id_col: str, label_col: str, vector_col:
         F.count(F.lit(1)).alias("n")).where(F.col("n") >= LIST).select("node"), "vectors")
     links = near(nodes.withColumn("root", F.col("node")))
     roots = store_table(connected_components(links.select("a", "b")), "vectors")
-    full = crowded(links)
+    full = left = crowded(links)
+    joins = links.select("a", "b")
+    # Only two vectors with full lists can have a link that neither lists.
+    while not left.isEmpty():
+        outside = near(store_table(nodes.join(left, "node", "left_semi").join(roots, "node"), "vectors"))
+        if outside.isEmpty():
+            break
+        joins = joins.union(outside.select("a", "b"))
+        roots = store_table(connected_components(joins), "vectors")
+        left = crowded(outside)
 
     listed = links.join(nodes.select(F.col("node").alias("b"), "copies"), "b").groupBy(
         F.col("a").alias("node")).agg(F.sum("copies").alias("links"))

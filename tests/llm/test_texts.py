@@ -173,3 +173,18 @@ def test_secrets_are_confirmed_by_structure():
         ("assign", "API_KEY = 'abcdefghijkl"), ("access", "AKIA" + "A" * 14)]
     assert secret_scan.redact("é token=abcdefabcdefabcdef!") == "é [secret]!"
     assert secret_scan.find_secrets(None) == [] and secret_scan.redact(None) is None
+
+
+def test_keys_are_found_in_escaped_indented_and_joined_runs():
+    # The key is made up for the test and opens nothing.
+    body = b"\x02\x01\x00" + b"".join(b"\x02\x20" + bytes(range(k, k + 32)) for k in range(1, 9))
+    der = b"\x30\x82" + len(body).to_bytes(2, "big") + body
+    letters = base64.b64encode(der).decode()
+    lines = [letters[k:k + 64] for k in range(0, len(letters), 64)]
+    keys = lambda text: [text[start:end] for kind, start, end in secret_scan.find_secrets(text) if kind == "key"]
+    for gap in ("\n", "\r\n", "\\n", "\\r\\n", "\\\\n", "\n    ", "\n\t"):
+        key = gap.join(lines)
+        assert keys(f"-----BEGIN RSA PRIVATE KEY-----{gap}{key}{gap}-----END RSA PRIVATE KEY-----") == [key]
+    assert keys(f"path/{letters.rstrip('=')}\n{letters}") == [letters.rstrip("="), letters]
+    assert keys("a" + der.hex()) == keys("ab" + der.hex()) == [der.hex()]
+    assert secret_scan.redact('{"key": "\\n' + "\\n".join(lines) + '\\n"}') == '{"key": "\\n[secret]\\n"}'

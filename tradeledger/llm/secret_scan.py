@@ -4,7 +4,8 @@ Three plain patterns report assignments of passwords and tokens, cloud access
 key ids and long hex strings. Longer base64 and hex runs and dotted tokens are
 candidates only: they are decoded, and reported when their structure proves
 them. A private key must be a DER sequence whose nested lengths add up, or an
-OpenSSH key file; a signed token must have a JSON header that names its
+OpenSSH key file, and may begin anywhere in its run and go on over line breaks,
+also escaped or indented ones; a signed token must have a JSON header that names its
 algorithm and a JSON body.
 """
 
@@ -14,6 +15,7 @@ import base64
 import binascii
 import json
 import re
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -28,8 +30,12 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
 # A longest run under the least length can't hold a run that reaches it.
 ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
-ENCODED = re.compile(r"[A-Za-z0-9+/]{40,}(?:\r?\n[A-Za-z0-9+/]+)*={0,2}")
-HEX_DATA = re.compile(r"(?:[0-9A-Fa-f]{2}){24,}")
+BREAK = re.compile(r"(?:\\+[rn]|[\r\n])(?:\\+[rnt]|[\x20\t\r\n])*")
+ENCODED = re.compile(rf"[A-Za-z0-9+/]{{40,}}(?:{BREAK.pattern}[A-Za-z0-9+/]+)*={{0,2}}")
+HEX_DATA = re.compile(rf"[0-9A-Fa-f]{{48,}}(?:{BREAK.pattern}[0-9A-Fa-f]+)*")
+# How a DER sequence with a length of at most four bytes begins, and the OpenSSH mark.
+ENCODED_START = re.compile(r"M[A-I]|b3BlbnNzaC1rZXktdjEA")
+HEX_START = re.compile(r"30[0-8]|6f70656e7373682d6b65792d763100", re.IGNORECASE)
 SIGNED = re.compile(r"ey[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{2,}\.[A-Za-z0-9_-]*")
 
 OPENSSH = b"openssh-key-v1\0"
@@ -79,29 +85,53 @@ def _openssh_key_length(data: bytes) -> int | None:
     return at if at <= len(data) else None
 
 
-def _key_length(data: bytes) -> int | None:
-    return _der_key_length(data) or _openssh_key_length(data)
-
-
-def _encoded_key(text: str, start: int, end: int) -> int | None:
-    """Where the base64 key that starts at ``start`` ends; what follows it is ignored."""
-    if text[start] not in "Mb":  # the first characters of a DER sequence and of the OpenSSH mark
-        return None
-    letters = re.sub(r"[\r\n=]", "", text[start:end])
+def _from_base64(letters: str) -> bytes:
     if len(letters) % 4 == 1:
         letters = letters[:-1]
-    data = base64.b64decode(letters + "=" * (-len(letters) % 4))
-    size = _key_length(data)
-    if size is None:
-        return None
-    needed = -(-size * 8 // 6)
-    for at in range(start, end):
-        needed -= text[at] not in "\r\n"
-        if not needed:
-            while at + 1 < end and text[at + 1] == "=":
-                at += 1
-            return at + 1
-    return end
+    return base64.b64decode(letters + "=" * (-len(letters) % 4))
+
+
+def _from_hex(letters: str) -> bytes:
+    return bytes.fromhex(letters[:len(letters) // 2 * 2])
+
+
+def _key_letters(letters: str, at: int, bits: int, decode: Callable[[str], bytes]) -> int | None:
+    """How many letters of ``bits`` bits the private key at ``at`` takes; None if there is none."""
+    head = decode(letters[at:at + 96 // bits])
+    if head[:1] == bytes([SEQUENCE]):
+        # All keys begin with a number, so most other places need no more than their head.
+        whole = _element(head, 0)
+        if not whole or head[whole[1]:whole[1] + 1] != bytes([INTEGER]):
+            return None
+        size = _der_key_length(decode(letters[at:at - (-whole[2] * 8 // bits)]))
+    else:
+        size = _openssh_key_length(decode(letters[at:]))
+    return size and -(-size * 8 // bits)
+
+
+def _encoded_keys(text: str, start: int, end: int, opening: re.Pattern, bits: int,
+                  decode: Callable[[str], bytes]) -> Iterator[tuple[int, int]]:
+    """(start, end) of all private keys in a run of encoded data, wherever they begin in it."""
+    letters = BREAK.sub("", text[start:end]).rstrip("=")
+
+    def place(index: int) -> int:
+        at = start
+        for gap in BREAK.finditer(text, start, end):
+            if index < gap.start() - at:
+                break
+            index -= gap.start() - at
+            at = gap.end()
+        return at + index
+
+    at = 0
+    while found := opening.search(letters, at):
+        at = found.start()
+        if size := _key_letters(letters, at, bits, decode):
+            last = place(at + size - 1) + 1
+            while last < end and text[last] == "=":
+                last += 1
+            yield place(at), last
+        at += size or 1
 
 
 def _part(text: str) -> object:
@@ -119,11 +149,9 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
     found += [("access", *m.span()) for m in ACCESS.finditer(text)]
     found += [("hex", *m.span()) for m in HEX.finditer(text)]
     for m in ENCODED.finditer(text):
-        if end := _encoded_key(text, *m.span()):
-            found.append(("key", m.start(), end))
+        found += [("key", *span) for span in _encoded_keys(text, *m.span(), ENCODED_START, 6, _from_base64)]
     for m in HEX_DATA.finditer(text):
-        if m[0][0] in "36" and (size := _key_length(bytes.fromhex(m[0]))):
-            found.append(("key", m.start(), m.start() + 2 * size))
+        found += [("key", *span) for span in _encoded_keys(text, *m.span(), HEX_START, 4, _from_hex)]
     for m in SIGNED.finditer(text):
         header, body, _ = m[0].split(".")
         if isinstance(names := _part(header), dict) and "alg" in names and isinstance(_part(body), dict):

@@ -188,3 +188,14 @@ def test_keys_are_found_in_escaped_indented_and_joined_runs():
     assert keys(f"path/{letters.rstrip('=')}\n{letters}") == [letters.rstrip("="), letters]
     assert keys("a" + der.hex()) == keys("ab" + der.hex()) == [der.hex()]
     assert secret_scan.redact('{"key": "\\n' + "\\n".join(lines) + '\\n"}') == '{"key": "\\n[secret]\\n"}'
+
+
+def test_likeness_sees_a_copy_between_other_ends():
+    draw = random.Random(7)
+    text = lambda size: "".join(draw.choices("abcdefgh é", k=size))
+    article, mark = text(4000), fingerprints.fingerprint
+    a, b = "A" + text(300) + article + text(200) + "A", "B" + text(150) + article + text(500) + "B"
+    assert 0.75 < fingerprints.likeness(mark(a), mark(b)) <= 4000 / len(b)
+    assert fingerprints.likeness(mark(a), mark(b)) == fingerprints.likeness(mark(b), mark(a))
+    assert fingerprints.likeness(mark(a), mark("B" + text(4000))) == 0
+    assert fingerprints.likeness(mark("x" * 5000), mark("y" + "x" * 4000 + "y")) <= 0.8

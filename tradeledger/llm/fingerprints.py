@@ -9,10 +9,17 @@ A fingerprint samples those arrays: a short mark for the prefixes and for the
 suffixes of a fixed series of lengths that grow by about a fifth. Equal marks
 mean equal prefixes, so a binary search over the marks of two fingerprints
 tells how much the texts share at either end, without the texts.
+
+What lies between is cut in spans where the characters themselves say so: after
+a window whose hash, taken from the same arrays, has its low bits zero. A
+passage is cut alike wherever it stands, so its spans have equal marks in both
+texts, whatever comes before or after.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
+from collections import Counter
 from functools import lru_cache
 
 import numpy as np
@@ -25,6 +32,10 @@ PRIMES = (2147483647, 2147483629)
 BASES = (911382323, 972663749)
 MARK = 4  # hexadecimal digits of a mark
 STEP = 2 ** 0.25
+WINDOW = 16
+SPAN = 128  # a window in so many ends a span
+LEAST_SPAN = 32
+INVERSE = pow(BASES[0], -1, PRIMES[0])
 
 
 class PrefixHashes:
@@ -35,7 +46,7 @@ class PrefixHashes:
         self.size = len(codes)
         self.sums = []
         for which, prime in enumerate(PRIMES):
-            terms = codes * _powers(which, self.size)[:self.size] % np.uint64(prime)
+            terms = codes * _powers(BASES[which], prime, self.size)[:self.size] % np.uint64(prime)
             sums = np.zeros(self.size + 1, np.uint64)
             np.cumsum(terms, out=sums[1:])  # under 2 ** 64 for texts under 2 ** 33 characters
             self.sums.append(sums % np.uint64(prime))
@@ -50,6 +61,11 @@ class PrefixHashes:
         shift = max(start, other_start)
         return self.span(start, length, shift) == other.span(other_start, length, shift)
 
+    def from_zero(self, starts: np.ndarray | slice, ends: np.ndarray | slice) -> np.ndarray:
+        """First hashes of many spans as if each began at 0."""
+        prime, sums = np.uint64(PRIMES[0]), self.sums[0]
+        return (sums[ends] + prime - sums[starts]) % prime * _powers(INVERSE, PRIMES[0], self.size + 1)[starts] % prime
+
     def common_extension(self, start: int, other: PrefixHashes, other_start: int) -> int:
         """Length of the longest equal spans that begin at the two positions."""
         low, high = 0, min(self.size - start, other.size - other_start)
@@ -65,13 +81,12 @@ class PrefixHashes:
 _known_powers: dict[int, np.ndarray] = {}
 
 
-def _powers(which: int, size: int) -> np.ndarray:
+def _powers(base: int, prime: int, size: int) -> np.ndarray:
     """At least ``size`` powers of a base; doubled when a longer text comes."""
-    known = _known_powers.get(which, np.ones(1, np.uint64))
-    prime, base = PRIMES[which], BASES[which]
+    known = _known_powers.get(base, np.ones(1, np.uint64))
     while len(known) < size:
         known = np.concatenate([known, known * np.uint64(pow(base, len(known), prime)) % np.uint64(prime)])
-    _known_powers[which] = known
+    _known_powers[base] = known
     return known
 
 
@@ -93,8 +108,28 @@ def _shifts(size: int) -> np.ndarray:
     return np.array([pow(inverse, size - length, prime) for length in mark_lengths(size)], np.uint64)
 
 
+def _mixed(hashes: np.ndarray, bits: int) -> np.ndarray:
+    return (hashes * np.uint64(0x9E3779B1)) >> np.uint64(40 - bits) & np.uint64((1 << bits) - 1)
+
+
+def _span_marks(hashes: PrefixHashes) -> str:
+    """Mark and length of every content-defined span, in order."""
+    count = max(0, hashes.size - WINDOW + 1)
+    windows = _mixed(hashes.from_zero(slice(0, count), slice(WINDOW, WINDOW + count)), 16)
+    ends = (np.flatnonzero(windows & np.uint64(SPAN - 1) == 0) + WINDOW).tolist()
+    cuts, at = [0], bisect_left(ends, LEAST_SPAN)
+    while at < len(ends):
+        cuts.append(ends[at])
+        at = bisect_left(ends, cuts[-1] + LEAST_SPAN, at)
+    if cuts[-1] < hashes.size:
+        cuts.append(hashes.size)
+    places = np.array(cuts, np.int64)
+    marks = _mixed(hashes.from_zero(places[:-1], places[1:]), 24).tolist()
+    return ".".join(f"{mark:06x}{size:x}" for mark, size in zip(marks, np.diff(places).tolist()))
+
+
 def fingerprint(text: str | None) -> str:
-    """``length-hash-prefix marks-suffix marks``; null counts as empty.
+    """``length-hash-prefix marks-suffix marks-span marks``; null counts as empty.
 
     Equal texts have equal fingerprints. The hash covers the whole text.
     """
@@ -104,10 +139,10 @@ def fingerprint(text: str | None) -> str:
     prime = np.uint64(PRIMES[0])
     prefixes = sums[lengths]
     suffixes = (sums[size] + prime - sums[size - lengths]) % prime * _shifts(size) % prime
-    marks = ["".join(f"{x:04x}" for x in ((part * np.uint64(0x9E3779B1)) >> np.uint64(24) & np.uint64(0xFFFF)).tolist())
+    marks = ["".join(f"{x:04x}" for x in _mixed(part, 16).tolist())
              for part in (prefixes, suffixes)]
     whole = int(sums[size]) << 31 | int(hashes.sums[1][size])
-    return f"{size:x}-{whole:016x}-{marks[0]}-{marks[1]}"
+    return f"{size:x}-{whole:016x}-{marks[0]}-{marks[1]}-{_span_marks(hashes)}"
 
 
 def _shared(a: str, b: str) -> int:
@@ -122,18 +157,34 @@ def _shared(a: str, b: str) -> int:
     return low
 
 
+def _covered(spans: list[str], others: list[str], head: int, tail: int, size: int) -> int:
+    """Characters of a text in its shared ends and in those of its ``spans`` that are among ``others``."""
+    left, at, total = Counter(others), 0, head + tail
+    for span in spans:
+        end = at + int(span[6:], 16)
+        if left[span]:
+            left[span] -= 1
+            total += max(0, min(end, size - tail) - max(at, head))
+        at = end
+    return total
+
+
 def likeness(a: str, b: str) -> float:
-    """Share of the longer text that two texts have in common at their ends, 0 to 1.
+    """Share of the longer text that two texts have in common, 0 to 1.
 
-    Both are given by their fingerprints. The share is rounded down to the
-    marked lengths; only equal fingerprints have the likeness 1.
+    Both are given by their fingerprints. What they share at their ends is
+    rounded down to the marked lengths, and between them to whole spans; only
+    equal fingerprints have the likeness 1.
     """
     if a == b:
         return 1.0
-    (size_a, _, *marks_a), (size_b, _, *marks_b) = a.split("-"), b.split("-")
-    longest, shortest = sorted((int(size_a, 16), int(size_b, 16)), reverse=True)
+    (size_a, _, *marks_a, spans_a), (size_b, _, *marks_b, spans_b) = a.split("-"), b.split("-")
+    size_a, size_b = int(size_a, 16), int(size_b, 16)
+    longest, shortest = max(size_a, size_b), min(size_a, size_b)
     lengths = (0, *mark_lengths(shortest))
-    common = sum(lengths[_shared(x, y)] for x, y in zip(marks_a, marks_b))
+    head, tail = (lengths[_shared(x, y)] for x, y in zip(marks_a, marks_b))
+    own, others = (spans.split(".") if spans else [] for spans in (spans_a, spans_b))
+    common = min(_covered(own, others, head, tail, size_a), _covered(others, own, head, tail, size_b))
     return min(common, shortest, longest - 1) / longest if longest else 0.0
 
 

@@ -73,7 +73,7 @@ def test_groups_and_kept_documents(spark):
     groups = {(r.id, r.component_id) for r in simhash.near_duplicate_groups(docs, "id", "text").collect()}
     assert groups == {(5, 3), (3, 3), (9, 8), (8, 8), (1, 1), (None, 3)}
     kept = simhash.keep_one_of_each_group(docs, "id", "text").collect()
-    assert sorted(r.id for r in kept if r.id is not None) == [1, 1, 3, 8]
+    assert sorted(r.id for r in kept) == [1, 3, 8]
     assert simhash.near_duplicate_groups(docs.limit(0), "id", "text").count() == 0
 
 
@@ -199,3 +199,11 @@ def test_likeness_sees_a_copy_between_other_ends():
     assert fingerprints.likeness(mark(a), mark(b)) == fingerprints.likeness(mark(b), mark(a))
     assert fingerprints.likeness(mark(a), mark("B" + text(4000))) == 0
     assert fingerprints.likeness(mark("x" * 5000), mark("y" + "x" * 4000 + "y")) <= 0.8
+
+
+def test_one_row_stays_of_each_group_whatever_the_ids(spark):
+    rows = [(1, "one text that comes twice"), (1, "one text that comes twice"), (None, "a second text without any id"),
+            (None, "a second text without any id"), (None, "third words nobody else has"), (2, "one text that comes twice"),
+            (2, "the fourth stands under a taken number"), (1, "a fifth thing also named one")]
+    kept = simhash.keep_one_of_each_group(spark.createDataFrame(rows, "id long, text string"), "id", "text").collect()
+    assert sorted(map(tuple, kept), key=str) == sorted(set(rows) - {rows[5]}, key=str)

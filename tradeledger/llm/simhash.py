@@ -85,6 +85,19 @@ def near_pairs(fingerprints: DataFrame) -> DataFrame:
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
+def _grouped(docs: DataFrame, id_col: str, text_col: str, words: int) -> DataFrame:
+    """(id, fingerprint, component_id, root) for every row; each group has its own root."""
+    marked = store_table(docs.select(F.col(id_col).alias("id"),
+                                     fingerprint(text_col, words).alias("fingerprint")), "simhash")
+    first = store_table(marked.groupBy("fingerprint").agg(F.min("id").alias("first_id")), "simhash")
+    roots = connected_components(near_pairs(first))
+    rooted = first.join(roots, first["fingerprint"] == roots["node"], "left").select(
+        "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root"))
+    names = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    groups = rooted.join(names, "root").select("fingerprint", "component_id", "root")
+    return marked.join(groups, "fingerprint").select("id", "fingerprint", "component_id", "root")
+
+
 def near_duplicate_groups(docs: DataFrame, id_col: str, text_col: str,
                           words: int = SHINGLE_WORDS) -> DataFrame:
     """(id, fingerprint, component_id): the group of every row of ``docs``.
@@ -94,19 +107,24 @@ def near_duplicate_groups(docs: DataFrame, id_col: str, text_col: str,
     are linked like any others. A null id never names a group unless all of
     its ids are null. Repeated rows stay repeated.
     """
-    marked = store_table(docs.select(F.col(id_col).alias("id"),
-                                     fingerprint(text_col, words).alias("fingerprint")), "simhash")
-    first = store_table(marked.groupBy("fingerprint").agg(F.min("id").alias("first_id")), "simhash")
-    roots = connected_components(near_pairs(first))
-    rooted = first.join(roots, first["fingerprint"] == roots["node"], "left").select(
-        "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root"))
-    names = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    groups = rooted.join(names, "root").select("fingerprint", "component_id")
-    return marked.join(groups, "fingerprint").select("id", "fingerprint", "component_id")
+    return _grouped(docs, id_col, text_col, words).drop("root")
 
 
 def keep_one_of_each_group(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """The rows of ``docs`` that name their group; of repeated rows with that id, all stay."""
-    groups = near_duplicate_groups(docs, id_col, text_col)
-    copies = groups.where("id <> component_id").select(F.col("id").alias("_copy"))
-    return docs.join(copies, docs[id_col] == copies["_copy"], "left_anti")
+    """Exactly one row of ``docs`` for each group: one with the smallest id, or without id if none has one.
+
+    An id that only one row has tells which row to keep. Other rows are told
+    apart by id and fingerprint, and one of those that agree in both is kept.
+    """
+    rows = store_table(_grouped(docs, id_col, text_col, SHINGLE_WORDS), "simhash")
+    first = store_table(rows.groupBy("root").agg(F.min(F.struct(
+        F.col("id").isNull().alias("nameless"), "id", "fingerprint")).alias("first")).select(
+        F.col("first.id").alias("_id"), F.col("first.fingerprint").alias("_first")), "simhash")
+    shared = store_table(rows.groupBy(F.col("id").alias("_shared")).count().where(
+        "_shared is null or count > 1").select("_shared"), "simhash")
+    alone = first.join(shared, F.col("_id").eqNullSafe(F.col("_shared")), "left_anti")
+    unclear = docs.join(shared, docs[id_col].eqNullSafe(shared["_shared"]), "left_semi").withColumn(
+        "_print", fingerprint(text_col))
+    chosen = unclear.join(first, unclear[id_col].eqNullSafe(first["_id"]) & (F.col("_print") == F.col("_first")), "left_semi")
+    return docs.join(alone, docs[id_col] == alone["_id"], "left_semi").union(
+        chosen.dropDuplicates([id_col, "_print"]).drop("_print"))

@@ -207,3 +207,13 @@ def test_one_row_stays_of_each_group_whatever_the_ids(spark):
             (2, "the fourth stands under a taken number"), (1, "a fifth thing also named one")]
     kept = simhash.keep_one_of_each_group(spark.createDataFrame(rows, "id long, text string"), "id", "text").collect()
     assert sorted(map(tuple, kept), key=str) == sorted(set(rows) - {rows[5]}, key=str)
+
+
+def test_quality_line_covers_all_labels(spark):
+    draw = random.Random(8)
+    texts = [" ".join(draw.choices(["and", "river", "STONE", "12", "!!"], k=50)) for _ in range(400)]
+    rows = [(k, text, int(text.count("!!") < 9)) for k, text in enumerate(texts)]
+    df = spark.createDataFrame(rows, "id long, text string, good int").coalesce(1)
+    ranker = quality.learn(df.select("id", "text"), df.select("id", "good"), "id", "text", "good", sample_rows=40)
+    totals = np.array([quality.features(text) for text in texts]) @ np.array(ranker.weights)
+    assert abs(int((totals < ranker.line).sum()) - sum(1 - good for *_, good in rows)) <= 1

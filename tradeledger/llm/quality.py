@@ -12,7 +12,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 THRESHOLD = 0.7
 SAMPLE_ROWS = 20_000
 PAIRS_PER_TEXT = 8
+LINE_ACCURACY = 100_000  # ranks are off by at most one in so many
 
 # Byte classes; each gives its share of all bytes as a feature.
 CLASSES = {
@@ -79,10 +80,14 @@ class Ranker:
     weights: tuple[float, ...]
     line: float
 
+    def total(self, measured: Column) -> Column:
+        """The weighted sum of the features, which ``line`` is compared with."""
+        terms = [F.get(measured, k) * w for k, w in enumerate(self.weights)]
+        return sum(terms[1:], terms[0])
+
     def score(self, measured: Column) -> Column:
         """0 to 1, rising with quality; at least ``THRESHOLD`` exactly for good texts."""
-        terms = [F.get(measured, k) * w for k, w in enumerate(self.weights)]
-        total = sum(terms[1:], terms[0]) - self.line + math.log(THRESHOLD / (1 - THRESHOLD))
+        total = self.total(measured) - self.line + math.log(THRESHOLD / (1 - THRESHOLD))
         return 1 / (1 + F.exp(-total))
 
 
@@ -121,16 +126,23 @@ def learn(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, label_
           sample_rows: int = SAMPLE_ROWS) -> Ranker:
     """Fit a ranker on labelled rows of ``docs``.
 
-    At most ``sample_rows`` labels are used, those with the smallest hash of
-    their id, so the driver holds that many feature rows at most. Labels other
+    The weights come from at most ``sample_rows`` labels, those with the
+    smallest hash of their id, so the driver holds that many feature rows at
+    most. The line is drawn over the scores of all labelled texts. Labels other
     than 0 and 1, and those without a document, are left out.
     """
-    chosen = labels.where(F.col(label_col).isin(0, 1)).select(
-        F.col(id_col).alias("_id"), F.col(label_col).alias("_good")).orderBy(
-        F.xxhash64("_id"), "_id", "_good").limit(sample_rows)
-    rows = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text")).join(
-        F.broadcast(chosen), "_id")
+    usable = labels.where(F.col(label_col).isin(0, 1)).select(
+        F.col(id_col).alias("_id"), F.col(label_col).alias("_good"))
+    chosen = usable.orderBy(F.xxhash64("_id"), "_id", "_good").limit(sample_rows)
+    texts = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"))
+    rows = texts.join(F.broadcast(chosen), "_id")
     found = rows.select("_id", "_good", feature_column("_text").alias("f")).toPandas().sort_values(
         ["_id", "_good"], kind="stable")
     table = np.array(found["f"].tolist(), float).reshape(-1, len(FEATURES))
-    return fit(table, found["_good"].to_numpy(int))
+    ranker = fit(table, found["_good"].to_numpy(int))
+    if not any(ranker.weights) or usable.count() <= sample_rows:
+        return ranker
+    labelled = texts.join(usable, "_id")
+    poor = labelled.agg(F.avg(1 - F.col("_good"))).first()[0]
+    scored = labelled.select(feature_column("_text").alias("f")).select(ranker.total(F.col("f")).alias("total"))
+    return replace(ranker, line=scored.agg(F.percentile_approx("total", float(poor), LINE_ACCURACY)).first()[0])

@@ -10,7 +10,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradeledger.llm import bpe, mixing, quality, repeats, secret_scan, shards, simhash, url_rules, vector_links
+from tradeledger.llm import (bpe, lexical_search, mixing, pivot_search, quality, repeats, secret_scan, shards, simhash,
+                             url_rules, vector_links)
 from tradeledger.llm.url_rules import ALLOW, BLOCK, Rule
 from tradeledger.session import store_table
 
@@ -125,3 +126,16 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     return docs.select("doc_id", *[count(kind).alias(f"n_{kind}") for kind in secret_scan.PLAIN],
                        F.sha2(joined(plain).cast("binary"), 256).alias("base_sha256"),
                        joined(F.col("found")).alias("spans"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 embeddings with the largest inner product with every twentieth one, in 64ths."""
+    scaled = F.transform("embedding", lambda x: F.when(F.abs(x) < float("inf"), F.floor(x.cast("double") * 64)))
+    found = pivot_search.top_products(_table(spark, data_dir, "embeddings"), "vec_id", scaled, F.col("vec_id") % 20 == 0, 20)
+    return found.withColumnRenamed("id", "vec_id")
+
+
+def best_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 10 documents that match each benchmark item best."""
+    return lexical_search.ranked_documents(
+        _table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"), 10)

@@ -129,7 +129,8 @@ def ranked_documents(docs: DataFrame, items: DataFrame, k: int, doc_id: str = "d
     spark = docs.sparkSession
     asked = term_counts(items, item_id, item_text).where("id is not null").select(F.col("id").alias("item_id"), "term").distinct()
     asked = store_table(asked, "item_terms")
-    wanted = asked.select("term").union(spark.createDataFrame([(ALL_TERMS,)], "term binary")).distinct()
+    # A table of known size: the planner sends it to the documents' tasks if it is small.
+    wanted = store_table(asked.select("term").union(spark.range(1).select(F.lit(ALL_TERMS))).distinct(), "wanted")
     postings = store_table(term_counts(docs, doc_id, text).where("id is not null").join(wanted, "term"), "postings")
     whole = postings.where(F.col("term") == F.lit(ALL_TERMS)).agg(F.count("id").alias("docs"), F.sum("n").alias("terms")).first()
 
@@ -138,7 +139,8 @@ def ranked_documents(docs: DataFrame, items: DataFrame, k: int, doc_id: str = "d
     blocks = whole.docs // BLOCK + 1
     length = F.expr(f"10 + (90 * n * {whole.docs}L) div {whole.terms or 1}L")
     points = F.expr("weight * ((1000000000 * tf) div (1000 * tf + 8 * length))")
-    owned = weights.join(asked.join(bundled.select("item_id", "bundle"), "item_id").select("term", "bundle").distinct(), "term")
+    asking = asked.join(bundled.select("item_id", "bundle"), "item_id").select("term", "bundle").distinct()
+    owned = store_table(weights.join(asking, "term"), "owned_terms")
     scored = postings.withColumn("length", length).join(owned, "term").select(
         "bundle", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int").alias("block"), "stage", "term_no",
         F.col("id").alias("doc_id"), points.alias("points"))

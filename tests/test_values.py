@@ -9,8 +9,7 @@ from tradeledger.jobs import ingest, streams
 from tradeledger.operators.history import fill_scan
 from tradeledger.operators.valuation import ledger_order
 from tradeledger.plans.export import conform_to_header, derive_columns, read_sheets, render_ledger, write_sheets
-from tradeledger.plans.refresh import recent_and_history
-from tradeledger.config import LedgerConfig
+from tradeledger.plans.refresh import keep_fills
 from tradeledger.session import new_work_dir
 from tradeledger.sources.fills import append_fills
 from tradeledger.sources.landed import read_landed
@@ -89,7 +88,7 @@ def test_latest_event_not_after_each_row(spark):
 
 def test_a_refresh_takes_only_recent_fills_and_one_row_per_symbol(spark):
     marks = spark.createDataFrame([(1, at(600))], "account_id long, resume_at timestamp")
-    recent, history = recent_and_history(golden_fills(spark), marks, "2024-02-01 00:00:00", LedgerConfig())
+    recent, history = keep_fills(golden_fills(spark), marks, "2024-02-01 00:00:00")
     assert sorted(r.seq for r in recent.collect()) == [5, 6, 7, 8]
     last = {r.symbol: r.last_old and r.last_old.price for r in history.collect()}
     assert last == {"AAA-USDT": 14.0, "BTC-USDT": 40000.0, "BBB-BTC": None}

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tradeledger.functions.timeutil import ts_lit, utc_times
@@ -13,6 +13,8 @@ from tradeledger.operators.cutting import fill_detail, summarize_trades
 from tradeledger.operators.pricing import prepare_fills, priced_fills, quote_currencies
 from tradeledger.operators.valuation import drop_quote_coins, mark_to_market, sort_trades, value_holdings
 from tradeledger.plans.ledger import TRADE_COLUMNS
+from tradeledger.plans.store import LedgerStore
+from tradeledger.plans.upkeep import refresh_stored
 from tradeledger.session import ensure_utc, new_work_dir, remove_own_dir, store_table
 from tradeledger.sources.fills import TRADE_FILL_COLUMNS, delivered_fills, one_delivery
 from tradeledger.sources.landed import Landed
@@ -58,6 +60,11 @@ class LedgerInputs:
         while self._scratch:
             remove_own_dir(self.spark, self._scratch.pop())
 
+    def landed_by(self, time) -> tuple[DataFrame, DataFrame]:
+        """The fill records and price ticks that had landed by a time."""
+        return tuple(table.where(F.col("landed_at") <= ts_lit(time))
+                     for table in (self.landed.fill_records, self.landed.price_ticks))
+
     @cached_property
     def delivered(self) -> DataFrame:
         """Every delivery of every fill, typed; copies are not removed."""
@@ -126,20 +133,18 @@ class LedgerInputs:
                            self.spark, "trade_ledger")
 
 
-def visible_inputs(inp: LedgerInputs, as_of) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Fill deliveries, balances and prices as they had landed by ``as_of``.
+def refresh_version(inp: LedgerInputs, store: LedgerStore, head: Row | None, ledger: DataFrame,
+                    landed_only: bool = False) -> DataFrame:
+    """Refresh ``ledger``, which comes from the version ``head``, at ``inp.as_of`` and commit it to ``store``.
 
-    Record fills count once landed; page fills always count; price ticks count
-    once landed.
+    With ``landed_only`` the refresh sees what had landed by then: records and
+    price ticks that landed later are left out; page fills always count.
     """
     landed = inp.landed
-    cutoff = ts_lit(as_of)
-    records = landed.fill_records.where(F.col("landed_at") <= cutoff)
-    ticks = landed.price_ticks.where(F.col("landed_at") <= cutoff)
-    return (delivered_fills(records, landed.fill_pages), balances_at(inp.wallets, as_of),
-            price_asof(ticks, as_of))
-
-
-def one_trade_fill(delivered: DataFrame) -> DataFrame:
-    """Each delivered fill once, with what trades need."""
-    return one_delivery(delivered, TRADE_FILL_COLUMNS)
+    records, ticks = landed.fill_records, landed.price_ticks
+    if landed_only:
+        records, ticks = inp.landed_by(inp.as_of)
+    refreshed = refresh_stored(store, head, ledger, records, landed.fill_pages, inp.balances,
+                               price_asof(ticks, inp.as_of), inp.as_of, inp.cfg, inp.persist)
+    inp.remove_scratch()
+    return refreshed

@@ -10,6 +10,7 @@ from tradeledger.operators.history import fill_scan as _fill_scan
 from tradeledger.operators.history import history_start as _history_start
 from tradeledger.session import ensure_utc
 from tradeledger.sources import fills as F_
+from tradeledger.sources import sheets
 from tradeledger.sources.landed import Landed
 from tradeledger.sources.prices import price_asof as _price_asof
 from tradeledger.sources.prices import price_ingest as _price_ingest
@@ -88,3 +89,8 @@ def fill_scan(spark: SparkSession, data_dir: str, end=None, starts: DataFrame |
     inp = LedgerInputs(spark, data_dir, end)
     return _fill_scan(inp.fills, starts, inp.as_of).select(
         "account_id", "trade_id", "seq", "created_at", "symbol", "side", "price", "size")
+
+
+def sheet_range(spark: SparkSession, data_dir: str, columns: str = "A:H", header: bool = True) -> DataFrame:
+    """Any range of columns from every account's sheet, as text."""
+    return sheets.sheet_range(Landed(spark, data_dir).ledger_grid, columns, header)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tradeledger.functions.timeutil import utc_times
-from tradeledger.jobs.common import LedgerInputs, one_trade_fill
+from tradeledger.jobs.common import LedgerInputs, refresh_version
 from tradeledger.jobs.streams import ledger_stream
 from tradeledger.operators.valuation import ledger_order as _ledger_order
 from tradeledger.plans import export as X
@@ -40,21 +40,19 @@ def merge_ledger(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     return RF.merge_ledger(current, fresh, fresh.select("account_id"))
 
 
-def refresh_step(inp: LedgerInputs, ledger: DataFrame) -> DataFrame:
-    """One refresh of ``ledger`` at ``inp.as_of``, from everything that has landed."""
-    return RF.refresh_ledger(ledger, inp.delivered, inp.balances, inp.prices, inp.as_of, inp.cfg,
-                             persist=inp.persist, one_copy=one_trade_fill)
-
-
 def ledger_refresh(spark: SparkSession, data_dir: str, as_of=None,
                    store_dir: str | None = None) -> DataFrame:
-    """One incremental refresh of the imported ledger, committed as a new version."""
+    """One incremental refresh of the ledger, committed as a new version.
+
+    The ledger is the latest version in ``store_dir`` up to ``as_of``, and the
+    imported sheets if there is none. A version that a refresh wrote also
+    has its fills, so the next one reads only what has landed since.
+    """
     inp = LedgerInputs(spark, data_dir, as_of)
     store = LedgerStore(spark, store_dir or new_work_dir(spark, "ledger"))
-    current = inp.persist(imported_ledger(inp), "imported_ledger")
-    refreshed = store.commit(refresh_step(inp, current), inp.as_of)
-    inp.remove_scratch()
-    return refreshed
+    head = store.latest_upto(inp.as_of)
+    current = spark.read.parquet(head["path"]) if head else inp.persist(imported_ledger(inp), "imported_ledger")
+    return refresh_version(inp, store, head, current)
 
 
 def ledger_rebuild(spark: SparkSession, data_dir: str, as_of=None,
@@ -83,9 +81,7 @@ def ledger_replay(spark: SparkSession, data_dir: str, store_dir: str | None = No
     store = LedgerStore(spark, store_dir or new_work_dir(spark, "ledger"))
     ledger = RF.empty_ledger(spark)
     for snap in snapshot_times(base):
-        step = LedgerInputs(spark, data_dir, snap, base.cfg)
-        ledger = store.commit(refresh_step(step, ledger), snap)
-        step.remove_scratch()
+        ledger = refresh_version(LedgerInputs(spark, data_dir, snap, base.cfg), store, store.latest_upto(snap), ledger)
     return ledger
 
 

@@ -462,3 +462,11 @@ LEDGER_REBUILD_SQL = (f"WITH {TYPED_FILLS_CTE},{BALANCES_CTE},{PRICES_CTE},{DETA
                       "WHERE account_id NOT IN (SELECT account_id FROM f1)\n"
                       f"UNION ALL SELECT {_LEDGER_ROW}, CAST(NULL AS VARCHAR) AS notes, "
                       "'new' AS origin FROM ledger")
+
+# Every cell below the header row, as text; empty cells are NULL.
+SHEET_RANGE_SQL = """
+SELECT account_id, sheet_row, nullif(coin, '') AS coin, nullif(investment, '') AS investment, nullif(pnl, '') AS pnl,
+       nullif(open_time, '') AS open_time, nullif(close_time, '') AS close_time, nullif(return_pct, '') AS return_pct,
+       nullif(days_held, '') AS days_held, nullif(notes, '') AS notes
+FROM ledger_grid
+"""

@@ -6,11 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tradeledger.jobs.common import LedgerInputs, materialize, one_trade_fill, visible_inputs
+from tradeledger.jobs.common import LedgerInputs, materialize, refresh_version
 from tradeledger.plans import refresh as RF
+from tradeledger.plans.export import header_spec
+from tradeledger.plans.sheet_store import SheetStore
 from tradeledger.plans.store import LedgerStore
 from tradeledger.session import ensure_utc, new_work_dir
+from tradeledger.sources.fills import TRADE_FILL_COLUMNS, delivered_fills, one_delivery
 from tradeledger.sources.landed import table_path
+from tradeledger.sources.prices import price_asof
 from tradeledger.sources.sheets import ledger_import
 from tradeledger.streaming.fill_stream import FillSink, start_fill_stream
 from tradeledger.streaming.ledger_stream import start_ledger_stream
@@ -47,12 +51,7 @@ def ledger_stream(spark: SparkSession, data_dir: str, work_dir: str | None = Non
 
     def refresh(current: DataFrame, as_of) -> DataFrame:
         step = LedgerInputs(spark, data_dir, as_of, base.cfg)
-        fills, balances, prices = visible_inputs(step, as_of)
-        new = RF.refresh_ledger(current, fills, balances, prices, as_of, base.cfg,
-                                persist=step.persist, one_copy=one_trade_fill)
-        committed = store.commit(new, as_of)
-        step.remove_scratch()
-        return committed
+        return refresh_version(step, store, store.latest_before(as_of), current, landed_only=True)
 
     def initial() -> DataFrame:
         return RF.as_ledger_rows(ledger_import(base.landed.ledger_grid))
@@ -68,6 +67,43 @@ def ledger_stream(spark: SparkSession, data_dir: str, work_dir: str | None = Non
     return latest if latest is not None else initial()
 
 
+SHEET_OUTPUT = ["account_id", "sheet_row", "coin", "investment", "pnl", "open_time", "close_time", "notes"]
+
+
+def sheet_watch(spark: SparkSession, data_dir: str, work_dir: str | None = None, snapshots_path: str | None = None,
+                max_files_per_trigger: int | None = None, interval: str | None = None) -> DataFrame | StreamingQuery:
+    """Keep every account's trade sheet current and return the sheets last written.
+
+    Each new wallet snapshot starts a cycle: read the sheets last written, refresh
+    their trades from what has landed by then, and write all sheets anew. Notes
+    that users add to closed trades stay, unless an older snapshot lands after
+    them: the cycles since then are done again. With an ``interval`` the job goes
+    on looking for new snapshots and returns the running query.
+    """
+    base = LedgerInputs(spark, data_dir)
+    root = work_dir or new_work_dir(spark, "sheet_watch")
+    store = SheetStore(spark, f"{root}/sheets", header_spec(base.landed.ledger_columns))
+
+    def refresh(current: DataFrame, as_of) -> DataFrame:
+        step = LedgerInputs(spark, data_dir, as_of, base.cfg)
+        records, ticks = step.landed_by(as_of)
+        refreshed = store.commit(RF.refresh_ledger(
+            current, delivered_fills(records, step.landed.fill_pages), step.balances, price_asof(ticks, as_of), as_of,
+            base.cfg, persist=step.persist, one_copy=lambda fills: one_delivery(fills, TRADE_FILL_COLUMNS)), as_of)
+        step.remove_scratch()
+        return refreshed
+
+    initial = lambda: ledger_import(base.landed.ledger_grid)
+    query = start_ledger_stream(spark, snapshots_path or table_path(data_dir, "wallet_snapshots"), store, refresh, initial,
+                                f"{root}/checkpoint", available_now=interval is None, interval=interval or "15 minutes",
+                                max_files_per_trigger=max_files_per_trigger)
+    if interval:
+        return query
+    query.awaitTermination()
+    latest = store.read_latest()
+    return (latest if latest is not None else initial()).select(*SHEET_OUTPUT)
+
+
 def streaming_revaluation(spark: SparkSession, data_dir: str, as_of=None,
                           work_dir: str | None = None,
                           max_files_per_trigger: int | None = None) -> DataFrame:

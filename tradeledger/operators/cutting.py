@@ -91,7 +91,7 @@ def number_trades(closed: DataFrame) -> DataFrame:
 
     A fill opens a trade when it is its coin's first or follows a close;
     ``trade_no`` counts opens so far. Running cash and quantity restart at each
-    trade. ``hold_ms`` is the time to the trade's next fill, at least 1 ms.
+    trade; ``cash_so_far`` is the cash also where a fill has none. ``hold_ms`` is the time to the trade's next fill, at least 1 ms.
     """
     w = _bucket_window()
     # Opens after a close inside the bucket; the bucket's first fill is decided
@@ -129,6 +129,7 @@ def number_trades(closed: DataFrame) -> DataFrame:
         "is_open": F.when(F.col("_first_in_bucket"), first_open_here).otherwise(F.col("_open_rest")),
         "trade_no": (F.col("_opens_before") + first_open_here.cast("long")
                      + F.col("_opens_run")).cast("long"),
+        "cash_so_far": F.col("_c_run") + carried("_carry_c"),
         "trade_cash": F.when(F.col("cash_flow").isNotNull(), F.col("_c_run") + carried("_carry_c")),
         "trade_qty": F.when(F.col("qty").isNotNull(), F.col("_q_run") + carried("_carry_q")),
         "hold_ms": F.greatest(gap, F.lit(1)).cast("long"),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -86,25 +87,37 @@ SHEET_CSV = {"header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTraili
              "escape": '"', "lineSep": "\n"}
 
 
-def read_sheets(spark: SparkSession, path: str) -> DataFrame:
-    """The cells of written sheets as text; missing cells are NULL."""
-    return spark.read.options(**SHEET_CSV).option("multiLine", "true").option("nullValue", "\u0000").csv(path)
+def read_sheets(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
+    """The cells of written sheets as text, named by their header; missing cells are NULL.
+
+    A folder without any sheet gives an empty table with ``columns``.
+    """
+    reader = spark.read.options(**SHEET_CSV).option("multiLine", "true").option("nullValue", "\u0000")
+    try:
+        return reader.csv(path)
+    except AnalysisException as error:
+        if columns is None or error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return spark.createDataFrame([], ", ".join(f"`{c}` string" for c in columns))
+
+
+def put_sheets(rows: DataFrame, path: str) -> None:
+    """Write sheet rows as CSV, a very large sheet by several tasks and each file in sheet order."""
+    (rows.repartitionByRange("account_id", "sheet_row").sortWithinPartitions("account_id", "sheet_row")
+     .write.options(**SHEET_CSV).csv(path))
 
 
 def write_sheets(spark: SparkSession, rows: DataFrame, header: list[dict], path: str) -> DataFrame:
     """Write sheet rows as CSV and report what was written.
 
-    NULL cells are written as missing; '' stays an empty quoted cell. Rows are
-    range-partitioned on (account_id, sheet_row), so a very large sheet spreads
-    over several tasks and each file holds consecutive rows. The report is read
+    NULL cells are written as missing; '' stays an empty quoted cell. The report is read
     back from the files: rows, header columns and non-null cells per account.
     """
     names = [h["name"] for h in header]
-    (rows.repartitionByRange("account_id", "sheet_row").sortWithinPartitions("account_id", "sheet_row")
-     .write.options(**SHEET_CSV).csv(path))
+    put_sheets(rows, path)
     # A missing cell reads as NULL and a written empty cell ("") as ''; the
     # NUL null marker never occurs in a sheet, so only missing cells are NULL.
-    back = read_sheets(spark, path)
+    back = read_sheets(spark, path, names)
     cells = sum((F.col(n).isNotNull().cast("long") for n in names), F.lit(0).cast("long"))
     return back.groupBy(F.col("account_id").cast("long").alias("account_id")).agg(
         F.count(F.lit(1)).alias("rows"), F.lit(len(names)).alias("columns"),

@@ -4,13 +4,15 @@ A refresh resumes each account from its ledger: from the earlier of its
 latest recorded close and its first open trade. Only fills from there on are
 priced and cut into trades. Of the older ones one digest row per symbol is
 enough to know the last rates and the quote currencies, so a refresh prices
-exactly as a full recompute would. Closed
-ledger rows never change; open rows are replaced by their recomputed state.
+exactly as a full recompute would. Both are kept with the ledger, so the next
+refresh reads them and the fills that have landed since, never the history.
+Closed ledger rows never change; open rows are replaced by their recomputed state.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -86,27 +88,41 @@ def merge_ledger(ledger: DataFrame, recomputed: DataFrame, refreshed: DataFrame)
     return kept.unionByName(new)
 
 
-def recent_and_history(fills: DataFrame, marks: DataFrame, as_of, cfg: LedgerConfig
-                       ) -> tuple[DataFrame, DataFrame]:
-    """The fills from each account's resume point on, and a digest of its whole history.
+class KeptFills(NamedTuple):
+    """What a refresh keeps of the fills it has seen, so that the next one needs only new deliveries.
 
-    The digest has one row per (account_id, symbol) with ``last_old``: the
-    newest priced fill from before the resume point. Copies of fills are
-    harmless in it.
+    ``fills`` holds every delivery from each account's resume point on, and
+    ``history`` one row per (account_id, symbol) with ``last_old``, the newest
+    priced fill from before that point, and ``has_old``, whether there was any fill.
     """
-    dated = fills.where(F.col("created_at") < ts_lit(as_of)) if as_of is not None else fills
-    marked = join_spread(dated, marks.select("account_id", "resume_at"), ["account_id"], ["trade_id"])
-    recent = F.col("resume_at").isNull() | (F.col("created_at") >= F.col("resume_at"))
-    old_price = F.when(~recent & F.col("price").isNotNull(),
-                       F.struct("created_at", "seq", "trade_id", "price"))
-    history = marked.groupBy("account_id", "symbol").agg(F.max(old_price).alias("last_old"))
-    return marked.where(recent).drop("resume_at"), split_symbol(history)
 
+    fills: DataFrame
+    history: DataFrame
 
-def refresh_ledger(ledger: DataFrame, fills: DataFrame, balances: DataFrame, prices: DataFrame,
-                   as_of, cfg: LedgerConfig = LedgerConfig(), persist: Persist | None = None,
-                   one_copy: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-    """One incremental refresh of ``ledger`` at ``as_of``.
+
+def keep_fills(fills: DataFrame, marks: DataFrame, as_of=None, earlier: KeptFills | None = None) -> KeptFills:
+    """Add new deliveries to what was kept ``earlier``, and move on to the resume points of ``marks``.
+
+    Resume points never go back, so fills from before them are done with.
+    Fills at or after ``as_of`` are kept for later. Copies of fills are harmless.
+    """
+    if earlier:
+        fills = fills.select(*earlier.fills.columns).unionByName(earlier.fills)
+    marked = join_spread(fills, marks.select("account_id", "resume_at"), ["account_id"], ["trade_id"])
+    visible = F.col("created_at") < ts_lit(as_of) if as_of is not None else F.lit(True)
+    old = visible & F.coalesce(F.col("created_at") < F.col("resume_at"), F.lit(False))
+    old_price = F.when(old & F.col("price").isNotNull(), F.struct("created_at", "seq", "trade_id", "price"))
+    seen = marked.where(visible).select("account_id", "symbol", old_price.alias("last_old"), old.alias("has_old"))
+    if earlier:
+        seen = seen.union(earlier.history.select(*seen.columns))
+    history = seen.groupBy("account_id", "symbol").agg(F.max("last_old").alias("last_old"), F.bool_or("has_old").alias("has_old"))
+    return KeptFills(marked.where(~old).drop("resume_at"), history)
+
+
+def refresh_from_kept(ledger: DataFrame, kept: KeptFills, balances: DataFrame, prices: DataFrame, as_of,
+                      cfg: LedgerConfig = LedgerConfig(), persist: Persist | None = None,
+                      one_copy: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """One incremental refresh of ``ledger`` at ``as_of``; ``kept`` starts at its resume points.
 
     Per account, fills from its resume point up to ``as_of`` are cut into
     trades (all fills when it has no resume point). A recomputed trade is kept
@@ -114,16 +130,16 @@ def refresh_ledger(ledger: DataFrame, fills: DataFrame, balances: DataFrame, pri
     none), or opens at or after an open row the ledger holds for its coin; the
     last rule keeps a trade that was open and has since closed.
 
-    ``fills`` may hold repeated deliveries when ``one_copy`` removes them: it
-    is applied to the recent fills only, so the older ones are never shuffled.
+    The kept fills may hold repeated deliveries when ``one_copy`` removes them.
     """
     current = as_ledger_rows(ledger)
     marks = resume_point(current)
-    recent, history = recent_and_history(fills, marks, as_of, cfg)
+    recent = kept.fills.where(F.col("created_at") < ts_lit(as_of)) if as_of is not None else kept.fills
     if one_copy:
         recent = one_copy(recent)
     if persist:
-        recent, history = persist(recent, "recent_fills"), persist(history, "symbol_history")
+        recent = persist(recent, "recent_fills")
+    history = split_symbol(kept.history)
     earlier = (history.where((F.col("quote") == cfg.rate_anchor) & F.col("last_old").isNotNull())
                .groupBy("account_id", F.col("coin").alias("currency"))
                .agg(F.max("last_old").alias("_o"))
@@ -138,9 +154,19 @@ def refresh_ledger(ledger: DataFrame, fills: DataFrame, balances: DataFrame, pri
             | (F.col("_open_from").isNotNull() & (F.col("open_time") >= F.col("_open_from"))))
     by_trade = ["coin", "trade_no"]
     marked = join_spread(valued, marks.select("account_id", "latest_close"), ["account_id"], by_trade)
-    kept = (join_spread(marked, open_from, ["account_id", "coin"], by_trade).where(keep)
-            .select(*RECOMPUTED_COLUMNS))
-    return merge_ledger(current, kept, refreshed)
+    new = (join_spread(marked, open_from, ["account_id", "coin"], by_trade).where(keep)
+           .select(*RECOMPUTED_COLUMNS))
+    return merge_ledger(current, new, refreshed)
+
+
+def refresh_ledger(ledger: DataFrame, fills: DataFrame, balances: DataFrame, prices: DataFrame,
+                   as_of, cfg: LedgerConfig = LedgerConfig(), persist: Persist | None = None,
+                   one_copy: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """One refresh of ``ledger`` from its whole fill history (see ``refresh_from_kept``)."""
+    kept = keep_fills(fills, resume_point(as_ledger_rows(ledger)), as_of)
+    if persist:
+        kept = KeptFills(persist(kept.fills, "kept_fills"), persist(kept.history, "symbol_history"))
+    return refresh_from_kept(ledger, kept, balances, prices, as_of, cfg, persist, one_copy)
 
 
 def rebuild_ledger(ledger: DataFrame, trades: DataFrame, fills: DataFrame, as_of,

@@ -23,6 +23,10 @@ LOG_SCHEMA = T.StructType([
     T.StructField("as_of", T.TimestampType()),
     T.StructField("path", T.StringType()),
     T.StructField("committed_at", T.TimestampType()),
+    T.StructField("kept", T.StructType([
+        T.StructField("path", T.StringType()),
+        T.StructField("records_upto", T.LongType()),
+        T.StructField("pages_upto", T.LongType())])),
 ])
 
 
@@ -34,6 +38,12 @@ class LedgerStore:
         self.root = root.rstrip("/")
         self.log_path = f"{self.root}/_log"
 
+    def write(self, ledger: DataFrame, path: str) -> None:
+        ledger.write.parquet(path)
+
+    def read(self, path: str) -> DataFrame:
+        return self.spark.read.parquet(path)
+
     def log(self) -> DataFrame:
         try:
             return self.spark.read.schema(LOG_SCHEMA).json(self.log_path)
@@ -44,22 +54,33 @@ class LedgerStore:
         """The newest committed log row, or None."""
         return self.log().orderBy(F.desc("version")).limit(1).first()
 
+    def latest_upto(self, as_of):
+        """The newest version of the latest time that is not after ``as_of``, or None."""
+        return self.log().where(F.col("as_of") <= ts_lit(as_of)).orderBy(F.desc("as_of"), F.desc("version")).limit(1).first()
+
     def read_latest(self) -> DataFrame | None:
         head = self.latest()
-        return None if head is None else self.spark.read.parquet(head["path"])
+        return None if head is None else self.read(head["path"])
 
-    def before(self, as_of) -> DataFrame | None:
+    def latest_before(self, as_of):
         """The newest version of the latest time before ``as_of``, or None."""
-        head = self.log().where(F.col("as_of") < ts_lit(as_of)).orderBy(
-            F.desc("as_of"), F.desc("version")).limit(1).first()
-        return None if head is None else self.spark.read.parquet(head["path"])
+        return self.log().where(F.col("as_of") < ts_lit(as_of)).orderBy(F.desc("as_of"), F.desc("version")).limit(1).first()
 
-    def commit(self, ledger: DataFrame, as_of) -> DataFrame:
-        """Write ``ledger`` as the next version and return it as read back."""
+    def before(self, as_of) -> DataFrame | None:
+        """The ledger of ``latest_before``."""
+        head = self.latest_before(as_of)
+        return None if head is None else self.read(head["path"])
+
+    def commit(self, ledger: DataFrame, as_of, kept: tuple | None = None) -> DataFrame:
+        """Write ``ledger`` as the next version and return it as read back.
+
+        ``kept`` says where the fills for the next refresh lie and how far they
+        reach: (path, records_upto, pages_upto), times in epoch microseconds.
+        """
         head = self.latest()
         version = 1 if head is None else head["version"] + 1
         path = f"{self.root}/v{version:06d}-{uuid.uuid4().hex[:8]}"
-        ledger.write.parquet(path)
-        row = [(version, None if as_of is None else utc(as_of), path, dt.datetime.now())]
+        self.write(ledger, path)
+        row = [(version, None if as_of is None else utc(as_of), path, dt.datetime.now(), kept)]
         self.spark.createDataFrame(row, LOG_SCHEMA).coalesce(1).write.mode("append").json(self.log_path)
-        return self.spark.read.parquet(path)
+        return self.read(path)

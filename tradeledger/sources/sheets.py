@@ -32,3 +32,27 @@ def ledger_import(grid: DataFrame, template_row: bool = True) -> DataFrame:
         F.lit(None).cast("long").alias("open_seq"),
         sheet_time("close_time").alias("close_time"),
         "return_pct", "days_held", "notes")
+
+
+# The cells of a trade sheet's columns A, B and so on.
+SHEET_CELLS = ["coin", "investment", "pnl", "open_time", "close_time", "return_pct", "days_held", "notes"]
+
+
+def sheet_range(grid: DataFrame, columns: str = "A:H", header: bool = True) -> DataFrame:
+    """A range of columns of every account's sheet as plain text; empty cells are NULL.
+
+    With ``header`` the columns have the names in sheet row 1. Without it they
+    are named by letter, and row 1 is returned like the others.
+    """
+    first, last = (ord(letter) - ord("A") for letter in (columns[0], columns[-1]))
+    if not 0 <= first <= last < len(SHEET_CELLS):
+        raise ValueError(f"no such columns: {columns}")
+    names = {chr(ord("A") + at): SHEET_CELLS[at] for at in range(first, last + 1)}
+    place = [F.col("account_id").cast("long").alias("account_id"), F.col("sheet_row").cast("int").alias("sheet_row")]
+    cells = [F.when(F.col(name) != "", F.col(name)).alias(name if header else letter) for letter, name in names.items()]
+    rows = grid.select(*place, *cells)
+    if header:
+        return rows
+    titles = grid.select(place[0]).distinct().select(
+        "account_id", F.lit(1).alias("sheet_row"), *[F.lit(name).alias(letter) for letter, name in names.items()])
+    return titles.unionByName(rows)

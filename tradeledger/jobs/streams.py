@@ -7,18 +7,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tradeledger.jobs.common import LedgerInputs, materialize, refresh_version
+from tradeledger.operators.valuation import mark_to_market, value_holdings
 from tradeledger.plans import refresh as RF
 from tradeledger.plans.export import header_spec
+from tradeledger.plans.ledger import account_trades
 from tradeledger.plans.sheet_store import SheetStore
 from tradeledger.plans.store import LedgerStore
+from tradeledger.plans.upkeep import DELIVERED
 from tradeledger.session import ensure_utc, new_work_dir
 from tradeledger.sources.fills import TRADE_FILL_COLUMNS, delivered_fills, one_delivery
-from tradeledger.sources.landed import table_path
+from tradeledger.sources.landed import Landed, stream_reader, table_path
 from tradeledger.sources.prices import price_asof
+from tradeledger.sources.schemas import FILL_RECORDS
 from tradeledger.sources.sheets import ledger_import
 from tradeledger.streaming.fill_stream import FillSink, start_fill_stream
+from tradeledger.streaming.late_alerts import AlertSink
 from tradeledger.streaming.ledger_stream import start_ledger_stream
 from tradeledger.streaming.revaluation import revalue, start_revaluation_stream
+from tradeledger.streaming.trade_stream import TRADES, TradeTable
 
 PRICED = "currency string, usd_price double, priced_at timestamp"
 
@@ -67,6 +73,61 @@ def ledger_stream(spark: SparkSession, data_dir: str, work_dir: str | None = Non
     return latest if latest is not None else initial()
 
 
+def streaming_late_fill_alerts(spark: SparkSession, data_dir: str, work_dir: str | None = None,
+                               max_files_per_trigger: int | None = None, interval: str | None = None
+                               ) -> DataFrame | StreamingQuery:
+    """Raise one alert for each fill that lands after the refresh that covered its time.
+
+    Returns all alerts once the landed records are read. With an ``interval`` the
+    job goes on waiting for new ones and returns the running query.
+    """
+    ensure_utc(spark)
+    root = work_dir or new_work_dir(spark, "late_alerts")
+    sink = AlertSink(spark, f"{root}/alerts", Landed(spark, data_dir).wallet_snapshots)
+    query = start_fill_stream(spark, table_path(data_dir, "fill_records"), sink, f"{root}/checkpoint",
+                              available_now=interval is None, interval=interval or "1 minute",
+                              max_files_per_trigger=max_files_per_trigger)
+    if interval:
+        return query
+    query.awaitTermination()
+    return sink.table()
+
+
+def streaming_trades(spark: SparkSession, data_dir: str, as_of=None, work_dir: str | None = None,
+                     max_files_per_trigger: int | None = None, interval: str | None = None) -> DataFrame | StreamingQuery:
+    """Keep every account's trades at ``as_of`` current as fill records land.
+
+    Returns the trades once the landed records are read. With an ``interval`` the
+    job goes on waiting for new ones and returns the running query.
+    """
+    inp = LedgerInputs(spark, data_dir, as_of)
+    root = work_dir or new_work_dir(spark, "trade_stream")
+    balances, prices = materialize(inp.balances, spark, "balances"), materialize(inp.prices, spark, "prices")
+
+    def trades_of(deliveries: DataFrame) -> DataFrame:
+        fills = inp.persist(one_delivery(deliveries, TRADE_FILL_COLUMNS), "account_fills")
+        trades = account_trades(fills, balances, inp.as_of, inp.cfg, persist=inp.persist)
+        valued = mark_to_market(trades, value_holdings(trades, balances, prices))
+        return valued.select(*spark.createDataFrame([], TRADES).columns)
+
+    table = TradeTable(spark, f"{root}/trades", trades_of)
+    landed = inp.landed
+    table.start_with(delivered_fills(landed.fill_records.where("false"), landed.fill_pages).select(*DELIVERED))
+
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        table.add(delivered_fills(batch, landed.fill_pages.where("false")).select(*DELIVERED), batch_id)
+        inp.remove_scratch()
+
+    reader, load_path = stream_reader(spark, table_path(data_dir, "fill_records"), FILL_RECORDS, max_files_per_trigger)
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    query = reader.parquet(load_path).writeStream.foreachBatch(each_batch).option(
+        "checkpointLocation", f"{root}/checkpoint").trigger(**trigger).start()
+    if interval:
+        return query
+    query.awaitTermination()
+    return table.trades()
+
+
 SHEET_OUTPUT = ["account_id", "sheet_row", "coin", "investment", "pnl", "open_time", "close_time", "notes"]
 
 

@@ -17,38 +17,44 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from tradeledger.sources.fills import FILL_COLUMNS, fill_ingest
+from tradeledger.sources.fills import fill_ingest
 from tradeledger.sources.landed import stream_reader
 from tradeledger.sources.schemas import FILL_RECORDS, FILLS
 
 _BATCH_LOG = T.StructType([T.StructField("batch", T.LongType())])
-_STORED = T.StructType([*FILLS.fields, T.StructField("created_date", T.DateType()), *_BATCH_LOG.fields])
 
 
 class FillSink:
     """The typed fills table written by the stream, under ``root``."""
 
+    schema = FILLS
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
         self.data = f"{self.root}/data"
         self.log = f"{self.root}/_batches"
 
+    def rows(self, batch: DataFrame) -> DataFrame:
+        """What a batch of landed records adds, each fill once."""
+        return fill_ingest(batch)
+
     def _stored(self) -> DataFrame:
-        return self.spark.read.schema(_STORED).parquet(self.data)
+        stored = T.StructType([*self.schema.fields, T.StructField("created_date", T.DateType()), *_BATCH_LOG.fields])
+        return self.spark.read.schema(stored).parquet(self.data)
 
     def table(self) -> DataFrame:
-        """The committed typed fills."""
+        """The committed rows."""
         try:
             last = self.spark.read.schema(_BATCH_LOG).json(self.log).agg(F.max("batch")).first()[0]
         except AnalysisException:
             last = None
         if last is None:
-            return self.spark.createDataFrame([], FILLS)
-        return self._stored().where(F.col("batch") <= last).select(*FILL_COLUMNS)
+            return self.spark.createDataFrame([], self.schema)
+        return self._stored().where(F.col("batch") <= last).select(*self.schema.names)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        typed = fill_ingest(batch).withColumn("created_date", F.to_date("created_at"))
+        typed = self.rows(batch).withColumn("created_date", F.to_date("created_at"))
         if batch_id > 0:
             dates = [r[0] for r in typed.select("created_date").distinct().collect()]
             earlier = (F.col("batch") < batch_id) & F.col("created_date").isin(dates)

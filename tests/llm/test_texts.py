@@ -214,6 +214,12 @@ def test_quality_line_covers_all_labels(spark):
     texts = [" ".join(draw.choices(["and", "river", "STONE", "12", "!!"], k=50)) for _ in range(400)]
     rows = [(k, text, int(text.count("!!") < 9)) for k, text in enumerate(texts)]
     df = spark.createDataFrame(rows, "id long, text string, good int").coalesce(1)
-    ranker = quality.learn(df.select("id", "text"), df.select("id", "good"), "id", "text", "good", sample_rows=40)
+    ranker = quality.learn(quality.measure(df, "id", "text"), df.select("id", "good"), "id", "good", sample_rows=40)
     totals = np.array([quality.features(text) for text in texts]) @ np.array(ranker.weights)
     assert abs(int((totals < ranker.line).sum()) - sum(1 - good for *_, good in rows)) <= 1
+
+
+def test_columns_with_any_name_survive_near_dedup(spark):
+    rows = [(1, "the same five words here", "a", 3), (2, "the same five words here", "b", 4), (2, "another text with other words", "c", 5)]
+    docs = spark.createDataFrame(rows, "id long, text string, _first string, _print long")
+    assert sorted(map(tuple, simhash.keep_one_of_each_group(docs, "id", "text").collect())) == [rows[0], rows[2]]

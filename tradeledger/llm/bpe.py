@@ -35,7 +35,7 @@ PIECES = re.compile(rf"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 
 WORD_BITS = 8
 LOW_BITS = (1 << WORD_BITS) - 1
-CACHED_PIECES = 150_000
+CACHED_PIECES = 400_000
 CACHED_LENGTH = 48
 CHARS_AT_A_TIME = 1 << 21
 
@@ -156,7 +156,9 @@ class Codec:
     def _learn(self, pieces: set[str]) -> dict[str, bytes]:
         """Ids of pieces that were not looked up yet."""
         found = {piece: self.older[piece] for piece in pieces if piece in self.older}
-        parts = {piece: [part.encode() for part in PRE_TOKENS.findall(piece)]
+        # A piece of plain letters, with or without a space before it, is one pre-token.
+        plain = lambda piece: piece.isascii() and piece.removeprefix(" ").isalpha()
+        parts = {piece: [piece.encode()] if plain(piece) else [part.encode() for part in PRE_TOKENS.findall(piece)]
                  for piece in pieces if piece not in found}
         ranks = self.table.ranks
         new = list({part for each in parts.values() for part in each if part not in ranks})

@@ -86,18 +86,16 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2
 
 
-def quality_ranker(spark: SparkSession, docs: DataFrame, data_dir: str) -> quality.Ranker:
+def quality_ranker(spark: SparkSession, measured: DataFrame, data_dir: str) -> quality.Ranker:
     labels = _table(spark, data_dir, "labels").where(~held_out(F.col("doc_id")))
-    return quality.learn(docs, labels, "doc_id", "text", "quality")
+    return quality.learn(measured, labels, "doc_id", "quality")
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for quality, learning from the labels that are not held out."""
-    docs = _table(spark, data_dir, "documents")
-    ranker = quality_ranker(spark, docs, data_dir)
-    measured = docs.select("doc_id", quality.feature_column("text").alias("f"))
-    return measured.select("doc_id", held_out(F.col("doc_id")).alias("held_out"),
-                           ranker.score(F.col("f")).alias("score")).withColumn(
+    measured = quality.measure(_table(spark, data_dir, "documents"), "doc_id", "text")
+    score = quality_ranker(spark, measured, data_dir).score(F.col("f"))
+    return measured.select(F.col("id").alias("doc_id"), held_out(F.col("id")).alias("held_out"), score.alias("score")).withColumn(
         "predicted", (F.col("score") >= quality.THRESHOLD).cast("int"))
 
 

@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tradeledger.session import store_table
+
 THRESHOLD = 0.7
 SAMPLE_ROWS = 20_000
 PAIRS_PER_TEXT = 8
@@ -122,9 +124,13 @@ def fit(measured: np.ndarray, good: np.ndarray, seed: int = 0) -> Ranker:
     return Ranker(tuple(weights.tolist()), line)
 
 
-def learn(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, label_col: str,
-          sample_rows: int = SAMPLE_ROWS) -> Ranker:
-    """Fit a ranker on labelled rows of ``docs``.
+def measure(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """(id, f): the features of every text, written once."""
+    return store_table(docs.select(F.col(id_col).alias("id"), feature_column(text_col).alias("f")), "features")
+
+
+def learn(measured: DataFrame, labels: DataFrame, id_col: str, label_col: str, sample_rows: int = SAMPLE_ROWS) -> Ranker:
+    """Fit a ranker on the labelled rows of ``measured`` (see ``measure``).
 
     The weights come from at most ``sample_rows`` labels, those with the
     smallest hash of their id, so the driver holds that many feature rows at
@@ -132,17 +138,13 @@ def learn(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, label_
     than 0 and 1, and those without a document, are left out.
     """
     usable = labels.where(F.col(label_col).isin(0, 1)).select(
-        F.col(id_col).alias("_id"), F.col(label_col).alias("_good"))
-    chosen = usable.orderBy(F.xxhash64("_id"), "_id", "_good").limit(sample_rows)
-    texts = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"))
-    rows = texts.join(F.broadcast(chosen), "_id")
-    found = rows.select("_id", "_good", feature_column("_text").alias("f")).toPandas().sort_values(
-        ["_id", "_good"], kind="stable")
+        F.col(id_col).alias("id"), F.col(label_col).alias("good"))
+    chosen = usable.orderBy(F.xxhash64("id"), "id", "good").limit(sample_rows)
+    found = measured.join(F.broadcast(chosen), "id").toPandas().sort_values(["id", "good"], kind="stable")
     table = np.array(found["f"].tolist(), float).reshape(-1, len(FEATURES))
-    ranker = fit(table, found["_good"].to_numpy(int))
+    ranker = fit(table, found["good"].to_numpy(int))
     if not any(ranker.weights) or usable.count() <= sample_rows:
         return ranker
-    labelled = texts.join(usable, "_id")
-    poor = labelled.agg(F.avg(1 - F.col("_good"))).first()[0]
-    scored = labelled.select(feature_column("_text").alias("f")).select(ranker.total(F.col("f")).alias("total"))
-    return replace(ranker, line=scored.agg(F.percentile_approx("total", float(poor), LINE_ACCURACY)).first()[0])
+    labelled = measured.join(usable, "id").select("good", ranker.total(F.col("f")).alias("total"))
+    poor = labelled.agg(F.avg(1 - F.col("good"))).first()[0]
+    return replace(ranker, line=labelled.agg(F.percentile_approx("total", float(poor), LINE_ACCURACY)).first()[0])

@@ -122,9 +122,12 @@ def keep_one_of_each_group(docs: DataFrame, id_col: str, text_col: str) -> DataF
         F.col("first.id").alias("_id"), F.col("first.fingerprint").alias("_first")), "simhash")
     shared = store_table(rows.groupBy(F.col("id").alias("_shared")).count().where(
         "_shared is null or count > 1").select("_shared"), "simhash")
-    alone = first.join(shared, F.col("_id").eqNullSafe(F.col("_shared")), "left_anti")
-    unclear = docs.join(shared, docs[id_col].eqNullSafe(shared["_shared"]), "left_semi").withColumn(
-        "_print", fingerprint(text_col))
-    chosen = unclear.join(first, unclear[id_col].eqNullSafe(first["_id"]) & (F.col("_print") == F.col("_first")), "left_semi")
-    return docs.join(alone, docs[id_col] == alone["_id"], "left_semi").union(
-        chosen.dropDuplicates([id_col, "_print"]).drop("_print"))
+    # The ids grow with the documents, so they are never sent to every task: texts move once instead.
+    alone = first.join(shared, F.col("_id").eqNullSafe(F.col("_shared")), "left_anti").hint("merge")
+    # The documents travel as one column, so that no name of theirs can clash.
+    whole = docs.select(F.col(id_col).alias("id"), F.struct("*").alias("doc"))
+    kept = whole.join(alone, F.col("id") == F.col("_id"), "left_semi").select("doc")
+    unclear = store_table(whole.join(shared, F.col("id").eqNullSafe(F.col("_shared")), "left_semi"), "simhash").select(
+        "id", "doc", fingerprint(F.col("doc")[text_col]).alias("print"))
+    chosen = unclear.join(first, F.col("id").eqNullSafe(F.col("_id")) & (F.col("print") == F.col("_first")), "left_semi")
+    return kept.union(chosen.dropDuplicates(["id", "print"]).select("doc")).select("doc.*")

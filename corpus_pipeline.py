@@ -16,10 +16,11 @@ from tradeledger.session import store_table
 
 def drop_poor_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality ranker accepts."""
-    ranker = jobs.quality_ranker(spark, docs, data_dir)
-    score = ranker.score(F.col("_measured"))
-    return docs.withColumn("_measured", quality.feature_column("text")).where(
-        score >= quality.THRESHOLD).select(docs.columns)
+    jobs.small_batches(spark)
+    ranker = jobs.quality_ranker(spark, quality.measure(docs, "doc_id", "text"), data_dir)
+    # The documents travel as one column, so that no name of theirs can clash.
+    scored = docs.select(F.struct("*").alias("doc"), quality.feature_column("text").alias("f"))
+    return scored.where(ranker.score(F.col("f")) >= quality.THRESHOLD).select("doc.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -41,7 +42,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents with their token ids, packed as unsigned 32-bit integers."""
+    """The documents with their token ids, packed as unsigned 32-bit integers.
+
+    Columns named ``token_ids`` and ``n_tokens`` are replaced.
+    """
     jobs.small_batches(spark)
     ids = bpe.encode(spark, "text", jobs.rank_path())
     return docs.withColumn("token_ids", ids).withColumn(

@@ -223,3 +223,10 @@ def test_columns_with_any_name_survive_near_dedup(spark):
     rows = [(1, "the same five words here", "a", 3), (2, "the same five words here", "b", 4), (2, "another text with other words", "c", 5)]
     docs = spark.createDataFrame(rows, "id long, text string, _first string, _print long")
     assert sorted(map(tuple, simhash.keep_one_of_each_group(docs, "id", "text").collect())) == [rows[0], rows[2]]
+
+
+def test_signed_tokens_are_found_in_linear_time():
+    # The token is made up for the test: {"alg":"HS256"} and {"a":1}.
+    token = "eyJhbGciOiJIUzI1NiJ9.eyJhIjoxfQ.c2ln"
+    assert secret_scan.find_secrets(f"x.{token} hey")[0] == ("signed", 2, 2 + len(token))
+    assert secret_scan.find_secrets("hey" * 1_000_000) == []

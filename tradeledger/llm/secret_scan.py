@@ -36,7 +36,9 @@ HEX_DATA = re.compile(rf"[0-9A-Fa-f]{{48,}}(?:{BREAK.pattern}[0-9A-Fa-f]+)*")
 # How a DER sequence with a length of at most four bytes begins, and the OpenSSH mark.
 ENCODED_START = re.compile(r"M[A-I]|b3BlbnNzaC1rZXktdjEA")
 HEX_START = re.compile(r"30[0-8]|6f70656e7373682d6b65792d763100", re.IGNORECASE)
-SIGNED = re.compile(r"ey[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{2,}\.[A-Za-z0-9_-]*")
+# Looked for only in runs that are followed by two dots, so that a long run is read once.
+SIGNED = re.compile(r"(?<![A-Za-z0-9_-])(?=[A-Za-z0-9_-]++\.[A-Za-z0-9_-]{2,}\.)[A-Za-z0-9_-]*?"
+                    r"(ey[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{2,}\.[A-Za-z0-9_-]*)")
 
 OPENSSH = b"openssh-key-v1\0"
 INTEGER, OCTETS, SEQUENCE = 0x02, 0x04, 0x30
@@ -153,9 +155,9 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
     for m in HEX_DATA.finditer(text):
         found += [("key", *span) for span in _encoded_keys(text, *m.span(), HEX_START, 4, _from_hex)]
     for m in SIGNED.finditer(text):
-        header, body, _ = m[0].split(".")
+        header, body, _ = m[1].split(".")
         if isinstance(names := _part(header), dict) and "alg" in names and isinstance(_part(body), dict):
-            found.append(("signed", *m.span()))
+            found.append(("signed", *m.span(1)))
     return sorted(found, key=lambda span: (span[1], KINDS.index(span[0])))
 
 

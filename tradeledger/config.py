@@ -13,6 +13,10 @@ DEFAULT_DUST_USD = 1.0
 # Width of the time buckets that split one coin's history across tasks.
 DEFAULT_BUCKET_MS = 7 * 24 * 3_600_000
 
+# The time up to which jobs report unless they are given another: the end of the
+# last closed quarter. It is fixed, so that newly landed data doesn't move reports.
+DEFAULT_AS_OF = "2024-04-01 00:00:00"
+
 
 @dataclass(frozen=True)
 class LedgerConfig:

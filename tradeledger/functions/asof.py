@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradeledger.functions.scan import BEFORE, RUNNING
+from tradeledger.functions.scan import BEFORE
 from tradeledger.functions.timeutil import millis
 
 # Largest lookup table that is broadcast to every task; beyond it, a shuffle join.
@@ -50,21 +50,17 @@ def latest_before(rows: DataFrame, events: DataFrame, key: str, at: str, out: st
     """Add ``out``: the value of the latest event of the row's ``key`` that is not after ``at``.
 
     ``events`` has the columns ``key``, ``at`` and ``value`` (never NULL), one row
-    per key and time. Rows and events of a key are scanned together in time
-    buckets, and one row per bucket carries the latest value forward, so neither
-    a frequent key nor a long schedule ends up in one task.
+    per key and time, and few of them per key and time bucket. Each bucket that rows ask for gets
+    its own events and the latest earlier one. Rows are joined to these but never ordered,
+    so adaptive execution can split a frequent key, or send a small table of buckets to all tasks.
     """
-    both = rows.withColumns({"_row": F.lit(1), "_key": F.col(key), "_at": F.col(at)}).unionByName(
-        events.select(F.lit(0).alias("_row"), F.col("key").alias("_key"), F.col("at").alias("_at"),
-                      F.col("value").alias("_value")), allowMissingColumns=True)
-    both = both.withColumn("_bucket", F.floor(millis("_at") / F.lit(bucket_ms)))
-    keys = ["_key", "_bucket"]
-    # An event at the very time of a row counts for it.
-    upto = Window.partitionBy(*keys).orderBy("_at", "_row").rowsBetween(*RUNNING)
-    local = both.withColumn(out, F.last("_value", ignorenulls=True).over(upto)).where("_row = 1")
-    newest = both.groupBy(*keys).agg(
-        F.max(F.when(F.col("_row") == 0, F.struct("_at", "_value"))).alias("_newest"))
+    bucket = lambda column: F.floor(millis(column) / F.lit(bucket_ms))
+    asked = rows.select(F.col(key).alias("_key"), bucket(at).alias("_bucket")).where("_key is not null").distinct().withColumn("_asked", F.lit(True))
+    held = events.groupBy(F.col("key").alias("_key"), bucket("at").alias("_bucket")).agg(
+        F.collect_list(F.struct("at", "value")).alias("_events"))
     earlier = Window.partitionBy("_key").orderBy("_bucket").rowsBetween(*BEFORE)
-    carried = newest.select(*keys, F.last("_newest", ignorenulls=True).over(earlier)["_value"].alias("_carried"))
-    return (local.join(carried, keys, "left").withColumn(out, F.coalesce(out, "_carried"))
-            .drop("_row", "_at", "_value", "_carried", *keys))
+    slots = held.join(asked, ["_key", "_bucket"], "full").select(
+        "_key", "_bucket", "_events", "_asked", F.last(F.array_max("_events"), ignorenulls=True).over(earlier)["value"].alias("_carried")).where("_asked").drop("_asked")
+    found = rows.withColumns({"_key": F.col(key), "_bucket": bucket(at)}).join(slots, ["_key", "_bucket"], "left")
+    latest = F.array_max(F.filter("_events", lambda event: event["at"] <= F.col(at)))["value"]
+    return found.withColumn(out, F.coalesce(latest, "_carried")).drop("_key", "_bucket", "_events", "_carried")

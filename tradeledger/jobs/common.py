@@ -1,4 +1,4 @@
-"""Inputs shared by the jobs: typed tables and the default as-of time."""
+"""Inputs shared by the jobs: typed tables at an as-of time."""
 
 from __future__ import annotations
 
@@ -7,8 +7,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tradeledger.functions.timeutil import ts_lit, utc_times
-from tradeledger.config import LedgerConfig
+from tradeledger.functions.timeutil import ts_lit
+from tradeledger.config import DEFAULT_AS_OF, LedgerConfig
 from tradeledger.operators.cutting import fill_detail, summarize_trades
 from tradeledger.operators.pricing import prepare_fills, priced_fills, quote_currencies
 from tradeledger.operators.valuation import drop_quote_coins, mark_to_market, sort_trades, value_holdings
@@ -27,11 +27,6 @@ def materialize(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
     return store_table(df, name)
 
 
-def latest_snapshot(landed: Landed):
-    """The latest wallet snapshot time, the default as-of of every job."""
-    return utc_times(landed.wallet_snapshots.agg(F.max("snapshot_at").alias("at")), "at")[0]
-
-
 class LedgerInputs:
     """Typed inputs of one as-of time, built lazily and shared by the jobs."""
 
@@ -40,14 +35,9 @@ class LedgerInputs:
         ensure_utc(spark)
         self.spark, self.data_dir, self.cfg = spark, data_dir, cfg
         self.landed = Landed(spark, data_dir)
-        self._as_of = as_of
+        self.as_of = DEFAULT_AS_OF if as_of is None else as_of
         self._scratch: list[str] = []
 
-    @cached_property
-    def as_of(self):
-        """The given time, or that of the latest wallet snapshot."""
-        return latest_snapshot(self.landed) if self._as_of is None else self._as_of
-
     def persist(self, df: DataFrame, name: str) -> DataFrame:
         """Write an intermediate result to a new work folder and read it back."""
         path = new_work_dir(self.spark, name)

@@ -101,7 +101,7 @@ def _without_repeats(texts: list[bytes]) -> list[bytes]:
 
 
 @pytest.mark.parametrize("most_forms", [repeats.MOST_FORMS, 1])
-def test_repeats_are_removed_by_either_way(spark, monkeypatch, most_forms):
+def test_repeats_are_removed_in_groups_of_any_size(spark, monkeypatch, most_forms):
     monkeypatch.setattr(repeats, "MOST_FORMS", most_forms)
     draw = random.Random(4)
     word = lambda size: "".join(draw.choices("abcdé ", k=size))
@@ -109,6 +109,9 @@ def test_repeats_are_removed_by_either_way(spark, monkeypatch, most_forms):
     texts = [word(90) + passage + word(70), word(10) + passage[20:] + word(300), passage[:199], "x" * 500, word(400), "",
              None, word(50) + passage[5:230]]
     texts += [texts[4], "y" * 200, "y" * 199]
+    line = word(120)  # one line that many texts share, some with the words around it
+    texts += [word(150) + line + word(150) for _ in range(30)]
+    texts += [texts[-k][k * 9:] + word(40) for k in range(1, 9)]
     docs = spark.createDataFrame([(k, x) for k, x in enumerate(texts)], "id long, text string")
     found = {r.id: r for r in repeats.remove_repeats(docs, "id", "text").collect()}
     expected = _without_repeats([(x or "").encode() for x in texts])

@@ -14,8 +14,10 @@ over the cluster so that no suffix array needs the whole corpus:
    neighbours with 200 equal bytes show which parts repeat.
 
 An anchor that very many different stretches share (a licence line inside ever
-other texts) is too much for one suffix array. Its strings are spread by their
-own hash and counted instead, with the same result.
+other texts) has too many for one suffix array. Its strings are then told apart
+by more than the anchor: those with the anchor in their front half share the
+bytes after it, the others the bytes before it. Each half is a group of its
+own, and groups that are still too large are halved again.
 """
 
 from __future__ import annotations
@@ -25,7 +27,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradeledger.llm.suffix_array import MAX_SYMBOLS, repeated_starts
@@ -51,12 +53,12 @@ _POWERS, _INVERSES = _power_table(_BASE), _power_table(pow(_BASE, -1, 1 << 64))
 
 
 def stretches(text: bytes) -> tuple[np.ndarray, ...]:
-    """(first, last, anchor, form): runs of string starts that share an anchor.
+    """(first, last, place, anchor, form): runs of string starts that share an anchor.
 
     A run covers the bytes from ``first`` to ``last`` + LENGTH; ``form`` is the
-    hash of these bytes and ``anchor`` that of the 40-byte piece.
+    hash of these bytes and ``anchor`` that of the 40-byte piece at ``place``.
     """
-    firsts, lasts, anchors = [], [], []
+    firsts, lasts, places, anchors = [], [], [], []
     for begin in range(0, len(text) - LENGTH + 1, STARTS_AT_A_TIME):
         raw = np.frombuffer(text, np.uint8)[begin:begin + STARTS_AT_A_TIME + LENGTH - 1]
         sums = np.zeros(len(raw) + 1, np.uint64)
@@ -76,22 +78,24 @@ def stretches(text: bytes) -> tuple[np.ndarray, ...]:
         first = np.concatenate([[0], np.flatnonzero(np.diff(at)) + 1])
         firsts.append(first + begin)
         lasts.append(np.append(first[1:], len(at)) - 1 + begin)
+        places.append(at[first] + begin)
         anchors.append(pieces[at[first]].view(np.int64))
     if not firsts:
-        return (np.zeros(0, np.int64),) * 4
+        return (np.zeros(0, np.int64),) * 5
     first, last = np.concatenate(firsts), np.concatenate(lasts)
     hashed = [xxhash.xxh3_64_intdigest(text[a:b]) for a, b in zip(first.tolist(), (last + LENGTH).tolist())]
-    return first, last, np.concatenate(anchors), np.array(hashed, np.uint64).view(np.int64)
+    return (first, last, np.concatenate(places), np.concatenate(anchors),
+            np.array(hashed, np.uint64).view(np.int64))
 
 
 def _stretches(texts: pa.Array) -> pa.Array:
     found = [stretches(x.as_py() or b"") for x in texts]
     offsets = np.concatenate([[0], np.cumsum([len(x[0]) for x in found])]).astype(np.int32)
-    columns = [np.concatenate([x[k] for x in found] or [np.zeros(0, np.int64)]) for k in range(4)]
-    kinds = (np.int32, np.int32, np.int64, np.int64)
+    columns = [np.concatenate([x[k] for x in found] or [np.zeros(0, np.int64)]) for k in range(5)]
+    kinds = (np.int32, np.int32, np.int32, np.int64, np.int64)
     return pa.ListArray.from_arrays(pa.array(offsets), pa.StructArray.from_arrays(
         [pa.array(column.astype(kind)) for column, kind in zip(columns, kinds)],
-        ["first", "last", "anchor", "form"]))
+        ["first", "last", "place", "anchor", "form"]))
 
 
 def _repeats_in_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,46 +134,89 @@ def _repeats_in_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
         yield from spans()
 
 
+def _join_counted(rows: DataFrame, counts: DataFrame, keys: list[str]) -> DataFrame:
+    """Inner join of ``rows`` with ``counts(*keys, n)``, where ``n`` says how often a key occurs.
+
+    Fewer than a thousand keys can hold over a thousandth of all rows each.
+    These go to every task, and their rows are dealt evenly instead of by key.
+    """
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    frequent = counts.where(F.col("n") > total / 1000).withColumnRenamed("n", "_often")
+    dealt = rows.join(F.broadcast(frequent), keys, "left").withColumn(
+        "_deal", F.when(F.col("_often").isNull(), F.col(keys[0])).otherwise(F.xxhash64("id", "text_key", "first")))
+    counts = counts.withColumnRenamed(keys[0], "_deal")
+    return dealt.join(counts, ["_deal", *keys[1:]], "left").withColumn(
+        "n", F.coalesce("_often", "n")).where("n is not null").drop("_deal", "_often")
+
+
+def _one_of_each(runs: DataFrame, *more: str) -> tuple[DataFrame, DataFrame]:
+    """Equal stretches among ``runs``, and one of each form where an anchor has several.
+
+    ``runs`` say in ``copies`` how many stretches a row stands for.
+    """
+    forms = store_table(runs.groupBy("anchor", "form").agg(
+        F.sum("copies").alias("copies"),
+        F.min(F.struct("id", "text_key", "first", "last", "place", *more)).alias("one")), "repeats")
+    equal = _join_counted(runs.where("copies = 1"), forms.where("copies > 1").select(
+        "anchor", "form", F.col("copies").alias("n")), ["anchor", "form"]).select(
+        "id", "text_key", F.col("first").alias("start"), (F.col("last") + LENGTH).alias("end"))
+    mixed = forms.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    several = _join_counted(forms.select("anchor", "copies", "one.*"), mixed, ["anchor"])
+    return equal, several.withColumnRenamed("n", "n_forms")
+
+
+def _half(pieces: DataFrame, low: Column, high: Column) -> DataFrame:
+    """The strings of ``pieces`` that start ``low`` to ``high`` bytes before their anchor.
+
+    All bytes that such strings must share, if they are equal, become their new anchor.
+    """
+    place, begin = F.col("place"), F.col("first")
+    part = pieces.withColumns({"_low": low, "_high": high}).withColumns({
+        "_first": F.greatest("first", place - F.col("_high")), "_last": F.least("last", place - F.col("_low"))})
+    shared = F.substring(F.col("bytes"), place - F.col("_low") - begin + 1, F.col("_low") - F.col("_high") + LENGTH)
+    own = F.substring(F.col("bytes"), F.col("_first") - begin + 1, F.col("_last") - F.col("_first") + LENGTH)
+    return part.where("_first <= _last").select(
+        "id", "text_key", "copies", "place", F.col("_first").alias("first"), F.col("_last").alias("last"),
+        F.col("_low").alias("low"), F.col("_high").alias("high"), own.alias("bytes"),
+        F.xxhash64("anchor", "_low", shared).alias("anchor"), F.xxhash64(own).alias("form"))
+
+
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """(id, text_key, spans) for those rows of ``docs(id, text_key, bytes)`` that hold repeats.
 
     ``spans`` are the (start, end) of repeated strings, sorted; they may overlap.
     """
-    find = F.arrow_udf(_stretches, "array<struct<first: int, last: int, anchor: long, form: long>>")
+    find = F.arrow_udf(_stretches, "array<struct<first: int, last: int, place: int, anchor: long, form: long>>")
     runs = docs.select("id", "text_key", F.explode(find("bytes")).alias("r")).select(
         "id", "text_key", "r.*")
-    shared = runs.groupBy(F.col("anchor").alias("_a")).agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    runs = store_table(runs.join(shared, F.col("anchor") == F.col("_a")).drop("_a", "n"), "repeats")
-
-    forms = runs.groupBy("anchor", "form").agg(
-        F.count(F.lit(1)).alias("copies"), F.min(F.struct("id", "text_key", "first", "last")).alias("one"))
-    forms = store_table(forms, "repeats")
-    whole = runs.join(forms.where("copies > 1").select("anchor", "form"), ["anchor", "form"]).select(
-        "id", "text_key", F.col("first").alias("start"), (F.col("last") + LENGTH).alias("end"))
-
-    mixed = forms.groupBy(F.col("anchor").alias("_a")).agg(F.count(F.lit(1)).alias("n_forms")).where("n_forms > 1")
-    wanted = forms.join(mixed, F.col("anchor") == F.col("_a")).select("anchor", "copies", "n_forms", "one.*")
-    wanted = wanted.groupBy(F.col("id").alias("_id"), F.col("text_key").alias("_key")).agg(
-        F.collect_list(F.struct("anchor", "copies", "n_forms", "first", "last")).alias("cuts"))
-    cut = lambda c: F.struct(c["anchor"].alias("anchor"), c["copies"].alias("copies"), c["n_forms"].alias("n_forms"),
-                             c["first"].alias("first"), F.substring(
+    shared = store_table(runs.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "repeats")
+    runs = store_table(_join_counted(runs, shared, ["anchor"]).drop("n"), "repeats")
+
+    equal, several = _one_of_each(runs.withColumn("copies", F.lit(1).cast("long")))
+    names = ["anchor", "copies", "n_forms", "first", "last", "place"]
+    wanted = several.groupBy(F.col("id").alias("_id"), F.col("text_key").alias("_key")).agg(
+        F.collect_list(F.struct(*names)).alias("cuts"))
+    cut = lambda c: F.struct(*[c[name].alias(name) for name in names], F.substring(
         F.col("bytes"), c["first"] + 1, c["last"] - c["first"] + LENGTH).alias("bytes"))
     pieces = _same_row(docs, wanted).select(
         "id", "text_key", F.explode(F.transform("cuts", cut)).alias("c")).select("id", "text_key", "c.*")
-    pieces = store_table(pieces, "repeats")
-
-    sorted_pieces = pieces.where(F.col("n_forms") <= MOST_FORMS).repartition("anchor").sortWithinPartitions("anchor")
-    some = sorted_pieces.mapInArrow(_repeats_in_groups, "id long, text_key long, start int, end int")
-    strings = pieces.where(F.col("n_forms") > MOST_FORMS).withColumn(
-        "k", F.explode(F.sequence(F.lit(0), F.octet_length("bytes") - LENGTH))).withColumn(
-        "string", F.substring("bytes", F.col("k") + 1, LENGTH)).select(
-        "id", "text_key", "copies", (F.col("first") + F.col("k")).alias("start"),
-        F.xxhash64("string").alias("h1"), F.xxhash64(F.lit(1), "string").alias("h2"))
-    known = strings.groupBy(F.col("h1").alias("_1"), F.col("h2").alias("_2")).agg(
-        F.count(F.lit(1)).alias("n")).where("n > 1")
-    common = strings.where("copies = 1").join(known, (F.col("h1") == F.col("_1")) & (F.col("h2") == F.col("_2"))).select(
-        "id", "text_key", "start", (F.col("start") + LENGTH).alias("end"))
-    return whole.union(some).union(common).groupBy("id", "text_key").agg(
+    pieces = store_table(pieces.withColumns({"low": F.lit(0), "high": F.lit(LENGTH - ANCHOR)}), "repeats")
+
+    spans = equal
+    while True:
+        groups = pieces.where(F.col("n_forms") <= MOST_FORMS).repartition("anchor").sortWithinPartitions("anchor")
+        spans = spans.union(groups.select("id", "text_key", "anchor", "copies", "first", "bytes").mapInArrow(
+            _repeats_in_groups, "id long, text_key long, start int, end int"))
+        large = pieces.where(F.col("n_forms") > MOST_FORMS)
+        if large.isEmpty():
+            break
+        # A range of one place leaves equal strings only, so this ends after eight times.
+        middle = F.expr("(low + high) div 2").cast("int")
+        halves = store_table(_half(large, F.col("low"), middle).union(
+            _half(large, middle + 1, F.col("high"))), "repeats")
+        equal, several = _one_of_each(halves, "low", "high", "bytes")
+        spans, pieces = spans.union(equal), store_table(several, "repeats")
+    return spans.groupBy("id", "text_key").agg(
         F.array_sort(F.collect_set(F.struct("start", "end"))).alias("spans"))
 
 

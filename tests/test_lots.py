@@ -1,4 +1,4 @@
-"""Lots, excursions, profit summaries and matched transfers against plain loops over small histories."""
+"""Lots, excursions, profits per day, profit summaries and matched transfers against plain loops over small histories."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ import pytest
 
 from tests.builders import at, balances, fills, prices
 from tradeledger.config import LedgerConfig
-from tradeledger.operators import excursions, lots, summaries
+from tradeledger.operators import excursions, lots, profit_curve, summaries
 from tradeledger.operators.cutting import fill_detail
 from tradeledger.operators.pricing import prepare_fills, priced_fills, quote_currencies
 from tradeledger.session import store_table
@@ -96,3 +96,21 @@ def test_profit_quantiles_of_periods(spark):
         assert r.n == len(inside)
         for q, value in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
             assert abs(inside.index(value) + 1 - q * r.n) <= math.ceil(0.01 * r.n)
+
+
+@pytest.mark.parametrize("bucket_ms", [36_000_000, 10 ** 10])
+def test_profit_curve_by_hand(spark, bucket_ms):
+    hour, day, cfg = 3600, 86400, LedgerConfig(bucket_ms=bucket_ms)
+    rows = fills(spark, [
+        (1, 1, 1 * hour, "A-USDT", "buy", 10.0, 2.0), (1, 2, 2 * day, "A-USDT", "sell", 13.0, 2.0),  # midnight belongs to the new day
+        (1, 3, 2 * day + hour, "B-USDT", "buy", 1.0, 4.0),   # no price before day 4
+        (1, 4, 3 * day, "A-USDT", "buy", 10.0, 1.0), (1, 5, 3 * day + hour, "A-USDT", "sell", 2.0, 1.0),
+        (2, 1, 5 * day, "C-USDT", "buy", 1.0, 1.0)])         # no wallet row, so no position
+    ticks = spark.createDataFrame([("A", at(day), 11.0), ("A", at(day + 1), 9.0), ("A", at(2 * day - 1), None), ("B", at(5 * day), 3.0), ("C", at(0), 1.0)],
+                                  "currency string, snapshot_at timestamp, usd_price double")
+    held = balances(spark, [(1, "A", 0.0), (1, "B", 4.0)])
+    ends = store_table(profit_curve.day_ends(fill_detail(priced_fills(rows, END, cfg), held, cfg), quote_currencies(prepare_fills(rows))), "ends")
+    found = profit_curve.profit_curve(ends, ticks, at(6 * day)).orderBy("account_id", "day").collect()
+    assert [(r.account_id, r.day.day, r.total_pnl, r.unvalued, r.peak_pnl, r.drawdown) for r in found] == [
+        (1, 1, 2, 0, 2, 0), (1, 2, -2, 0, 2, 4), (1, 3, 6, 1, 6, 0), (1, 4, -2, 1, 6, 8), (1, 5, 6, 0, 6, 0), (1, 6, 6, 0, 6, 0),
+        (2, 6, 0, 1, 0, 0)]

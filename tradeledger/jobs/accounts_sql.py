@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tradeledger.jobs.ledger_sql import ALL_CTES
+from tradeledger.jobs.ledger_sql import ALL_CTES, AS_OF
 
 _BASE = f"""{ALL_CTES.rstrip()},
 rates AS (SELECT DISTINCT snapshot_at, currency, usd_price FROM price_rows WHERE usd_price IS NOT NULL),
@@ -77,3 +77,29 @@ FROM (SELECT e.*, lag(equity_usd) OVER w AS before, lag(bad) OVER w AS bad_befor
       FROM equity e LEFT JOIN (SELECT account_id, to_at, sum(usd_value) AS usd FROM moved GROUP BY ALL) m
         ON m.account_id = e.account_id AND m.to_at = e.snapshot_at
       WINDOW w AS (PARTITION BY e.account_id ORDER BY e.snapshot_at))"""
+
+PROFIT_CURVE_SQL = f"""{ALL_CTES.rstrip()},
+rates AS (SELECT DISTINCT snapshot_at, currency, usd_price FROM price_rows WHERE usd_price IS NOT NULL),
+days AS (
+  SELECT account_id, CAST(unnest(generate_series(date_trunc('day', min(open_time)), {AS_OF} - INTERVAL 1 MICROSECOND,
+                                                 INTERVAL 1 DAY)) AS TIMESTAMP) AS d
+  FROM ledger GROUP BY 1
+), trade_days AS (
+  SELECT l.account_id, d.d, d.d + INTERVAL 1 DAY AS e, l.coin, l.trade_no,
+         coalesce(l.close_time < d.d + INTERVAL 1 DAY, false) AS closed
+  FROM days d JOIN ledger l ON l.account_id = d.account_id AND l.open_time < d.d + INTERVAL 1 DAY
+), cash AS (
+  SELECT t.account_id, t.d, t.e, t.coin, t.closed,
+         coalesce(sum(f.cash_flow) FILTER (f.trade_no = t.trade_no), 0.0) AS cash,
+         arg_max(f.position, (f.t_ms, f.seq, f.trade_id)) FILTER (f.position IS NOT NULL) AS position
+  FROM trade_days t JOIN detail f ON f.account_id = t.account_id AND f.coin = t.coin AND f.created_at < t.e
+  GROUP BY t.account_id, t.d, t.e, t.coin, t.closed, t.trade_no
+), valued AS (
+  SELECT c.account_id, c.d, CASE WHEN c.closed THEN c.cash ELSE c.cash + c.position * r.usd_price END AS pnl
+  FROM cash c ASOF LEFT JOIN rates r ON c.coin = r.currency AND c.e >= r.snapshot_at
+), day_totals AS (
+  SELECT account_id, CAST(d AS DATE) AS day, round(coalesce(sum(pnl), 0.0), 2) AS total_pnl,
+         count(*) - count(pnl) AS unvalued
+  FROM valued GROUP BY ALL
+), peaks AS (SELECT *, greatest(0.0, max(total_pnl) OVER (PARTITION BY account_id ORDER BY day)) AS peak_pnl FROM day_totals)
+SELECT *, peak_pnl - total_pnl AS drawdown FROM peaks"""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import hashlib
 import json
 import os
 import random
@@ -159,6 +160,35 @@ def test_common_extensions_and_likeness():
     assert fingerprints.likeness(mark(a), mark("")) == fingerprints.likeness(mark("qq"), mark("rr")) == 0
 
 
+def _upper_and_next(text: str, after: str) -> str:
+    return text[:5] + text[5:].upper() + after
+
+
+@pytest.mark.parametrize("coalesced", ["true", "false"])
+def test_documents_are_compared_with_the_next_by_id(spark, coalesced):
+    rows = [(3 * k, text) for k, text in enumerate(TEXTS + [f"text {k} " * k for k in range(40)])] + [(None, "no id")]
+    docs = spark.createDataFrame([(*row, "x", 1) for row in rows], "id long, text string, first string, place int")
+    ordered = sorted(((i, t or "") for i, t in rows), key=lambda row: -1 if row[0] is None else row[0], reverse=True)
+    expected = {}
+    for (i, text), (_, after) in zip(ordered, ordered[1:] + ordered[:1]):
+        other, mark = _upper_and_next(text, after), fingerprints.fingerprint
+        expected[i] = (len(text), mark(text), fingerprints.likeness(mark(text), mark(after)), hashlib.sha256(other.encode()).hexdigest(),
+                       mark(other), fingerprints.likeness(mark(text), mark(other)), len(os.path.commonprefix([text, other])))
+    compare = lambda docs: fingerprints.compared_with_next(docs, "id", "text", _upper_and_next).collect()
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, coalesced)
+    try:
+        found = compare(docs)
+        assert len(found) == len(rows) and {r[0]: tuple(r[1:]) for r in found} == expected
+        alone = compare(docs.where("id = 30"))
+        assert [(r.id, r.near_next) for r in alone] == [(30, 1.0)]
+        assert compare(docs.where("false")) == []
+        assert len(compare(docs.union(docs))) == 2 * len(rows)
+    finally:
+        spark.conf.set(setting, before)
+
+
 def test_secrets_are_confirmed_by_structure():
     # All keys and tokens here are made up for the test and open nothing.
     part = lambda value: base64.urlsafe_b64encode(json.dumps(value).encode()).decode().rstrip("=")

@@ -20,13 +20,19 @@ from __future__ import annotations
 
 from bisect import bisect_left
 from collections import Counter
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
+from hashlib import sha256
+from itertools import batched
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tradeledger.session import store_table
+
 # Two primes under 2 ** 31: products stay within 64 bits, and together they give 62 bits.
 PRIMES = (2147483647, 2147483629)
 BASES = (911382323, 972663749)
@@ -36,6 +42,15 @@ WINDOW = 16
 SPAN = 128  # a window in so many ends a span
 LEAST_SPAN = 32
 INVERSE = pow(BASES[0], -1, PRIMES[0])
+ROWS_AT_A_TIME = 1_000
+
+Variant = Callable[[str, str], str]
+COMPARED = ("id long, n_chars long, fingerprint string, near_next double, variant_sha256 string, "
+            "variant_fingerprint string, near_variant double, same_start long")
+_COMPARED = pa.schema([("id", pa.int64()), ("n_chars", pa.int64()), ("fingerprint", pa.string()), ("near_next", pa.float64()),
+                       ("variant_sha256", pa.string()), ("variant_fingerprint", pa.string()),
+                       ("near_variant", pa.float64()), ("same_start", pa.int64())])
+_ENDS = pa.schema([*_COMPARED, ("place", pa.int32()), ("first", pa.string()), ("last", pa.string())])
 
 
 class PrefixHashes:
@@ -133,7 +148,10 @@ def fingerprint(text: str | None) -> str:
 
     Equal texts have equal fingerprints. The hash covers the whole text.
     """
-    hashes = PrefixHashes(text or "")
+    return _fingerprint(PrefixHashes(text or ""))
+
+
+def _fingerprint(hashes: PrefixHashes) -> str:
     size, sums = hashes.size, hashes.sums[0]
     lengths = np.array(mark_lengths(size), np.int64)
     prime = np.uint64(PRIMES[0])
@@ -188,21 +206,72 @@ def likeness(a: str, b: str) -> float:
     return min(common, shortest, longest - 1) / longest if longest else 0.0
 
 
-def compared(text: Column | str, *others: Column | str) -> Column:
-    """Fingerprint of a text column, and those of ``others`` with their likeness to it.
+class _Marked(NamedTuple):
+    text: str
+    hashes: PrefixHashes
+    mark: str
+
+
+def _marked(text: str) -> _Marked:
+    hashes = PrefixHashes(text)
+    return _Marked(text, hashes, _fingerprint(hashes))
 
-    A struct of ``fingerprint`` and ``others``, an array of (fingerprint,
-    likeness) in the order given.
-    """
 
-    @F.arrow_udf("struct<fingerprint: string, others: array<struct<fingerprint: string, likeness: double>>>")
-    def marked(texts: pa.Array, *more: pa.Array) -> pa.Array:
-        own = [fingerprint(x.as_py()) for x in texts]
-        rest = [[fingerprint(x.as_py()) for x in column] for column in more]
-        pairs = [[{"fingerprint": mark, "likeness": likeness(mine, mark)} for mark in row]
-                 for mine, *row in zip(own, *rest)]
-        kind = pa.list_(pa.struct([("fingerprint", pa.string()), ("likeness", pa.float64())]))
-        return pa.StructArray.from_arrays([pa.array(own, pa.string()), pa.array(pairs, kind)],
-                                          ["fingerprint", "others"])
-
-    return marked(text, *others)
+def _comparison(doc_id: int | None, own: _Marked, after: _Marked, variant: Variant) -> dict:
+    """One row of ``compared_with_next``."""
+    other = _marked(variant(own.text, after.text))
+    return {"id": doc_id, "n_chars": own.hashes.size, "fingerprint": own.mark, "near_next": likeness(own.mark, after.mark),
+            "variant_sha256": sha256(other.text.encode()).hexdigest(), "variant_fingerprint": other.mark,
+            "near_variant": likeness(own.mark, other.mark), "same_start": own.hashes.common_extension(0, other.hashes, 0)}
+
+
+def _batches(rows: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    for some in batched(rows, ROWS_AT_A_TIME):
+        yield pa.RecordBatch.from_pylist(list(some), schema)
+
+
+def compared_with_next(docs: DataFrame, id_col: str, text_col: str, variant: Variant) -> DataFrame:
+    """Fingerprint every document and compare it with the next one and with a variant of itself.
+
+    The next document is that with the next smaller id; after the last comes the
+    first. ``variant`` makes a text from those of a document and its next one.
+    Returns (id, n_chars, fingerprint, near_next, variant_sha256, variant_fingerprint,
+    near_variant, same_start): the likenesses of the fingerprints, and how many
+    characters the document and its variant share from the start.
+
+    Null texts count as empty. Null ids come last; rows of equal ids follow each
+    other in an order that their texts decide. Every text moves once, to the task
+    that holds its range of ids. The last document of each range meets its next
+    one in a second step, for which only the ends of the ranges are kept.
+    """
+    def within(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def rows() -> Iterator[dict]:
+            first = last = last_id = None
+            for batch in batches:
+                for place, doc_id, text in zip(batch["place"], batch["id"], batch["text"]):
+                    here = _marked(text.as_py())
+                    if last:
+                        yield _comparison(last_id, last, here, variant)
+                    first, last, last_id = first or here, here, doc_id.as_py()
+            if last:
+                yield {"id": last_id, "place": place.as_py(), "first": first.text, "last": last.text}
+
+        return _batches(rows(), _ENDS)
+
+    def across(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _batches((_comparison(doc_id.as_py(), _marked(text.as_py()), _marked(after.as_py()), variant)
+                         for batch in batches for doc_id, text, after in zip(*batch.columns)), _COMPARED)
+
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    order = [F.col("id").desc_nulls_last(), F.col("key")]
+    ranges = docs.select(F.col(id_col).cast("long").alias("id"), text.alias("text"), F.xxhash64(text).alias("key")).repartitionByRange(
+        *order).sortWithinPartitions(*order).select(F.spark_partition_id().alias("place"), "id", "text")
+    found = store_table(ranges.mapInArrow(within, f"{COMPARED}, place int, first string, last string"), "fingerprints")
+
+    ends = found.where("place is not null")
+    # One ordered pass over the numbers of the ranges, without their texts.
+    following = ends.select("place", F.coalesce(
+        F.lead("place").over(Window.orderBy("place")), F.min("place").over(Window.partitionBy())).alias("next_place"))
+    firsts = ends.select(F.col("place").alias("next_place"), F.col("first").alias("after"))
+    met = ends.select("place", "id", "last").join(following, "place").join(firsts, "next_place").select("id", "last", "after")
+    return found.where("place is null").drop("place", "first", "last").union(met.mapInArrow(across, COMPARED))

@@ -79,7 +79,7 @@ def remove_own_dir(spark: SparkSession, path: str) -> None:
     _OWN_DIRS.discard(path)
 
 
-def store_table(df: DataFrame, name: str) -> DataFrame:
+def store_table(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """Write ``df`` as Parquet to a fresh shared folder and read it back.
 
     This cuts the lineage, so a lost executor recomputes from the written
@@ -87,5 +87,5 @@ def store_table(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = new_work_dir(spark, name)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return spark.read.parquet(path)

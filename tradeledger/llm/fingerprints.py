@@ -266,7 +266,7 @@ def compared_with_next(docs: DataFrame, id_col: str, text_col: str, variant: Var
     order = [F.col("id").desc_nulls_last(), F.col("key")]
     ranges = docs.select(F.col(id_col).cast("long").alias("id"), text.alias("text"), F.xxhash64(text).alias("key")).repartitionByRange(
         *order).sortWithinPartitions(*order).select(F.spark_partition_id().alias("place"), "id", "text")
-    found = store_table(ranges.mapInArrow(within, f"{COMPARED}, place int, first string, last string"), "fingerprints")
+    found = store_table(ranges.mapInArrow(within, f"{COMPARED}, place int, first string, last string"), "fingerprints", "zstd")
 
     ends = found.where("place is not null")
     # One ordered pass over the numbers of the ranges, without their texts.

@@ -10,6 +10,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pandas as pd
 import pytest
+import xxhash
 
 import corpus_pipeline
 from tests.llm.test_searches import best_by_hand
@@ -141,6 +142,50 @@ def test_secret_spans(spark, odd, texts):
     assert len(found) == len(texts)
 
 
+def smallest_reachable(ids: list[int], near: np.ndarray) -> list[int]:
+    """For every row the smallest id that it reaches over the pairs set in ``near``."""
+    least = np.array(ids)
+    while True:
+        met = np.where(near | np.eye(len(ids), dtype=bool), least[None, :], least.max()).min(axis=1)
+        if (met == least).all():
+            return least.tolist()
+        least = met
+
+
+def test_simhash_groups(spark, odd, texts):
+    prints = []
+    for text in texts.values():
+        words = WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text))
+        shingles = [" ".join(words[k:k + 3]) for k in range(max(1, len(words) - 2))] if words else []
+        hashes = [xxhash.xxh64_intdigest(x.encode(), 42) for x in shingles]
+        prints.append(sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes)))
+    marks = np.array(prints, np.uint64)
+    roots = smallest_reachable(list(texts), np.bitwise_count(marks[:, None] ^ marks) <= 2)
+    assert by_id(jobs.simhash_groups(spark, odd)) == {
+        i: (f"{mark:016x}", root) for i, mark, root in zip(texts, prints, roots)}
+
+
+def test_embedding_links_and_nearest_vectors(spark, odd):
+    table = pd.read_parquet(f"{odd}/embeddings.parquet")
+    size = max(len(v) for v in table.embedding if v is not None)
+    rows = [np.array(v, float) if v is not None and np.isfinite(np.array(v, float)).all() else None for v in table.embedding]
+    vectors = np.array([np.zeros(size) if v is None else v for v in rows])
+    ids, labels = table.vec_id.tolist(), table.label.to_numpy()
+    norms = np.linalg.norm(vectors, axis=1)
+    units = vectors / np.where(norms > 0, norms, 1)[:, None]
+    near = (units @ units.T >= 0.98) & (labels[:, None] == labels) & ~np.eye(len(ids), dtype=bool)
+    assert by_id(jobs.embedding_links(spark, odd)) == {
+        i: (n, root, i == root) for i, n, root in zip(ids, near.sum(axis=1).tolist(), smallest_reachable(ids, near))}
+
+    whole = {i: np.floor(64 * v).astype(np.int64) for i, v in zip(ids, rows) if v is not None}
+    expected = []
+    for query in (i for i in whole if i % 20 == 0):
+        best = sorted((-int(whole[query] @ v), i) for i, v in whole.items() if i != query)[:20]
+        expected += [(query, rank, i, -score) for rank, (score, i) in enumerate(best, 1)]
+    found = jobs.nearest_vectors(spark, odd).select("query_id", "rank", "vec_id", "score").collect()
+    assert sorted(map(tuple, found)) == sorted(expected)
+
+
 def test_best_documents(spark, odd, texts):
     items = pd.read_parquet(f"{odd}/benchmark.parquet")
     found = sorted((tuple(r) for r in jobs.best_documents(spark, odd).select("item_id", "rank", "doc_id", "score").collect()), key=str)

@@ -67,6 +67,11 @@ def test_near_pairs_find_every_pair_within_two_bits(spark):
     assert sorted(map(tuple, found.collect())) == sorted(expected)
 
 
+def test_near_pairs_never_send_their_index_to_every_task(spark, capsys):
+    simhash.near_pairs(spark.range(4).withColumnRenamed("id", "fingerprint")).explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_groups_and_kept_documents(spark):
     rows = [(5, "same words here again"), (3, "Same WORDS here  again"), (9, None), (8, " "), (1, "other things entirely now"),
             (1, "other things entirely now"), (None, "same words here again")]

@@ -75,9 +75,11 @@ def near_pairs(fingerprints: DataFrame) -> DataFrame:
     index = index.select("fingerprint", "part.*")
     far = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= MAX_BITS
 
+    # Spark takes the index for as small as the fingerprints it is made from, and would send it
+    # whole to every task. It has 66 rows for each of them, so both sides are always shuffled.
     def meet(left: DataFrame, right: DataFrame) -> DataFrame:
         return left.select("key", F.col("fingerprint").alias("a")).join(
-            right.select("key", F.col("fingerprint").alias("b")), "key").where(far).select("a", "b")
+            right.select("key", F.col("fingerprint").alias("b")).hint("merge"), "key").where(far).select("a", "b")
 
     same = index.where("bit = 2")
     pairs = meet(index.where("bit = 0"), index.where("bit = 1")).union(

@@ -46,7 +46,7 @@ def trade_excursions(trades: DataFrame, spans: DataFrame, days: DataFrame) -> Da
     """Best and worst profit of every trade at the prices of its coin while it was open."""
     day_of = lambda ms: F.floor(F.col(ms) / DAY_MS)
     each_day = spans.withColumn("day", F.explode(F.sequence(day_of("from_ms"), F.floor((F.col("upto_ms") - 1) / DAY_MS))))
-    priced = join_spread(each_day, days, ["coin", "day"], ["account_id", "trade_no"], "inner")
+    priced = join_spread(each_day, days, ["coin", "day"], ["account_id", "trade_no"], "inner", fixed=True)
     whole = (F.col("from_ms") <= F.col("day") * DAY_MS) & (F.col("upto_ms") >= (F.col("day") + 1) * DAY_MS)
     inside = F.filter("ticks", lambda t: (t["at"] >= F.col("from_ms")) & (t["at"] < F.col("upto_ms")))
     priced = priced.withColumn("_prices", F.when(~whole, F.transform(inside, lambda t: t["price"])))

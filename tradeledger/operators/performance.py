@@ -32,7 +32,7 @@ def with_price(rows: DataFrame, prices: DataFrame, at: str, cfg: LedgerConfig =
         F.col("currency").alias("key"), F.col("snapshot_at").alias("at"), F.col("usd_price").alias("value"))
     asked = latest_before(rows.select("currency", at).distinct(), events, "currency", at, "usd_price")
     stable = F.col("currency").isin(*cfg.stablecoins)
-    return join_spread(rows, asked, ["currency", at], ["account_id"]).withColumn(
+    return join_spread(rows, asked, ["currency", at], ["account_id"], fixed=True).withColumn(
         "usd_price", F.when(stable, F.lit(1.0)).otherwise(F.col("usd_price")))
 
 

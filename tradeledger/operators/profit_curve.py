@@ -54,7 +54,7 @@ def _open_profits(ends: DataFrame, prices: DataFrame, last_day: Column) -> DataF
     # Each coin's price at a day's end is looked up once, however many accounts hold it.
     closing = latest_before(held.select("coin", "ends_at").distinct(), events, "coin", "ends_at", "usd_price")
     pnl = F.col("cash") + F.col("position") * F.col("usd_price")
-    return join_spread(held, closing, ["coin", "ends_at"], ["account_id"]).groupBy("account_id", "day").agg(
+    return join_spread(held, closing, ["coin", "ends_at"], ["account_id"], fixed=True).groupBy("account_id", "day").agg(
         F.sum(pnl).alias("open_pnl"), F.count_if(pnl.isNull()).alias("unvalued"))
 
 

@@ -27,7 +27,7 @@ def revalue(open_trades: DataFrame, prices: DataFrame, balances: DataFrame) -> D
     """pnl = net_cash + usd_price * balance for every open trade."""
     price = prices.select(F.col("currency").alias("coin"), "usd_price", "priced_at")
     bal = balances.select("account_id", F.col("currency").alias("coin"), "balance")
-    return (join_spread(open_trades, price, ["coin"], ["account_id"]).join(bal, ["account_id", "coin"], "left")
+    return (join_spread(open_trades, price, ["coin"], ["account_id"], fixed=True).join(bal, ["account_id", "coin"], "left")
             .withColumn("pnl", F.col("net_cash") + F.col("usd_price") * F.col("balance"))
             .select(*REVALUED_COLUMNS))
 

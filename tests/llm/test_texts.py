@@ -10,6 +10,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 import xxhash
@@ -53,6 +54,18 @@ def test_simhash_counts_bits_of_shingle_hashes():
         assert simhash.simhash(text) % (1 << 64) == bits
 
 
+def test_pre_tokens_are_merged_once_and_texts_decoded_together(rank_path, monkeypatch):
+    with open(rank_path, "rb") as file:
+        codec = bpe.Codec(file.read())
+    merged, merge = [], bpe.merge
+    monkeypatch.setattr(bpe, "merge", lambda parts, table: merged.extend(parts) or merge(parts, table))
+    monkeypatch.setattr(bpe, "TOKENS_AT_A_TIME", 3)
+    texts = ["qzxvkqj,", "", "(qzxvkqj) \u00e9 ", "qzxvkqj!?"]
+    ids = [found for text in texts for found in codec.encode([text])]
+    assert merged.count(b"qzxvkqj") == 1
+    assert codec.decode(pa.array([None, *ids], pa.binary())).to_pylist() == [b"", *(text.encode() for text in texts)]
+
+
 def test_near_pairs_find_every_pair_within_two_bits(spark):
     draw = random.Random(2)
     prints = [draw.getrandbits(64) - (1 << 63) for _ in range(40)]

@@ -17,9 +17,11 @@ import base64
 import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -38,6 +40,7 @@ LOW_BITS = (1 << WORD_BITS) - 1
 CACHED_PIECES = 400_000
 CACHED_LENGTH = 48
 CHARS_AT_A_TIME = 1 << 21
+TOKENS_AT_A_TIME = 1 << 22
 
 
 class MergeTable:
@@ -141,34 +144,51 @@ def merge(pieces: list[bytes], table: MergeTable) -> list[list[int]]:
 class Codec:
     """Encodes and decodes with the ranks of one tiktoken file.
 
-    Pieces seen before are looked up. Two generations of at most
-    ``CACHED_PIECES`` short pieces are kept, so memory is bounded.
+    Pieces and pre-tokens seen before are looked up. Two generations of at most
+    ``CACHED_PIECES`` short ones are kept, so memory is bounded.
     """
 
     def __init__(self, rank_file: bytes):
         lines = (line.split() for line in rank_file.splitlines() if line.strip())
         self.table = MergeTable({base64.b64decode(token): int(rank) for token, rank in lines})
-        self.tokens = {rank: token for token, rank in self.table.ranks.items()}
-        self.packed = {rank: rank.to_bytes(4, "little") for rank in self.tokens}
+        ranks = self.table.ranks
+        self.packed = {rank: rank.to_bytes(4, "little") for rank in ranks.values()}
+        self.tokens = pa.array(ranks, pa.large_binary())
+        # Where the token of each rank stands; ranks that are not used stand beyond the end.
+        self.places = np.full(max(ranks.values(), default=0) + 1, len(ranks), np.int64)
+        self.places[list(ranks.values())] = np.arange(len(ranks))
         self.recent: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
     def _learn(self, pieces: set[str]) -> dict[str, bytes]:
         """Ids of pieces that were not looked up yet."""
-        found = {piece: self.older[piece] for piece in pieces if piece in self.older}
+        recent, older = self.recent, self.older
+        found = {piece: older[piece] for piece in pieces if piece in older}
         # A piece of plain letters, with or without a space before it, is one pre-token.
         plain = lambda piece: piece.isascii() and piece.removeprefix(" ").isalpha()
-        parts = {piece: [piece.encode()] if plain(piece) else [part.encode() for part in PRE_TOKENS.findall(piece)]
+        parts = {piece: (piece,) if plain(piece) else PRE_TOKENS.findall(piece)
                  for piece in pieces if piece not in found}
-        ranks = self.table.ranks
-        new = list({part for each in parts.values() for part in each if part not in ranks})
-        packed = self.packed
-        ids = {part: b"".join([packed[k] for k in each]) for part, each in zip(new, merge(new, self.table))}
+        ranks, packed = self.table.ranks, self.packed
+        # A pre-token is a piece of its own elsewhere, or comes back with other signs around it.
+        ids, new = {}, {}
+        for part in set(chain.from_iterable(parts.values())):
+            known = recent.get(part) or older.get(part)
+            if not known:
+                data = part.encode()
+                if data not in ranks:
+                    new[part] = data
+                    continue
+                known = packed[ranks[data]]
+            ids[part] = known
+        merged = {part: b"".join([packed[k] for k in each])
+                  for part, each in zip(new, merge(list(new.values()), self.table))}
+        ids |= merged
         for piece, each in parts.items():
-            found[piece] = b"".join([ids.get(part) or packed[ranks[part]] for part in each])
-        if len(self.recent) + len(found) > CACHED_PIECES:
-            self.older, self.recent = self.recent, {}
-        self.recent.update((piece, ids) for piece, ids in found.items() if len(piece) <= CACHED_LENGTH)
+            found[piece] = b"".join([ids[part] for part in each])
+        merged |= found
+        if len(recent) + len(merged) > CACHED_PIECES:
+            self.older, self.recent = recent, {}
+        self.recent.update((piece, ids) for piece, ids in merged.items() if len(piece) <= CACHED_LENGTH)
         return found
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
@@ -189,8 +209,25 @@ class Codec:
         for text in texts:
             yield b"".join([known.get(piece) or new[piece] for piece in text])
 
-    def decode(self, ids: bytes | None) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids or b"", "<u4").tolist()))
+    def decode(self, texts: pa.Array) -> pa.Array:
+        """The bytes of each text from its token ids; null ids give no bytes.
+
+        Arrow lines up the tokens of many texts, and their bytes are then those of the texts.
+        """
+        sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy() // 4
+        ends = np.cumsum(sizes, dtype=np.int64)
+        parts, at = [], 0
+        while at < len(sizes):
+            done = ends[at] - sizes[at]
+            upto = max(at + 1, int(np.searchsorted(ends, done + TOKENS_AT_A_TIME, "right")))
+            ids = b"".join([x.as_py() or b"" for x in texts[at:upto]])
+            tokens = self.tokens.take(pa.array(self.places[np.frombuffer(ids, "<u4")]))
+            _, offsets, data = tokens.buffers()
+            first = np.frombuffer(offsets, np.int64)[np.append(0, ends[at:upto] - done)]
+            parts.append(pa.LargeBinaryArray.from_buffers(
+                pa.large_binary(), upto - at, [None, pa.py_buffer(first), data]).cast(pa.binary()))
+            at = upto
+        return pa.concat_arrays(parts) if parts else pa.array([], pa.binary())
 
 
 @lru_cache(maxsize=2)
@@ -223,7 +260,7 @@ def decode(spark: SparkSession, ids: Column | str, rank_path: str) -> Column:
     @F.arrow_udf("binary")
     def decoded(column: pa.Array) -> pa.Array:
         codec = _codec(ranks.value)
-        return pa.array([codec.decode(x.as_py()) for x in column], pa.binary())
+        return codec.decode(column)
 
     return decoded(ids)
 
@@ -235,9 +272,7 @@ def round_trip(spark: SparkSession, text: Column | str, rank_path: str) -> Colum
     @F.arrow_udf("struct<ids: binary, decoded: binary>")
     def both(texts: pa.Array) -> pa.Array:
         codec = _codec(ranks.value)
-        ids = list(codec.encode(x.as_py() for x in texts))
-        return pa.StructArray.from_arrays(
-            [pa.array(ids, pa.binary()), pa.array(map(codec.decode, ids), pa.binary())],
-            ["ids", "decoded"])
+        ids = pa.array(codec.encode(x.as_py() for x in texts), pa.binary())
+        return pa.StructArray.from_arrays([ids, codec.decode(ids)], ["ids", "decoded"])
 
     return both(text)

@@ -10,9 +10,10 @@ BITS = 21
 
 def _names(keys: np.ndarray) -> tuple[np.ndarray, int]:
     """1-based rank of every key among the distinct keys, and their number."""
-    order = np.argsort(keys, kind="stable")
+    order = np.argsort(keys)
+    keys = keys[order]
     new = np.ones(len(keys), np.int64)
-    new[1:] = np.diff(keys[order]) != 0
+    new[1:] = keys[1:] != keys[:-1]
     names = np.empty(len(keys), np.int64)
     names[order] = np.cumsum(new)
     return names, int(new.sum())
@@ -43,17 +44,22 @@ def suffix_ranks(symbols: np.ndarray) -> np.ndarray:
     rest = np.arange(0, size, 3)
     by_one = lambda at: text[at] << BITS | ranks[at + 1]
     by_two = lambda at: text[at] << 2 * BITS | text[at + 1] << BITS | ranks[at + 2]
-    rest = rest[np.argsort(by_one(rest), kind="stable")]
-    ones, twos = ones[ones < size], twos
-    ones, twos = ones[np.argsort(ranks[ones])], twos[np.argsort(ranks[twos])]
+    rest_by_one = by_one(rest)
+    order = np.argsort(rest_by_one)
+    rest, rest_by_one = rest[order], rest_by_one[order]
+    rest_by_two = by_two(rest)
+    # The ranks of the sample run from 1 without gaps, so they say where each suffix goes.
+    sampled = np.empty(len(sample), np.int64)
+    sampled[ranks[sample] - 1] = sample
+    sampled = sampled[sampled < size]
+    ones, twos = sampled[sampled % 3 == 1], sampled[sampled % 3 == 2]
+    ones_by_one, twos_by_two = by_one(ones), by_two(twos)
     merged = np.zeros(size, np.int64)
-    merged[rest] = (np.arange(1, len(rest) + 1) + np.searchsorted(by_one(ones), by_one(rest))
-                    + np.searchsorted(by_two(twos), by_two(rest)))
-    both = np.argsort(ranks[np.concatenate([ones, twos])])
-    sampled = np.concatenate([ones, twos])[both]
+    merged[rest] = (np.arange(1, len(rest) + 1) + np.searchsorted(ones_by_one, rest_by_one)
+                    + np.searchsorted(twos_by_two, rest_by_two))
     merged[sampled] = np.arange(1, len(sampled) + 1)
-    merged[ones] += np.searchsorted(by_one(rest), by_one(ones))
-    merged[twos] += np.searchsorted(by_two(rest), by_two(twos))
+    merged[ones] += np.searchsorted(rest_by_one, ones_by_one)
+    merged[twos] += np.searchsorted(rest_by_two, twos_by_two)
     return merged
 
 
@@ -70,7 +76,10 @@ def repeated_starts(strings: list[bytes], length: int) -> list[np.ndarray]:
     data = np.frombuffer(b"\0".join(strings) + b"\0", np.uint8)
     symbols = data.astype(np.int64) + 1 + len(strings)
     symbols[starts[1:] - 1] = np.arange(1, len(strings) + 1)
-    order = np.argsort(suffix_ranks(_names(symbols)[0]))
+    used = np.zeros(len(strings) + 257, np.int64)
+    used[symbols] = 1
+    order = np.empty(len(data), np.int64)
+    order[suffix_ranks(np.cumsum(used)[symbols]) - 1] = np.arange(len(data))
     fits = np.zeros(len(data) + 1, np.int64)
     has = sizes >= length
     np.add.at(fits, starts[:-1][has], 1)

@@ -38,3 +38,15 @@ def test_closest_amounts_are_matched_first(spark):
     assert len(found) == len(set(found)) > 20
     assert {tuple(x) for x in found} == _closest_first(rows)
     assert own_transfers(spark.createDataFrame(rows[:0], schema), store_table).count() == 0
+
+
+def test_tables_that_grow_with_the_accounts_are_always_shuffled(spark, capsys):
+    def store(table, name):
+        table.explain()
+        return store_table(table, name)
+
+    rows = [(k, "A", DAY[0], DAY[1], (-1) ** k * 100.0) for k in range(20)]
+    schema = "account_id long, currency string, from_at timestamp, to_at timestamp, amount double"
+    assert own_transfers(spark.createDataFrame(rows, schema), store).count() == 10
+    plans = capsys.readouterr().out
+    assert "SortMergeJoin" in plans and "Broadcast" not in plans

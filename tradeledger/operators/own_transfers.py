@@ -6,6 +6,9 @@ together, the closest first. Instead of comparing all pairs, each amount looks
 only at the next larger and smaller amount on the other side. Where two amounts
 are each other's closest, no better match can come up for either, so all such
 pairs are settled at once, and the rest looks again.
+
+All tables here grow with the accounts, but Spark judges them by their compressed
+files and would send them through the driver to all tasks. So joins always shuffle.
 """
 
 from __future__ import annotations
@@ -62,7 +65,7 @@ def _closest(amounts: DataFrame) -> DataFrame:
                                         F.least("n", "_best.n").alias("_n"), "_tied")
     received = best.where("not is_sent").select(*PERIOD, F.col("_best.units").alias("sent"),
                                                 F.col("units").alias("received"), F.col("_tied").alias("_tied_too"))
-    return sent.join(received, [*PERIOD, "sent", "received"]).select(
+    return sent.join(received.hint("merge"), [*PERIOD, "sent", "received"]).select(
         *PERIOD, "sent", "received", F.when(F.col("_tied") | F.col("_tied_too"), 1).otherwise(F.col("_n")).alias("most"))
 
 
@@ -92,9 +95,9 @@ def own_transfers(transfers: DataFrame, store: Callable[[DataFrame, str], DataFr
             rows = turns.where(F.col("is_sent") == F.lit(is_sent)).withColumnRenamed("units", key)
             sides.append(join_spread(rows, pairs, [*PERIOD, key], ["account_id"], "inner").where("turn <= most").select(
                 *PERIOD, "sent", "received", "turn", F.col("account_id").alias(names[0]), F.col("quantity").alias(names[1])))
-        made.append(store(sides[0].join(sides[1], [*PERIOD, "sent", "received", "turn"]).select(
+        made.append(store(sides[0].join(sides[1].hint("merge"), [*PERIOD, "sent", "received", "turn"]).select(
             *PERIOD, "from_account", "to_account", F.col("_sent").alias("sent"), F.col("_received").alias("received")),
             "own_transfers"))
         settled = made[-1].select(*PERIOD, F.explode(F.array("from_account", "to_account")).alias("account_id"))
-        free = store(free.join(settled, [*PERIOD, "account_id"], "left_anti"), "free_transfers")
+        free = store(free.join(settled.hint("merge"), [*PERIOD, "account_id"], "left_anti"), "free_transfers")
     return reduce(DataFrame.union, made)

@@ -177,7 +177,7 @@ def rebuild_ledger(ledger: DataFrame, trades: DataFrame, fills: DataFrame, as_of
     found only in the ledger keep their rows.
     """
     active = prepare_fills(fills, as_of, cfg).select("account_id").distinct()
-    kept = as_ledger_rows(ledger, "kept").join(active, "account_id", "left_anti")
+    kept = join_spread(as_ledger_rows(ledger, "kept"), active, ["account_id"], ["coin", "open_time"], "left_anti")
     return kept.unionByName(as_ledger_rows(trades, "new"))
 
 
@@ -187,7 +187,8 @@ def ledger_drift(kept: DataFrame, rebuilt: DataFrame, tolerance: float = 1e-6) -
     Rows match on (account_id, coin, open_time); a NULL open_time matches
     nothing. A key repeated within a side is reported as changed when the
     other side has it; repeated rows are paired in order within the key, so a
-    key never yields more rows than its larger side.
+    key never yields more rows than its larger side. Both sides grow with the
+    accounts, so they are always shuffled.
     """
     key = ["account_id", "coin", "open_time"]
     order = [F.asc_nulls_last("close_time"), F.asc_nulls_last("pnl"),
@@ -206,7 +207,7 @@ def ledger_drift(kept: DataFrame, rebuilt: DataFrame, tolerance: float = 1e-6) -
 
     both = side(kept, "ledger").join(side(rebuilt, "rebuild"), key + ["_pair"], "full")
     sizes = counts(kept, "ledger").join(counts(rebuilt, "rebuild"), key, "full")
-    both = both.join(sizes, key, "left")
+    both = both.join(sizes.hint("merge"), key, "left")
 
     def differs(x: str, y: str):
         cx, cy = F.col(x), F.col(y)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tradeledger.config import LedgerConfig
+from tradeledger.functions.scan import join_spread
 from tradeledger.operators.cutting import Persist
 from tradeledger.plans.refresh import KeptFills, as_ledger_rows, keep_fills, refresh_from_kept, resume_point
 from tradeledger.plans.store import LedgerStore
@@ -17,6 +18,11 @@ from tradeledger.sources.fills import TRADE_FILL_COLUMNS, delivered_fills, one_d
 DELIVERED = ["_src", "_t", "_page", "_pos", *TRADE_FILL_COLUMNS]
 
 
+def restarted_accounts(history: DataFrame, marks: DataFrame) -> DataFrame:
+    """The kept ``history`` of accounts that have lost all their rows, and so start again from their first fill."""
+    return join_spread(history.where("has_old"), marks.where("resume_at is not null"), ["account_id"], ["symbol"], "left_anti")
+
+
 def refresh_stored(store: LedgerStore, head: Row | None, ledger: DataFrame, records: DataFrame, pages: DataFrame,
                    balances: DataFrame, prices: DataFrame, as_of, cfg: LedgerConfig, persist: Persist) -> DataFrame:
     """Refresh ``ledger`` at ``as_of`` and commit it with the fills that the next refresh needs.
@@ -32,9 +38,7 @@ def refresh_stored(store: LedgerStore, head: Row | None, ledger: DataFrame, reco
     since, earlier = head["kept"] if head else None, None
     if since:
         earlier = KeptFills(*(spark.read.parquet(f"{since['path']}/{name}") for name in KeptFills._fields))
-        # An account that has lost all its rows starts again from its first fill.
-        restarted = earlier.history.where("has_old").join(marks.where("resume_at is not null"), "account_id", "left_anti")
-        if not restarted.isEmpty():
+        if not restarted_accounts(earlier.history, marks).isEmpty():
             since = earlier = None
     if since:
         # Records that landed at the very time of the last one may be new; copies are harmless.

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradeledger.functions.parsing import money_text, sheet_time
+from tradeledger.functions.scan import join_spread
 
 LEDGER_IMPORT_COLUMNS = ["account_id", "sheet_row", "coin", "investment", "pnl",
                          "open_time", "open_seq", "close_time", "return_pct",
@@ -24,7 +25,7 @@ def ledger_import(grid: DataFrame, template_row: bool = True) -> DataFrame:
     rows = grid
     if template_row:
         first_rows = grid.groupBy("account_id").agg(F.min("sheet_row").alias("_template"))
-        rows = grid.join(first_rows, "account_id").where(F.col("sheet_row") != F.col("_template"))
+        rows = join_spread(grid, first_rows, ["account_id"], ["sheet_row"], "inner").where(F.col("sheet_row") != F.col("_template"))
     return rows.select(
         F.col("account_id").cast("long").alias("account_id"), F.col("sheet_row").cast("int").alias("sheet_row"), "coin",
         money_text("investment").alias("investment"), money_text("pnl").alias("pnl"),
